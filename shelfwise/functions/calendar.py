@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def calendar_attributes(d: Column) -> list[Column]:
         F.date_format(d, "EEE").alias("day_name"),
         dow.isin(1, 7).alias("is_weekend"),
     ]
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal, independent of the session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
