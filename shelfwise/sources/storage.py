@@ -63,6 +63,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list[dict]] = {}
 
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/commits"
@@ -73,29 +74,27 @@ class TableStore:
         except AnalysisException:
             return None
 
+    def history(self, name: str) -> list[dict]:
+        """All published versions, oldest first.
+
+        A commit log holds one short row per write, so it is read once into
+        the driver and then kept up to date by this store's own commits.
+        """
+        if name not in self._logs:
+            log = self.commits(name)
+            entries = []
+            if log is not None:
+                for row in log.orderBy("seq").collect():
+                    found = row.asDict()
+                    found["note"] = json.loads(found["note"]) if found["note"] else {}
+                    entries.append(found)
+            self._logs[name] = entries
+        return list(self._logs[name])
+
     def latest(self, name: str) -> dict | None:
         """The newest published version of a table, or None if it has none."""
-        log = self.commits(name)
-        if log is None:
-            return None
-        row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        if not row:
-            return None
-        found = row[0].asDict()
-        found["note"] = json.loads(found["note"]) if found["note"] else {}
-        return found
-
-    def history(self, name: str) -> list[dict]:
-        """All published versions, oldest first (a commit log is short)."""
-        log = self.commits(name)
-        if log is None:
-            return []
-        out = []
-        for row in log.orderBy("seq").collect():
-            found = row.asDict()
-            found["note"] = json.loads(found["note"]) if found["note"] else {}
-            out.append(found)
-        return out
+        entries = self.history(name)
+        return entries[-1] if entries else None
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -123,6 +122,9 @@ class TableStore:
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path(name)
         )
+        entry = dict(zip(_COMMIT_SCHEMA.fieldNames(), row, strict=True))
+        entry["note"] = json.loads(row[-1])
+        self._logs.setdefault(name, []).append(entry)
         return seq
 
     def write(
