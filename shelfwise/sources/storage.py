@@ -32,6 +32,12 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Commit logs already read in this process, by store root and table. Every
+# publish goes through a store and appends here as well as to storage, so all
+# stores on one root see the same log.
+_LOGS: dict[str, dict[str, list[dict]]] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
@@ -63,7 +69,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._logs: dict[str, list[dict]] = {}
 
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/commits"
@@ -80,7 +85,8 @@ class TableStore:
         A commit log holds one short row per write, so it is read once into
         the driver and then kept up to date by this store's own commits.
         """
-        if name not in self._logs:
+        cache = _LOGS.setdefault(self.root, {})
+        if name not in cache:
             log = self.commits(name)
             entries = []
             if log is not None:
@@ -88,8 +94,8 @@ class TableStore:
                     found = row.asDict()
                     found["note"] = json.loads(found["note"]) if found["note"] else {}
                     entries.append(found)
-            self._logs[name] = entries
-        return list(self._logs[name])
+            cache[name] = entries
+        return list(cache[name])
 
     def latest(self, name: str) -> dict | None:
         """The newest published version of a table, or None if it has none."""
@@ -124,7 +130,7 @@ class TableStore:
         )
         entry = dict(zip(_COMMIT_SCHEMA.fieldNames(), row, strict=True))
         entry["note"] = json.loads(row[-1])
-        self._logs.setdefault(name, []).append(entry)
+        _LOGS.setdefault(self.root, {}).setdefault(name, []).append(entry)
         return seq
 
     def write(

@@ -97,9 +97,19 @@ def source_schema(name: str) -> T.StructType:
 
 
 def source_path(location: str, name: str) -> str:
+    """Where a source lives under a location."""
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(location: str, name: str) -> str:
+    """A path for a streaming scan of a source.
+
+    The file stream source lists a folder or a glob; an exact brace glob
+    matches the dataset whether it is one file or a folder of part files.
+    """
+    return f"{location.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Scan one source with its declared column types."""
     return spark.read.schema(source_schema(name)).parquet(source_path(location, name))
