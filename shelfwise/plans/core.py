@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import marts
-from shelfwise.plans.models import Models
+from shelfwise.plans.models import Models, calendar_sql, cents_sql, rounded_sql, with_models
 
 
 def stg_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -184,3 +184,83 @@ def order_item_count_mismatch(spark: SparkSession, location: str) -> DataFrame:
         .where(~F.col("num_items").eqNullSafe(F.col("item_count")))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for each query above.
+STG_CUSTOMERS_SQL = with_models("SELECT * FROM stg_customers")
+STG_ORDERS_SQL = with_models("SELECT * FROM stg_orders")
+STG_ORDER_ITEMS_SQL = with_models("SELECT * FROM stg_order_items")
+STG_PRODUCTS_SQL = with_models("SELECT * FROM stg_products")
+STG_DISTRIBUTION_CENTERS_SQL = with_models("SELECT * FROM stg_distribution_centers")
+INT_ORDER_ITEMS_ENRICHED_SQL = with_models("SELECT * FROM int_order_items_enriched")
+INT_CUSTOMER_ORDERS_SQL = with_models("SELECT * FROM int_customer_orders")
+DIM_CUSTOMERS_SQL = with_models("SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = with_models("SELECT * FROM dim_products")
+DIM_DISTRIBUTION_CENTERS_SQL = with_models("SELECT * FROM dim_distribution_centers")
+DIM_DATES_SQL = with_models("SELECT * FROM dim_dates")
+DIM_DATES_SPINE_SQL = with_models(
+    f"""SELECT {calendar_sql("s.d")}, s.d IN (SELECT date_key FROM dim_dates) AS is_observed
+    FROM (SELECT CAST(unnest(generate_series(min(date_key), max(date_key), INTERVAL 1 DAY)) AS DATE) AS d
+          FROM dim_dates) s"""
+)
+FCT_ORDERS_SQL = with_models("SELECT * FROM fct_orders")
+FCT_ORDER_ITEMS_SQL = with_models("SELECT * FROM fct_order_items")
+MART_REVENUE_BY_SEGMENT_SQL = with_models("SELECT * FROM mart_revenue_by_segment")
+MART_PRODUCT_CATEGORY_MARGIN_SQL = with_models("SELECT * FROM mart_product_category_margin")
+REVENUE_BY_MONTH_SQL = with_models(
+    """SELECT department, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+           count(*) AS units_sold, CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue,
+           CAST(sum(gross_margin) AS DECIMAL(23,2)) AS total_gross_margin,
+           count(*) FILTER (WHERE is_returned) AS units_returned
+    FROM fct_order_items GROUP BY 1, 2"""
+)
+REVENUE_BY_CENTER_SQL = with_models(
+    """SELECT f.distribution_center_key, max(c.distribution_center_name) AS distribution_center_name,
+           count(*) AS units_sold, count(DISTINCT f.order_key) AS order_count,
+           CAST(sum(f.sale_price) AS DECIMAL(22,2)) AS total_revenue,
+           CAST(sum(f.gross_margin) AS DECIMAL(23,2)) AS total_gross_margin
+    FROM fct_order_items f
+    LEFT JOIN stg_distribution_centers c ON f.distribution_center_key = c.distribution_center_key
+    GROUP BY f.distribution_center_key"""
+)
+REVENUE_BY_BRAND_SQL = with_models(
+    f"""SELECT brand, count(*) AS units_sold, CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue,
+           CAST(sum(gross_margin) AS DECIMAL(23,2)) AS total_gross_margin,
+           {rounded_sql(cents_sql("sum(gross_margin)"), cents_sql("sum(sale_price)"), 4)}
+               AS gross_margin_pct
+    FROM int_order_items_enriched GROUP BY brand"""
+)
+RETURNS_STATUS_MISMATCH_SQL = with_models(
+    "SELECT item_status, is_returned, count(*) AS units FROM fct_order_items GROUP BY 1, 2"
+)
+MART_GRAIN_CHECK_SQL = with_models(
+    """SELECT 'mart_revenue_by_segment' AS mart_name, traffic_source AS level_1, country AS level_2,
+           count(*) AS n_records
+    FROM mart_revenue_by_segment GROUP BY 2, 3 HAVING count(*) > 1
+    UNION ALL
+    SELECT 'mart_product_category_margin', department, category, count(*)
+    FROM mart_product_category_margin GROUP BY 2, 3 HAVING count(*) > 1"""
+)
+MART_REVENUE_TIEOUT_SQL = with_models(
+    """SELECT
+        CAST(coalesce((SELECT sum(sale_price) FROM fct_order_items), 0) AS DECIMAL(22,2)) AS fact_revenue,
+        CAST(coalesce((SELECT sum(total_revenue) FROM mart_product_category_margin), 0) AS DECIMAL(22,2))
+            AS category_mart_revenue,
+        CAST(coalesce((SELECT sum(total_revenue) FROM mart_revenue_by_segment), 0) AS DECIMAL(22,2))
+            AS segment_mart_revenue,
+        CAST(coalesce((SELECT sum(sale_price) FROM fct_order_items
+                       WHERE customer_key IS NULL
+                          OR customer_key NOT IN (SELECT customer_key FROM dim_customers)), 0)
+             AS DECIMAL(22,2)) AS unmatched_customer_revenue"""
+)
+CUSTOMER_VALUE_TIEOUT_SQL = with_models(
+    """SELECT d.customer_key, d.lifetime_order_value, f.fact_revenue
+    FROM dim_customers d
+    LEFT JOIN (SELECT customer_key, CAST(sum(sale_price) AS DECIMAL(22,2)) AS fact_revenue
+               FROM fct_order_items GROUP BY customer_key) f ON d.customer_key = f.customer_key
+    WHERE d.lifetime_order_value IS DISTINCT FROM f.fact_revenue"""
+)
+ORDER_ITEM_COUNT_MISMATCH_SQL = with_models(
+    """SELECT DISTINCT order_key, num_items, item_count FROM fct_orders
+    WHERE num_items IS DISTINCT FROM item_count"""
+)
