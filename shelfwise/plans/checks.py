@@ -12,7 +12,7 @@ from shelfwise.functions.calendar import ntz_literal
 from shelfwise.operators import quality, reconcile
 from shelfwise.operators.staging import STAGED_ITEM_COLUMNS, stg_order_items
 from shelfwise.plans.loads import ItemFactJob, item_source_current
-from shelfwise.plans.models import Models
+from shelfwise.plans.models import Models, with_models
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import BUILD_SOURCES, SOURCE_COLUMNS, read_raw, read_source
 
@@ -171,3 +171,107 @@ def require_source_schemas(spark: SparkSession, location: str) -> None:
 
 def source_schema_check(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(schema_findings(spark, location), SCHEMA_CHECK_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+_STAGED_ITEM_LIST = ", ".join(STAGED_ITEM_COLUMNS)
+DQ_NOT_NULL_SQL = with_models(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, {_STAGED_ITEM_LIST} FROM stg_order_items WHERE {c} IS NULL"
+        for c in ITEM_TESTED_COLUMNS
+    )
+)
+DQ_UNIQUE_SQL = with_models(
+    """SELECT order_key, count(*) AS n_records FROM stg_orders
+    WHERE order_key IS NOT NULL GROUP BY order_key HAVING count(*) > 1"""
+)
+_STATUS_LIST = ", ".join(f"'{v}'" for v in quality.ORDER_STATUSES)
+DQ_ACCEPTED_VALUES_SQL = with_models(
+    f"""SELECT order_status AS value, count(*) AS n_records FROM stg_orders
+    WHERE order_status IS NOT NULL AND order_status NOT IN ({_STATUS_LIST}) GROUP BY order_status"""
+)
+DQ_RELATIONSHIPS_SQL = with_models(
+    """SELECT i.* FROM stg_order_items i
+    WHERE i.order_key IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_key = i.order_key)"""
+)
+
+
+def _test_sql(t: quality.DataTest) -> str:
+    if t.test == "not_null":
+        count = f"SELECT count(*) FROM {t.model} WHERE {t.column} IS NULL"
+    elif t.test == "unique":
+        count = (
+            f"SELECT count(*) FROM (SELECT {t.column} FROM {t.model} WHERE {t.column} IS NOT NULL "
+            f"GROUP BY {t.column} HAVING count(*) > 1)"
+        )
+    elif t.test == "accepted_values":
+        allowed = ", ".join(f"'{v}'" for v in t.values)
+        count = (
+            f"SELECT count(DISTINCT {t.column}) FROM {t.model} "
+            f"WHERE {t.column} IS NOT NULL AND {t.column} NOT IN ({allowed})"
+        )
+    else:
+        count = (
+            f"SELECT count(*) FROM {t.model} c WHERE c.{t.column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {t.parent} p WHERE p.{t.parent_column} = c.{t.column})"
+        )
+    return (
+        f"SELECT '{t.model}' AS model, '{t.column}' AS column_name, '{t.test}' AS test, "
+        f"({count}) AS failures"
+    )
+
+
+DQ_TEST_REPORT_SQL = with_models(
+    "SELECT model, column_name, test, failures, "
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n"
+    + "\nUNION ALL\n".join(_test_sql(t) for t in quality.DECLARED_TESTS)
+    + ")"
+)
+QUARANTINE_BAD_ITEMS_SQL = with_models(
+    f"""SELECT {_STAGED_ITEM_LIST}, reasons FROM (
+        SELECT i.*, list_filter([
+            CASE WHEN i.order_item_key IS NULL THEN 'null_order_item_key' END,
+            CASE WHEN i.order_key IS NULL THEN 'null_order_key' END,
+            CASE WHEN i.product_key IS NULL THEN 'null_product_key' END,
+            CASE WHEN i.customer_key IS NULL THEN 'null_customer_key' END,
+            CASE WHEN i.order_item_key IN (SELECT order_item_key FROM stg_order_items
+                                           WHERE order_item_key IS NOT NULL
+                                           GROUP BY 1 HAVING count(*) > 1)
+                 THEN 'duplicate_order_item_key' END,
+            CASE WHEN i.order_key IS NOT NULL AND NOT EXISTS
+                     (SELECT 1 FROM stg_orders o WHERE o.order_key = i.order_key)
+                 THEN 'unknown_order' END], lambda x: x IS NOT NULL) AS reasons
+        FROM stg_order_items i)
+    WHERE len(reasons) > 0"""
+)
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, max(created_at) AS max_created_at,
+       (epoch_us(TIMESTAMP '2026-07-05 00:00:00') - epoch_us(max(created_at))) / 3.6e9 AS age_hours,
+       count(*) AS row_count FROM {name}"""
+    for name in FRESHNESS_SOURCES
+)
+RECON_ITEM_ROW_DELTA_SQL = with_models(
+    "SELECT (SELECT count(*) FROM fct_order_items) - (SELECT count(*) FROM stg_order_items) AS value"
+)
+RECON_ORDER_ROW_DELTA_SQL = with_models(
+    "SELECT (SELECT count(*) FROM fct_orders) - (SELECT count(*) FROM stg_orders) AS value"
+)
+RECON_ORPHAN_ITEMS_SQL = with_models(
+    """SELECT count(*) AS value FROM fct_order_items f
+    WHERE NOT EXISTS (SELECT 1 FROM fct_orders o WHERE o.order_key = f.order_key)"""
+)
+RECON_NULL_PRICES_SQL = with_models(
+    "SELECT count(*) AS value FROM fct_order_items WHERE sale_price IS NULL"
+)
+RECON_REPORT_SQL = with_models(
+    """SELECT "check", value, CASE WHEN value = 0 THEN 'OK' ELSE 'FAIL' END AS status FROM (
+        SELECT 'item_row_delta' AS "check",
+               (SELECT count(*) FROM fct_order_items) - (SELECT count(*) FROM stg_order_items) AS value
+        UNION ALL SELECT 'order_row_delta',
+               (SELECT count(*) FROM fct_orders) - (SELECT count(*) FROM stg_orders)
+        UNION ALL SELECT 'orphan_items', (SELECT count(*) FROM fct_order_items f
+               WHERE NOT EXISTS (SELECT 1 FROM fct_orders o WHERE o.order_key = f.order_key))
+        UNION ALL SELECT 'null_sale_price',
+               (SELECT count(*) FROM fct_order_items WHERE sale_price IS NULL))"""
+)

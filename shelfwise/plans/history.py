@@ -236,3 +236,70 @@ def item_list_price_as_of(spark: SparkSession, location: str) -> DataFrame:
         "list_price_then",
         (F.col("list_price_then") - F.col("sale_price")).alias("discount"),
     )
+
+
+# Reference SQL (DuckDB dialect). Replaying the snapshot run by run is
+# equivalent to one pass over each product's appearances in time order: a
+# version opens at the first appearance and wherever a checked column differs
+# from the previous appearance (the open version's values, since any checked
+# difference would have opened a new one), and it closes where the next opens.
+def _history_sql(runs: int | None = None) -> str:
+    limit = "" if runs is None else f"WHERE extracted_at IN (SELECT extracted_at FROM runs ORDER BY 1 LIMIT {runs})"
+    return f"""WITH runs AS (SELECT DISTINCT extracted_at FROM product_extracts),
+ex AS (SELECT DISTINCT extracted_at, id, name, category, department, cost, retail_price
+       FROM product_extracts {limit}),
+seq AS (SELECT *, row_number() OVER w AS rn,
+               lag(retail_price) OVER w IS DISTINCT FROM retail_price
+               OR lag(category) OVER w IS DISTINCT FROM category
+               OR lag(department) OVER w IS DISTINCT FROM department AS differs
+        FROM ex WINDOW w AS (PARTITION BY id ORDER BY extracted_at)),
+versions AS (SELECT id AS product_key, name AS product_name, category, department, cost,
+                    retail_price, extracted_at AS valid_from
+             FROM seq WHERE rn = 1 OR differs),
+history AS (SELECT product_key, product_name, category, department, cost, retail_price,
+                   md5(CAST(product_key AS VARCHAR) || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'))
+                       AS scd_id,
+                   valid_from AS updated_at, valid_from,
+                   lead(valid_from) OVER (PARTITION BY product_key ORDER BY valid_from) AS valid_to
+            FROM versions)"""
+
+
+SCD2_INITIAL_SQL = _history_sql(1) + "\nSELECT * FROM history"
+SNAP_PRODUCTS_SQL = _history_sql(2) + "\nSELECT * FROM history"
+PRODUCT_SNAPSHOT_REPLAY_SQL = _history_sql() + "\nSELECT * FROM history"
+SNAPSHOT_RUN_LOG_SQL = _history_sql() + """
+SELECT r.extracted_at,
+       count(*) FILTER (WHERE s.rn = 1) AS new_keys,
+       count(*) FILTER (WHERE s.rn > 1 AND s.differs) AS changed_keys,
+       count(*) FILTER (WHERE s.rn > 1 AND NOT s.differs) AS unchanged_keys,
+       (SELECT count(*) FROM (SELECT id, min(extracted_at) AS f FROM ex GROUP BY id)
+        WHERE f < r.extracted_at) - count(*) FILTER (WHERE s.rn > 1) AS missing_keys
+FROM runs r JOIN seq s ON s.extracted_at = r.extracted_at
+GROUP BY r.extracted_at"""
+SNAPSHOT_CURRENT_SQL = _history_sql() + """
+SELECT product_key, product_name, category, department, cost, retail_price, valid_from,
+       product_key IN (SELECT id FROM product_extracts
+                       WHERE extracted_at = (SELECT max(extracted_at) FROM product_extracts))
+           AS in_latest_extract
+FROM history WHERE valid_to IS NULL"""
+SNAPSHOT_AS_OF_SQL = _history_sql() + """
+SELECT product_key, product_name, category, department, cost, retail_price, valid_from, valid_to
+FROM history
+WHERE valid_from <= TIMESTAMP '2026-03-15 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-03-15 00:00:00')"""
+PRODUCT_VERSION_COUNTS_SQL = _history_sql() + """
+SELECT product_key, count(*) AS versions, min(valid_from) AS first_valid_from,
+       max(valid_from) AS last_valid_from
+FROM history GROUP BY product_key"""
+EXTRACT_KEY_CHECK_SQL = """
+SELECT extracted_at, id AS product_key, sum(n) AS n_records, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM product_extracts GROUP BY ALL)
+WHERE id IS NOT NULL GROUP BY extracted_at, id HAVING sum(n) > 1"""
+ITEM_LIST_PRICE_AS_OF_SQL = _history_sql() + """
+SELECT i.id AS order_item_key, i.product_id AS product_key, i.created_at AS item_created_at,
+       i.sale_price, h.retail_price AS list_price_then, h.retail_price - i.sale_price AS discount
+FROM order_items i
+LEFT JOIN history h ON h.product_key = i.product_id AND h.valid_from <= i.created_at
+                   AND (h.valid_to IS NULL OR i.created_at < h.valid_to)
+WHERE i.product_id IS NOT NULL
+  AND i.created_at >= (SELECT min(extracted_at) FROM product_extracts)"""

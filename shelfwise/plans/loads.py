@@ -19,7 +19,14 @@ from pyspark.sql import types as T
 from shelfwise.functions.calendar import ntz_literal
 from shelfwise.operators import incremental, marts
 from shelfwise.operators.staging import stg_order_items
-from shelfwise.plans.models import Models
+from shelfwise.plans.models import (
+    Models,
+    enriched_sql,
+    fact_sql,
+    staged_items_sql,
+    upsert_sql,
+    with_models,
+)
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import load_sources, read_source
 
@@ -282,3 +289,62 @@ def segment_revenue_after_replay(spark: SparkSession, location: str) -> DataFram
     job, fact = _replayed(spark, location, "segment_revenue_after_replay")
     customers = job.models(job.current_items()).dim_customers
     return marts.mart_revenue_by_segment(fact, customers)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views). The scheduled replays
+# depend on the number of extracts and are checked against a direct
+# re-computation in the tests instead.
+_MARK_SQL = "(SELECT coalesce(max(item_created_at), TIMESTAMP '1900-01-01') FROM fct_order_items)"
+_CURRENT_FACT_CTES = f"""
+cur_staged AS ({staged_items_sql("item_source_current")}),
+cur_enriched AS ({enriched_sql("cur_staged")}),
+cur_fact AS ({fact_sql("cur_enriched")}),
+inc_batch AS ({fact_sql("cur_enriched", distinct=True)} WHERE item_created_at > {_MARK_SQL}),
+inc_fact AS ({upsert_sql("fct_order_items", "inc_batch")})"""
+
+ITEM_SOURCE_CURRENT_SQL = with_models("SELECT * FROM item_source_current")
+INCREMENTAL_FILTER_SQL = with_models(
+    f"SELECT * FROM cur_staged WHERE item_created_at > {_MARK_SQL}", extra=_CURRENT_FACT_CTES
+)
+_CHANGE_BATCH_CTES = f"""
+chg_staged AS ({staged_items_sql("latest_changes")}),
+chg_enriched AS ({enriched_sql("chg_staged")}),
+chg_batch AS ({fact_sql("chg_enriched", distinct=True)})"""
+INCREMENTAL_UPSERT_SQL = with_models(
+    upsert_sql("fct_order_items", "chg_batch"), extra=_CHANGE_BATCH_CTES
+)
+BATCH_KEY_CHECK_SQL = with_models(
+    """SELECT order_item_key, count(*) AS distinct_rows, sum(n) AS total_rows
+    FROM (SELECT *, count(*) AS n FROM stg_order_items GROUP BY ALL)
+    WHERE order_item_key IS NOT NULL GROUP BY order_item_key HAVING count(*) >= 2"""
+)
+FCT_ORDER_ITEMS_INCREMENTAL_SQL = with_models("SELECT * FROM inc_fact", extra=_CURRENT_FACT_CTES)
+FCT_ORDER_ITEMS_EMPTY_TARGET_SQL = with_models(
+    "SELECT * FROM chg_batch WHERE item_created_at > TIMESTAMP '1900-01-01'", extra=_CHANGE_BATCH_CTES
+)
+ITEM_FACT_FULL_REFRESH_SQL = with_models("SELECT * FROM cur_fact", extra=_CURRENT_FACT_CTES)
+INCREMENTAL_MISSED_CHANGES_SQL = with_models(
+    """SELECT order_item_key,
+           CASE WHEN NOT has_inc THEN 'missing' WHEN NOT has_full THEN 'unexpected' ELSE 'stale' END
+               AS reason
+    FROM (SELECT order_item_key, bool_or(side = 1) AS has_inc, bool_or(side = 2) AS has_full
+          FROM (SELECT order_item_key, 1 AS side FROM inc_fact
+                UNION ALL SELECT order_item_key, 2 FROM cur_fact) GROUP BY order_item_key) k
+    WHERE NOT has_inc OR NOT has_full
+       OR order_item_key IN (SELECT order_item_key FROM
+              ((SELECT * FROM inc_fact EXCEPT SELECT * FROM cur_fact)
+               UNION (SELECT * FROM cur_fact EXCEPT SELECT * FROM inc_fact)))""",
+    extra=_CURRENT_FACT_CTES,
+)
+FACT_DRIFT_SQL = with_models(
+    """SELECT o.order_key, o.order_fact_revenue, i.item_fact_revenue
+    FROM (SELECT s.order_key, max(r.total_revenue) AS order_fact_revenue
+          FROM stg_orders s
+          LEFT JOIN (SELECT order_key, CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue
+                     FROM cur_enriched GROUP BY order_key) r ON s.order_key = r.order_key
+          WHERE s.order_key IS NOT NULL GROUP BY s.order_key) o
+    LEFT JOIN (SELECT order_key, CAST(sum(sale_price) AS DECIMAL(22,2)) AS item_fact_revenue
+               FROM inc_fact GROUP BY order_key) i ON o.order_key = i.order_key
+    WHERE o.order_fact_revenue IS DISTINCT FROM i.item_fact_revenue""",
+    extra=_CURRENT_FACT_CTES,
+)

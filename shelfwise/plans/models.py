@@ -137,6 +137,53 @@ class Models:
         return getattr(self, name)
 
 
+def staged_items_sql(items: str) -> str:
+    """Staged items in SQL over a relation with the raw order-item columns."""
+    return f"""
+    SELECT id AS order_item_key, order_id AS order_key, user_id AS customer_key,
+           product_id AS product_key, inventory_item_id, status AS item_status, sale_price,
+           created_at AS item_created_at, CAST(created_at AS DATE) AS order_date,
+           shipped_at, delivered_at, returned_at
+    FROM {items}"""
+
+
+def enriched_sql(staged: str) -> str:
+    """Enrichment in SQL over a relation of staged items."""
+    return f"""
+    SELECT i.order_item_key, i.order_key, i.customer_key, i.product_key, p.product_name,
+           p.brand, p.category, p.department, p.distribution_center_key,
+           c.distribution_center_name, o.order_status, i.item_status, i.order_date,
+           i.item_created_at, i.shipped_at, i.delivered_at, i.returned_at, i.sale_price,
+           p.cost AS unit_cost, i.sale_price - p.cost AS gross_margin,
+           i.returned_at IS NOT NULL AS is_returned
+    FROM {staged} i
+    JOIN stg_orders o ON i.order_key = o.order_key
+    LEFT JOIN stg_products p ON i.product_key = p.product_key
+    LEFT JOIN stg_distribution_centers c ON p.distribution_center_key = c.distribution_center_key"""
+
+
+FACT_COLUMNS_SQL = """order_item_key, order_key, customer_key, product_key, category, department,
+           distribution_center_key, item_status, order_date, item_created_at, shipped_at,
+           delivered_at, returned_at, is_returned, sale_price, unit_cost, gross_margin"""
+
+
+def fact_sql(enriched: str, distinct: bool = False) -> str:
+    """Item-fact columns in SQL over a relation of enriched items."""
+    return f"SELECT {'DISTINCT ' if distinct else ''}{FACT_COLUMNS_SQL} FROM {enriched}"
+
+
+def upsert_sql(target: str, batch: str) -> str:
+    """Keyed upsert in SQL: replaced rows, untouched rows, and new keys."""
+    return f"""
+    SELECT b.* FROM {target} t JOIN {batch} b ON t.order_item_key = b.order_item_key
+    UNION ALL
+    SELECT t.* FROM {target} t
+    WHERE NOT EXISTS (SELECT 1 FROM {batch} b WHERE b.order_item_key = t.order_item_key)
+    UNION ALL
+    SELECT b.* FROM {batch} b
+    WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.order_item_key = b.order_item_key)"""
+
+
 # The same model graph as SQL common table expressions over the raw tables,
 # used as an independent statement of what each model holds. ``items`` names
 # the relation read as the order-item source.
@@ -151,12 +198,7 @@ stg_orders AS (
            num_of_item AS num_items, created_at AS order_created_at,
            CAST(created_at AS DATE) AS order_date, shipped_at, delivered_at, returned_at
     FROM shop_orders),
-stg_order_items AS (
-    SELECT id AS order_item_key, order_id AS order_key, user_id AS customer_key,
-           product_id AS product_key, inventory_item_id, status AS item_status, sale_price,
-           created_at AS item_created_at, CAST(created_at AS DATE) AS order_date,
-           shipped_at, delivered_at, returned_at
-    FROM {items}),
+stg_order_items AS ({staged_items_sql(items)}),
 stg_products AS (
     SELECT id AS product_key, name AS product_name, brand, category, department, sku, cost,
            retail_price, distribution_center_id AS distribution_center_key
@@ -164,22 +206,8 @@ stg_products AS (
 stg_distribution_centers AS (
     SELECT id AS distribution_center_key, name AS distribution_center_name, latitude, longitude
     FROM distribution_centers),
-int_order_items_enriched AS (
-    SELECT i.order_item_key, i.order_key, i.customer_key, i.product_key, p.product_name,
-           p.brand, p.category, p.department, p.distribution_center_key,
-           c.distribution_center_name, o.order_status, i.item_status, i.order_date,
-           i.item_created_at, i.shipped_at, i.delivered_at, i.returned_at, i.sale_price,
-           p.cost AS unit_cost, i.sale_price - p.cost AS gross_margin,
-           i.returned_at IS NOT NULL AS is_returned
-    FROM stg_order_items i
-    JOIN stg_orders o ON i.order_key = o.order_key
-    LEFT JOIN stg_products p ON i.product_key = p.product_key
-    LEFT JOIN stg_distribution_centers c ON p.distribution_center_key = c.distribution_center_key),
-fct_order_items AS (
-    SELECT order_item_key, order_key, customer_key, product_key, category, department,
-           distribution_center_key, item_status, order_date, item_created_at, shipped_at,
-           delivered_at, returned_at, is_returned, sale_price, unit_cost, gross_margin
-    FROM int_order_items_enriched),
+int_order_items_enriched AS ({enriched_sql("stg_order_items")}),
+fct_order_items AS ({fact_sql("int_order_items_enriched")}),
 int_customer_orders AS (
     SELECT customer_key, count(DISTINCT order_key) AS lifetime_order_count,
            count(*) AS lifetime_units,
@@ -279,7 +307,7 @@ item_source_current AS (
     UNION ALL SELECT * FROM latest_changes)"""
 
 
-def with_models(body: str, items: str = "order_items") -> str:
-    """A full statement: the model CTEs followed by ``body``."""
-    prefix = CURRENT_ITEMS_CTE + "," if items == "item_source_current" else ""
-    return f"WITH {prefix}{model_ctes(items)}\n{body}"
+def with_models(body: str, items: str = "order_items", extra: str = "") -> str:
+    """A full statement: the current-source and model CTEs, ``extra`` CTEs, then ``body``."""
+    more = f",{extra}" if extra else ""
+    return f"WITH {CURRENT_ITEMS_CTE},{model_ctes(items)}{more}\n{body}"

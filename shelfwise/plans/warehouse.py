@@ -18,7 +18,7 @@ from shelfwise.operators.facts import ORDER_MEASURES, order_rollup
 from shelfwise.operators.staging import publish_views
 from shelfwise.plans.checks import recon_report, require_source_schemas
 from shelfwise.plans.loads import FACT_TABLE, ItemFactJob
-from shelfwise.plans.models import LINEAGE, Models
+from shelfwise.plans.models import LINEAGE, Models, with_models
 from shelfwise.sources.storage import TableStore, job_folder
 
 STAGED = [
@@ -262,3 +262,20 @@ def partitioned_fact_write(spark: SparkSession, location: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.sum("sale_price").alias("total_revenue"),
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views).
+PUBLISH_STAGING_VIEWS_SQL = with_models(
+    "\nUNION ALL\n".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in STAGED)
+)
+STORED_FACT_ROUNDTRIP_SQL = with_models("SELECT * FROM fct_order_items")
+PARTITIONED_FACT_WRITE_SQL = with_models(
+    """SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS row_count,
+           CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue
+    FROM fct_order_items GROUP BY 1"""
+)
+WAREHOUSE_BUILD_SQL = with_models(
+    "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in [*STAGED, *STORED]
+    )
+)

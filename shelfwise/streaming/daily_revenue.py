@@ -55,3 +55,10 @@ class DailyRevenueStream:
 
 def stream_daily_item_revenue(spark: SparkSession, location: str) -> DataFrame:
     return DailyRevenueStream(spark, location, job_folder(spark, "stream_daily_item_revenue")).run()
+
+
+# Reference SQL (DuckDB dialect): the totals once the whole source has arrived.
+STREAM_DAILY_ITEM_REVENUE_SQL = """
+SELECT CAST(created_at AS DATE) AS order_date, count(*) AS units,
+       CAST(sum(sale_price) AS DECIMAL(22,2)) AS revenue, count(returned_at) AS returned_units
+FROM order_items GROUP BY 1"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import incremental
+from shelfwise.plans.loads import INCREMENTAL_UPSERT_SQL
 from shelfwise.plans.models import Models
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import source_schema, stream_path
@@ -70,3 +71,8 @@ class ChangeFeedUpsert:
 def stream_item_changes_upsert(spark: SparkSession, location: str) -> DataFrame:
     job = ChangeFeedUpsert(spark, location, job_folder(spark, "stream_item_changes_upsert"))
     return job.run()
+
+
+# Reference SQL (DuckDB dialect): after the whole feed, the stream's fact is
+# the batch upsert of the latest change rows.
+STREAM_ITEM_CHANGES_UPSERT_SQL = INCREMENTAL_UPSERT_SQL
