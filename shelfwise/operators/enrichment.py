@@ -30,25 +30,6 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def product_lookup(products: DataFrame, centers: DataFrame) -> DataFrame:
-    """Products with their center's name: the small side of the item join.
-
-    The catalogue and the center list are bounded in size (they do not grow
-    with sales), so joining them first means the large item table meets one
-    lookup instead of two, and Spark's size-checked broadcast applies to it.
-    """
-    centers_named = centers.select("distribution_center_key", "distribution_center_name")
-    return products.select(
-        "product_key",
-        "product_name",
-        "brand",
-        "category",
-        "department",
-        "cost",
-        "distribution_center_key",
-    ).join(centers_named, "distribution_center_key", "left")
-
-
 def int_order_items_enriched(
     items: DataFrame, orders: DataFrame, products: DataFrame, centers: DataFrame
 ) -> DataFrame:
@@ -58,10 +39,29 @@ def int_order_items_enriched(
     order rows yields k copies of its items. Unknown products keep their
     revenue with NULL product columns and margin. ``is_returned`` follows the
     item's ``returned_at`` alone, whatever the statuses say.
+
+    The catalogue and the center list are bounded (they do not grow with
+    sales), and each is joined straight from its scan so that Spark's size
+    estimate stays that of the scan: both then fall under the broadcast
+    threshold, and the item table, whose hot products would skew a shuffle
+    on ``product_key``, is never shuffled for them. The order join is the
+    only one that shuffles the items once orders outgrow the threshold.
     """
     order_status = orders.select("order_key", "order_status")
-    joined = items.join(order_status, "order_key", "inner").join(
-        product_lookup(products, centers), "product_key", "left"
+    product_cols = products.select(
+        "product_key",
+        "product_name",
+        "brand",
+        "category",
+        "department",
+        "cost",
+        "distribution_center_key",
+    )
+    center_names = centers.select("distribution_center_key", "distribution_center_name")
+    joined = (
+        items.join(order_status, "order_key", "inner")
+        .join(product_cols, "product_key", "left")
+        .join(center_names, "distribution_center_key", "left")
     )
     return joined.select(
         "order_item_key",
