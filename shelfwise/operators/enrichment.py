@@ -30,22 +30,20 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def int_order_items_enriched(
-    items: DataFrame, orders: DataFrame, products: DataFrame, centers: DataFrame
-) -> DataFrame:
-    """Items matched to their order (inner), product and center (left).
+def priced_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Items matched to their order (inner) and product (left), with cost, margin and return flag.
 
     Items with a NULL or unknown order key drop out; an order key held by k
     order rows yields k copies of its items. Unknown products keep their
     revenue with NULL product columns and margin. ``is_returned`` follows the
     item's ``returned_at`` alone, whatever the statuses say.
 
-    The catalogue and the center list are bounded (they do not grow with
-    sales), and each is joined straight from its scan so that Spark's size
-    estimate stays that of the scan: both then fall under the broadcast
-    threshold, and the item table, whose hot products would skew a shuffle
-    on ``product_key``, is never shuffled for them. The order join is the
-    only one that shuffles the items once orders outgrow the threshold.
+    The catalogue is bounded (it does not grow with sales) and is joined
+    straight from its scan, so Spark's size estimate stays that of the scan
+    and the size-checked broadcast applies: the item table, whose hot
+    products would skew a shuffle on ``product_key``, is never shuffled for
+    it. The order join is the only one that shuffles items once the orders
+    outgrow the broadcast threshold.
     """
     order_status = orders.select("order_key", "order_status")
     product_cols = products.select(
@@ -57,12 +55,7 @@ def int_order_items_enriched(
         "cost",
         "distribution_center_key",
     )
-    center_names = centers.select("distribution_center_key", "distribution_center_name")
-    joined = (
-        items.join(order_status, "order_key", "inner")
-        .join(product_cols, "product_key", "left")
-        .join(center_names, "distribution_center_key", "left")
-    )
+    joined = items.join(order_status, "order_key", "inner").join(product_cols, "product_key", "left")
     return joined.select(
         "order_item_key",
         "order_key",
@@ -73,7 +66,6 @@ def int_order_items_enriched(
         "category",
         "department",
         "distribution_center_key",
-        "distribution_center_name",
         "order_status",
         "item_status",
         "order_date",
@@ -88,6 +80,20 @@ def int_order_items_enriched(
     )
 
 
+def int_order_items_enriched(
+    items: DataFrame, orders: DataFrame, products: DataFrame, centers: DataFrame
+) -> DataFrame:
+    """Priced items with the name of the center that ships their product (left join).
+
+    Center keys are unique, so this lookup never changes the row count; the
+    models that do not show the name (the facts) skip it.
+    """
+    center_names = centers.select("distribution_center_key", "distribution_center_name")
+    return priced_items(items, orders, products).join(
+        center_names, "distribution_center_key", "left"
+    ).select(*ENRICHED_COLUMNS)
+
+
 def int_customer_orders(items: DataFrame) -> DataFrame:
     """Lifetime summary per customer key over every staged item, orphans included."""
     return items.groupBy("customer_key").agg(

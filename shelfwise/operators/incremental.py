@@ -99,15 +99,3 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     present = target.select(key).join(keys, key, "left_semi").distinct()
     inserted = rows.join(present, key, "left_anti")
     return kept.unionByName(replaced.select(*cols)).unionByName(inserted.select(*cols))
-
-
-def upsert_counts(target: DataFrame, batch_rows: DataFrame, key: str) -> DataFrame:
-    """One row: distinct batch rows, batch keys already in the target, and new keys."""
-    keys = batch_rows.select(key).distinct()
-    present = target.select(key).join(keys, key, "left_semi").distinct().withColumn("_hit", F.lit(1))
-    tagged = keys.join(present, key, "left")
-    stats = tagged.agg(
-        F.count_if(F.col("_hit").isNotNull()).alias("keys_replaced"),
-        F.count_if(F.col("_hit").isNull()).alias("keys_inserted"),
-    )
-    return batch_rows.agg(F.count(F.lit(1)).alias("batch_rows")).crossJoin(stats)

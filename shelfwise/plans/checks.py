@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.calendar import ntz_literal
-from shelfwise.operators import quality, reconcile
+from shelfwise.operators import facts, quality, reconcile
 from shelfwise.operators.staging import STAGED_ITEM_COLUMNS, stg_order_items
 from shelfwise.plans.loads import ItemFactJob, item_source_current
 from shelfwise.plans.models import Models, with_models
@@ -49,9 +49,24 @@ def model_tables(m: Models) -> dict[str, DataFrame]:
     return {n: m.model(n) for n in names}
 
 
+def built_models(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """Every tested model, with the item fact written once and the rest built from it.
+
+    The item fact carries the build's one large join (items to orders); it
+    is stored in the shared state folder, and the order fact and both marts
+    are rolled up from that stored copy, so no test recomputes the join.
+    """
+    m = Models(spark, location)
+    store = TableStore(spark, job_folder(spark, "dq_test_report"))
+    fact = store.read_path(store.stage(m.fct_order_items, "fct_order_items"))
+    tables = model_tables(Models(spark, location, fact=fact, sources=m.sources))
+    tables["fct_orders"] = facts.fct_orders(m.stg_orders, fact)
+    return tables
+
+
 def dq_test_report(spark: SparkSession, location: str) -> DataFrame:
-    """All 39 declared tests over a complete in-memory build."""
-    return quality.test_report(model_tables(Models(spark, location)))
+    """All 39 declared tests over a complete build."""
+    return quality.test_report(built_models(spark, location))
 
 
 def quarantine_bad_items(spark: SparkSession, location: str) -> DataFrame:

@@ -87,7 +87,7 @@ def revenue_by_center(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_by_brand(spark: SparkSession, location: str) -> DataFrame:
-    return marts.revenue_by_brand(Models(spark, location).int_order_items_enriched)
+    return marts.revenue_by_brand(Models(spark, location).priced_items)
 
 
 def approx_orders_by_segment(spark: SparkSession, location: str) -> DataFrame:

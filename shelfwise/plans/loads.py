@@ -56,8 +56,8 @@ def extract_times(changes: DataFrame) -> list[_dt.datetime]:
 
     These are the job's schedule: one value per extract, not per row.
     """
-    rows = changes.select("extracted_at").distinct().orderBy("extracted_at").collect()
-    return [r[0] for r in rows if r[0] is not None]
+    rows = changes.select("extracted_at").distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
 
 
 class ItemFactJob:
@@ -84,9 +84,11 @@ class ItemFactJob:
         """Create or fully refresh the stored fact from a source state."""
         fact = self.models(items).fct_order_items
         path = self.store.stage(fact, FACT_TABLE)
-        stored = self.store.read_path(path)
-        mark = stored.agg(F.max("item_created_at")).collect()[0][0]
-        note = {"kind": "full", "extracted_at": extracted_at, "mark_after": mark}
+        note = {
+            "kind": "full",
+            "extracted_at": extracted_at,
+            "row_count": self.store.read_path(path).count(),
+        }
         self.store.publish(FACT_TABLE, path, note)
         return note
 
@@ -108,27 +110,37 @@ class ItemFactJob:
         if done is not None and extracted_at is not None and extracted_at <= done:
             return None
         prev = self.store.read_path(latest["path"])
-        mark_raw = prev.agg(F.max("item_created_at")).collect()[0][0]
-        mark = mark_raw if mark_raw is not None else incremental.MARK_FLOOR
+        mark = _ts(latest["note"].get("mark_after"))
+        if mark is None:
+            mark_raw = prev.agg(F.max("item_created_at")).collect()[0][0]
+            mark = mark_raw if mark_raw is not None else incremental.MARK_FLOOR
         fresh = items.where(F.col("created_at") > ntz_literal(mark))
         batch = self.models(fresh).fct_order_items.distinct()
-        batch_path = self.store.write(batch, "batches", note={"extracted_at": extracted_at})
-        batch = self.store.read_path(batch_path)
-        stats = (
-            incremental.upsert_counts(prev, batch, KEY)
-            .crossJoin(batch.agg(F.max("item_created_at").alias("batch_max")))
-            .collect()[0]
-        )
+        batch = self.store.read_path(self.store.stage(batch, "batches"))
+        counted = batch.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(KEY).alias("keyed"),
+            F.max("item_created_at").alias("newest"),
+        ).collect()[0]
+        prev_count = latest["note"].get("row_count")
+        if prev_count is None:
+            prev_count = prev.count()
         path = self.store.stage(incremental.upsert(prev, batch, KEY), FACT_TABLE)
-        batch_max = stats["batch_max"]
+        row_count = self.store.read_path(path).count()
+        # Every batch key either replaces all target rows holding it (no change
+        # in row count) or is inserted once, so the growth counts the inserts.
+        unkeyed = counted["rows"] - counted["keyed"]
+        inserted = row_count - prev_count - unkeyed
+        newest = counted["newest"]
         note = {
             "kind": "incremental",
             "extracted_at": extracted_at,
             "mark_before": mark,
-            "batch_rows": stats["batch_rows"],
-            "keys_replaced": stats["keys_replaced"],
-            "keys_inserted": stats["keys_inserted"],
-            "mark_after": batch_max if batch_max is not None and batch_max > mark else mark,
+            "batch_rows": counted["rows"],
+            "keys_replaced": counted["keyed"] - inserted,
+            "keys_inserted": inserted,
+            "mark_after": newest if newest is not None and newest > mark else mark,
+            "row_count": row_count,
         }
         return path, note
 

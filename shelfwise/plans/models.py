@@ -82,6 +82,11 @@ class Models:
     def stg_distribution_centers(self) -> DataFrame:
         return self.staged["stg_distribution_centers"]
 
+    @property
+    def priced_items(self) -> DataFrame:
+        """Enriched items without the center name: what the facts are built from."""
+        return enrichment.priced_items(self.stg_order_items, self.stg_orders, self.stg_products)
+
     @property
     def int_order_items_enriched(self) -> DataFrame:
         return enrichment.int_order_items_enriched(
@@ -117,13 +122,13 @@ class Models:
 
     @property
     def fct_orders(self) -> DataFrame:
-        return facts.fct_orders(self.stg_orders, self.int_order_items_enriched)
+        return facts.fct_orders(self.stg_orders, self.priced_items)
 
     @property
     def fct_order_items(self) -> DataFrame:
         if self._fact is not None:
             return self._fact
-        return facts.fct_order_items(self.int_order_items_enriched)
+        return facts.fct_order_items(self.priced_items)
 
     @property
     def mart_revenue_by_segment(self) -> DataFrame:
