@@ -7,6 +7,8 @@ nothing; dimensions, facts and marts are written, each replaced whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,11 +72,26 @@ def _fct_orders_from_stored_fact(m: Models, fact: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, location: str, target: str) -> DataFrame:
+def run_together(steps: dict[str, Callable[[], object]], threads: int) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs and return their results.
+
+    Each step submits its own jobs from its own thread, so small models
+    share the cluster instead of waiting in line; an error in any step is
+    raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_warehouse(spark: SparkSession, location: str, target: str, threads: int = 4) -> DataFrame:
     """Stage, build and write every model of the warehouse into ``target``.
 
     The item fact is created in full when the target holds none, and loaded
-    incrementally otherwise. Returns the row count of every object built.
+    incrementally otherwise. Models are written in two waves of concurrent
+    jobs: the item fact and the four dimensions, then the order fact and
+    the marts, which read the stored item fact and customer dimension.
+    Returns the row count of every object built.
     """
     require_source_schemas(spark, location)
     m = Models(spark, location)
@@ -82,18 +99,31 @@ def build_warehouse(spark: SparkSession, location: str, target: str) -> DataFram
     store = TableStore(spark, target)
     items_job = ItemFactJob(spark, location, target)
     full = not store.exists(FACT_TABLE)
-    if full:
-        items_job.build_full()
-    else:
-        items_job.run(m.sources["order_items"], None)
-    fact = store.read(FACT_TABLE)
+
+    def item_fact():
+        if full:
+            items_job.build_full()
+        else:
+            items_job.run(m.sources["order_items"], None)
+
+    first = {FACT_TABLE: item_fact}
     for name in ["dim_customers", "dim_products", "dim_distribution_centers", "dim_dates"]:
-        store.write(m.model(name), name)
+        first[name] = lambda name=name: store.write(m.model(name), name)
+    run_together(first, threads)
+    fact, customers = store.read(FACT_TABLE), store.read("dim_customers")
     orders = _fct_orders_from_stored_fact(m, fact) if full else m.fct_orders
-    store.write(orders, "fct_orders")
-    customers = store.read("dim_customers")
-    store.write(marts.mart_revenue_by_segment(fact, customers), "mart_revenue_by_segment")
-    store.write(marts.mart_product_category_margin(fact), "mart_product_category_margin")
+    run_together(
+        {
+            "fct_orders": lambda: store.write(orders, "fct_orders"),
+            "mart_revenue_by_segment": lambda: store.write(
+                marts.mart_revenue_by_segment(fact, customers), "mart_revenue_by_segment"
+            ),
+            "mart_product_category_margin": lambda: store.write(
+                marts.mart_product_category_margin(fact), "mart_product_category_margin"
+            ),
+        },
+        threads,
+    )
     return _counts([(n, spark.table(n)) for n in STAGED] + [(n, store.read(n)) for n in STORED])
 
 
@@ -134,14 +164,25 @@ def _ancestors(model: str) -> set[str]:
     return seen
 
 
-def build_and_test_into(spark: SparkSession, location: str, target: str) -> BuildOutcome:
+def _levels() -> list[list[str]]:
+    """Models grouped by lineage depth: each level reads only earlier levels."""
+    depth: dict[str, int] = {}
+    for model, parents in LINEAGE.items():
+        depth[model] = 1 + max((depth[p] for p in parents), default=-1)
+    return [[m for m in LINEAGE if depth[m] == d] for d in range(max(depth.values()) + 1)]
+
+
+def build_and_test_into(
+    spark: SparkSession, location: str, target: str, threads: int = 4
+) -> BuildOutcome:
     """Build each model, run its declared tests, and skip what lies downstream of a failure.
 
     Staged models are views; the others are written to ``target`` before
     their tests read them back. A model with a failing or skipped ancestor
     is neither built nor written, and its tests, like tests referring to a
-    skipped model, are reported as skipped. Each model's tests run as one
-    query, and only their counts reach the driver.
+    skipped model, are reported as skipped. Models of one lineage level are
+    built as concurrent jobs, and the level's tests then run as one query
+    whose counts alone reach the driver.
     """
     require_source_schemas(spark, location)
     m = Models(spark, location)
@@ -151,38 +192,40 @@ def build_and_test_into(spark: SparkSession, location: str, target: str) -> Buil
     failing: set[str] = set()
     skipped: set[str] = set()
     results: dict[tuple[str, str, str], tuple[str, int | None]] = {}
-    for model in LINEAGE:
-        tests = [t for t in quality.DECLARED_TESTS if t.model == model]
-        if _ancestors(model) & (failing | skipped):
-            skipped.add(model)
-            for t in tests:
-                results[(t.model, t.column, t.test)] = ("skipped", None)
-            continue
-        if model in STAGED:
-            tables[model] = spark.table(model)
+
+    def build(model: str) -> None:
+        if model == FACT_TABLE:
+            ItemFactJob(spark, location, target).build_full()
+        elif model == "mart_revenue_by_segment":
+            store.write(marts.mart_revenue_by_segment(tables[FACT_TABLE], tables["dim_customers"]), model)
+        elif model == "mart_product_category_margin":
+            store.write(marts.mart_product_category_margin(tables[FACT_TABLE]), model)
         else:
-            if model == FACT_TABLE:
-                ItemFactJob(spark, location, target).build_full()
-            elif model.startswith("mart_"):
-                fact, customers = tables["fct_order_items"], tables.get("dim_customers")
-                df = (
-                    marts.mart_revenue_by_segment(fact, customers)
-                    if model == "mart_revenue_by_segment"
-                    else marts.mart_product_category_margin(fact)
-                )
-                store.write(df, model)
+            store.write(m.model(model), model)
+
+    for level in _levels():
+        ready = []
+        for model in level:
+            if _ancestors(model) & (failing | skipped):
+                skipped.add(model)
             else:
-                store.write(m.model(model), model)
-            tables[model] = store.read(model)
-        runnable = [t for t in tests if not (t.parent and t.parent in skipped)]
-        for t in tests:
-            if t not in runnable:
+                ready.append(model)
+        run_together({n: (lambda n=n: build(n)) for n in ready if n not in STAGED}, threads)
+        for model in ready:
+            tables[model] = spark.table(model) if model in STAGED else store.read(model)
+        runnable = []
+        for t in quality.DECLARED_TESTS:
+            if t.model not in level:
+                continue
+            if t.model in skipped or (t.parent and t.parent in skipped):
                 results[(t.model, t.column, t.test)] = ("skipped", None)
+            else:
+                runnable.append(t)
         if runnable:
             for row in quality.test_report(tables, runnable).collect():
                 results[(row["model"], row["column_name"], row["test"])] = (row["status"], row["failures"])
                 if row["status"] == "fail":
-                    failing.add(model)
+                    failing.add(row["model"])
     rows = [
         (t.model, t.column, t.test, *results[(t.model, t.column, t.test)])
         for t in quality.DECLARED_TESTS
@@ -215,9 +258,14 @@ def promote_if_clean(spark: SparkSession, location: str, dev: str, prod: str) ->
     promote = tests_failed == 0 and checks_failed == 0
     if promote:
         dev_store, prod_store = TableStore(spark, dev), TableStore(spark, prod)
-        for name in outcome.built:
-            if name not in STAGED:
-                prod_store.write(dev_store.read(name), name, note={"promoted_from": dev})
+        run_together(
+            {
+                name: (lambda name=name: prod_store.write(dev_store.read(name), name, note={"promoted_from": dev}))
+                for name in outcome.built
+                if name not in STAGED
+            },
+            4,
+        )
     return tests_failed, tests_skipped, checks_failed, promote
 
 

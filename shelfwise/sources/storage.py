@@ -41,13 +41,16 @@ _LOGS: dict[str, dict[str, list[dict]]] = {}
 def state_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test session) is a private
-    folder created and registered as the checkpoint directory.
+    Only a local-mode session that names none gets a private folder of its
+    own; on a cluster every executor must see the state, so a missing
+    setting is an error rather than a machine-local folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="shelfwise-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
