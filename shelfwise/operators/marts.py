@@ -26,6 +26,24 @@ def with_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return fact.join(segment, "customer_key", "inner")
 
 
+def revenue_by(fact: DataFrame, customers: DataFrame, *dims) -> DataFrame:
+    """Orders, units, revenue and margin of known customers' items by any dimensions.
+
+    ``dims`` are columns of the fact or of the customer (channel, country,
+    age, ...) or expressions over them. Items of unknown customers drop
+    out, as in the segment mart; revenue is gross.
+    """
+    segment = customers.select(
+        "customer_key", *[c for c in customers.columns if c != "customer_key" and c not in fact.columns]
+    )
+    return fact.join(segment, "customer_key", "inner").groupBy(*dims).agg(
+        F.countDistinct("order_key").alias("order_count"),
+        F.count(F.lit(1)).alias("units_sold"),
+        F.sum("sale_price").alias("total_revenue"),
+        F.sum("gross_margin").alias("total_gross_margin"),
+    )
+
+
 def mart_revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, units, revenue, margin and average order value per channel and country."""
     grouped = with_segment(fact, customers).groupBy("traffic_source", "country").agg(
@@ -149,3 +167,34 @@ def approx_customers_by_category(fact: DataFrame, rsd: float = 0.01) -> DataFram
 def returns_status_mismatch(fact: DataFrame) -> DataFrame:
     """Units per (stored item status, return flag) pair."""
     return fact.groupBy("item_status", "is_returned").agg(F.count(F.lit(1)).alias("units"))
+
+
+def fulfilment_lead_times(orders: DataFrame) -> DataFrame:
+    """Per order status: orders, and hours from creation to shipping and shipping to delivery.
+
+    Averages, minima and maxima are exact aggregates with partial combining,
+    so a status holding most orders never gathers its rows in one task.
+    """
+    hour = F.lit(3.6e9)
+    to_ship = F.timestamp_diff("MICROSECOND", F.col("order_created_at"), F.col("shipped_at")) / hour
+    to_deliver = F.timestamp_diff("MICROSECOND", F.col("shipped_at"), F.col("delivered_at")) / hour
+    return orders.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shipped_at").alias("shipped_orders"),
+        F.avg(to_ship).alias("avg_hours_to_ship"),
+        F.min(to_ship).alias("min_hours_to_ship"),
+        F.max(to_ship).alias("max_hours_to_ship"),
+        F.count("delivered_at").alias("delivered_orders"),
+        F.avg(to_deliver).alias("avg_hours_to_deliver"),
+        F.max(to_deliver).alias("max_hours_to_deliver"),
+    )
+
+
+def cohort_revenue(customers: DataFrame) -> DataFrame:
+    """Per signup month: customers, buying customers, lifetime units and value, from the customer dimension."""
+    return customers.groupBy(F.trunc("customer_created_at", "month").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("lifetime_units").alias("buying_customers"),
+        F.sum("lifetime_units").alias("lifetime_units"),
+        F.sum("lifetime_order_value").alias("lifetime_order_value"),
+    )

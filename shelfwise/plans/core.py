@@ -103,6 +103,25 @@ def returns_status_mismatch(spark: SparkSession, location: str) -> DataFrame:
     return marts.returns_status_mismatch(Models(spark, location).fct_order_items)
 
 
+def revenue_by_channel_and_month(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, units, revenue and margin per acquisition channel and month of the item's order date."""
+    m = Models(spark, location)
+    return marts.revenue_by(
+        m.fct_order_items,
+        m.stg_customers,
+        "traffic_source",
+        F.trunc("order_date", "month").alias("order_month"),
+    )
+
+
+def order_fulfilment_lead_times(spark: SparkSession, location: str) -> DataFrame:
+    return marts.fulfilment_lead_times(Models(spark, location).stg_orders)
+
+
+def customer_cohort_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return marts.cohort_revenue(Models(spark, location).dim_customers)
+
+
 def mart_grain_check(spark: SparkSession, location: str) -> DataFrame:
     """Grain values held by two or more rows of either finance mart (NULL equals NULL)."""
     m = Models(spark, location)
@@ -264,3 +283,28 @@ ORDER_ITEM_COUNT_MISMATCH_SQL = with_models(
     """SELECT DISTINCT order_key, num_items, item_count FROM fct_orders
     WHERE num_items IS DISTINCT FROM item_count"""
 )
+REVENUE_BY_CHANNEL_AND_MONTH_SQL = with_models(
+    """SELECT c.traffic_source, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+           count(DISTINCT f.order_key) AS order_count, count(*) AS units_sold,
+           CAST(sum(f.sale_price) AS DECIMAL(22,2)) AS total_revenue,
+           CAST(sum(f.gross_margin) AS DECIMAL(23,2)) AS total_gross_margin
+    FROM fct_order_items f JOIN stg_customers c ON f.customer_key = c.customer_key
+    GROUP BY 1, 2"""
+)
+ORDER_FULFILMENT_LEAD_TIMES_SQL = with_models(
+    """SELECT order_status, count(*) AS orders, count(shipped_at) AS shipped_orders,
+           avg((epoch_us(shipped_at) - epoch_us(order_created_at)) / 3.6e9) AS avg_hours_to_ship,
+           min((epoch_us(shipped_at) - epoch_us(order_created_at)) / 3.6e9) AS min_hours_to_ship,
+           max((epoch_us(shipped_at) - epoch_us(order_created_at)) / 3.6e9) AS max_hours_to_ship,
+           count(delivered_at) AS delivered_orders,
+           avg((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9) AS avg_hours_to_deliver,
+           max((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9) AS max_hours_to_deliver
+    FROM stg_orders GROUP BY order_status"""
+)
+CUSTOMER_COHORT_REVENUE_SQL = with_models(
+    """SELECT CAST(date_trunc('month', customer_created_at) AS DATE) AS signup_month,
+           count(*) AS customers, count(lifetime_units) AS buying_customers,
+           sum(lifetime_units) AS lifetime_units,
+           CAST(sum(lifetime_order_value) AS DECIMAL(32,2)) AS lifetime_order_value
+    FROM dim_customers GROUP BY 1"""
+)
