@@ -87,15 +87,30 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     different batch rows makes the query fail instead of choosing one.
     Every target row with a batch key becomes that batch row (a key held by
     two target rows leaves two identical rows); each batch row whose key is
-    in no target row is added once. The target is only ever joined to the
-    batch's keys, so a small batch is broadcast and the target streams
-    through without a shuffle.
+    in no target row is added once.
+
+    The target is read twice: whole rows in one left join to the batch
+    (which replaces matched rows and keeps the others), and the key column
+    alone in a semi join that finds which batch keys it already holds. With
+    a small batch both joins broadcast the batch side, so the stored table
+    streams through without a shuffle; only a large batch makes them
+    sort-merge joins on the key.
     """
     cols = target.columns
+    others = [c for c in cols if c != key]
     rows = one_row_per_key(batch.select(*cols), [key], "upsert batch")
+    incoming = rows.where(F.col(key).isNotNull()).select(
+        key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in others]
+    )
+    merged = target.join(incoming, key, "left").select(
+        *[
+            F.col(key)
+            if c == key
+            else F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+            for c in cols
+        ]
+    )
     keys = rows.select(key).where(F.col(key).isNotNull())
-    kept = target.join(keys, key, "left_anti")
-    replaced = target.select(key).join(rows, key, "inner")
     present = target.select(key).join(keys, key, "left_semi").distinct()
     inserted = rows.join(present, key, "left_anti")
-    return kept.unionByName(replaced.select(*cols)).unionByName(inserted.select(*cols))
+    return merged.unionByName(inserted.select(*cols))
