@@ -101,3 +101,35 @@ def valid_at(history: DataFrame, when: _dt.datetime) -> DataFrame:
     return history.where(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
     )
+
+
+def scd2_snapshot(
+    history: DataFrame | None,
+    current: DataFrame,
+    key: str,
+    tracked: list[str],
+    check: list[str],
+    as_of: _dt.datetime,
+) -> DataFrame:
+    """The history after one snapshot run at ``as_of``, with ``valid_to``.
+
+    ``history`` holds the key, the tracked columns and the version columns
+    (``valid_to`` may be present; it is derived again). Closed versions are
+    carried over unchanged, open versions close where a new version of
+    their key opens, and keys missing from ``current`` stay open.
+    """
+    log = None if history is None else history.drop("valid_to")
+    opened = None if log is None else open_versions(log, key, tracked)
+    fresh = new_versions(opened, current, key, tracked, check, as_of)
+    combined = fresh if log is None else log.select(*fresh.columns).unionByName(fresh)
+    return with_valid_to(combined, key)
+
+
+PRODUCT_TRACKED = ["product_name", "category", "department", "cost", "retail_price"]
+PRODUCT_CHECKED = ["retail_price", "category", "department"]
+
+
+def snapshot_products(products: DataFrame, history: DataFrame | None, as_of: _dt.datetime) -> DataFrame:
+    """One product snapshot run over staged products: price, category and department are checked."""
+    current = products.select("product_key", *PRODUCT_TRACKED)
+    return scd2_snapshot(history, current, "product_key", PRODUCT_TRACKED, PRODUCT_CHECKED, as_of)

@@ -114,3 +114,43 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     present = target.select(key).join(keys, key, "left_semi").distinct()
     inserted = rows.join(present, key, "left_anti")
     return merged.unionByName(inserted.select(*cols))
+
+
+def load_item_fact(
+    priced: DataFrame,
+    previous: DataFrame | None = None,
+    full_refresh: bool = False,
+    key: str = "order_item_key",
+    ts_col: str = "item_created_at",
+) -> DataFrame:
+    """The next item fact from priced items and the previous fact, as one plan.
+
+    Without a previous fact, or on a full refresh, every row is taken with no
+    time filter. Otherwise the distinct rows created strictly after the
+    previous fact's newest row are upserted into it by key.
+    """
+    fact = priced.select(*FACT_COLUMNS)
+    if previous is None or full_refresh:
+        return fact
+    return upsert(previous, newer_than(fact, previous, ts_col).distinct(), key)
+
+
+FACT_COLUMNS = [
+    "order_item_key",
+    "order_key",
+    "customer_key",
+    "product_key",
+    "category",
+    "department",
+    "distribution_center_key",
+    "item_status",
+    "order_date",
+    "item_created_at",
+    "shipped_at",
+    "delivered_at",
+    "returned_at",
+    "is_returned",
+    "sale_price",
+    "unit_cost",
+    "gross_margin",
+]

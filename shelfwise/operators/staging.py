@@ -109,11 +109,15 @@ def stage_all(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def publish_view(df: DataFrame, name: str) -> str:
+    """Expose a staged table by name as a temporary view; nothing is stored."""
+    df.createOrReplaceTempView(name)
+    return name
+
+
 def publish_views(staged: dict[str, DataFrame]) -> list[str]:
     """Register each staged table as a temporary view under its own name.
 
     A view stores nothing: every query against it re-reads the current source.
     """
-    for name, df in staged.items():
-        df.createOrReplaceTempView(name)
-    return list(staged)
+    return [publish_view(df, name) for name, df in staged.items()]

@@ -9,15 +9,19 @@ from shelfwise.sources.tables import (
 from shelfwise.sources.storage import (
     TableStore,
     job_folder,
+    read_table,
     state_root,
+    write_table,
 )
 
 __all__ = [
     "SOURCE_COLUMNS",
     "TableStore",
     "job_folder",
+    "read_table",
     "load_sources",
     "read_source",
     "source_schema",
     "state_root",
+    "write_table",
 ]

@@ -163,3 +163,13 @@ class TableStore:
         if schema is not None:
             df = df.select(*schema.fieldNames())
         return df
+
+
+def write_table(df: DataFrame, target: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Replace table ``name`` in ``target`` (a dev or prod location) whole."""
+    return TableStore(df.sparkSession, target).write(df, name, partition_by)
+
+
+def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Read the current version of table ``name`` in ``target``."""
+    return TableStore(spark, target).read(name)

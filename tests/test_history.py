@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 
 import pytest
@@ -12,6 +14,7 @@ from shelfwise.plans import history as h
 from shelfwise.sources.storage import job_folder
 from shelfwise.sources.tables import read_source
 from tests.fixture_tables import PRODUCTS, d, write_shop
+from tests.helpers import assert_same_rows
 
 RUN_TIMES = [dt.datetime(2024, m, 1) for m in (2, 3, 4, 5)]
 
@@ -63,9 +66,9 @@ def test_rerun_of_a_run_changes_nothing(spark, extracts_location):
     job = h.ProductHistory(spark, job_folder(spark, "test_history_rerun"))
     for when in RUN_TIMES[:2]:
         job.run(h.extract_at(extracts, when), when)
-    before = sorted(tuple(r) for r in job.history().collect())
+    before = Counter(tuple(r) for r in job.history().collect())
     job.run(h.extract_at(extracts, RUN_TIMES[1]), RUN_TIMES[1])
-    assert sorted(tuple(r) for r in job.history().collect()) == before
+    assert Counter(tuple(r) for r in job.history().collect()) == before
 
 
 def test_a_run_older_than_the_history_is_refused(spark, extracts_location):
@@ -86,3 +89,17 @@ def test_an_extract_with_two_different_rows_for_one_id_stops_the_run(spark):
     assert job.store.latest(h.HISTORY_TABLE) is None
     checked = {(r["product_key"], r["n_records"], r["distinct_rows"]) for r in h.extract_key_check(extracts).collect()}
     assert checked == {(10, 2, 2)}
+
+
+def test_pure_snapshot_operator_matches_the_stored_job(spark, extracts_location):
+    from shelfwise.operators.history import snapshot_products
+
+    extracts = read_source(spark, extracts_location, "product_extracts")
+    job = h.ProductHistory(spark, job_folder(spark, "test_history_pure"))
+    hist = None
+    for when in RUN_TIMES:
+        current = h.extract_at(extracts, when)
+        job.run(current, when)
+        hist = snapshot_products(current, hist, when)
+    assert_same_rows([tuple(r) for r in hist.select(*h.HISTORY_COLUMNS).collect()],
+                     [tuple(r) for r in job.history().collect()])

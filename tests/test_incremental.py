@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 from decimal import Decimal
 
@@ -14,6 +16,7 @@ from shelfwise.plans.loads import ItemFactJob
 from shelfwise.sources.storage import job_folder
 from shelfwise.sources.tables import read_source
 from tests.fixture_tables import ITEMS, PRODUCTS, d, item, t, write_shop
+from tests.helpers import assert_same_rows
 
 
 def next_source_items():
@@ -62,15 +65,15 @@ def test_run_applies_only_rows_past_the_mark(spark, loaded):
 
 def test_second_run_on_the_same_source_changes_nothing(spark, loaded):
     loaded.run(loaded.sources["order_items"], None)
-    before = sorted(tuple(r) for r in loaded.fact().collect())
+    before = Counter(tuple(r) for r in loaded.fact().collect())
     loaded.run(loaded.sources["order_items"], None)
-    assert sorted(tuple(r) for r in loaded.fact().collect()) == before
+    assert Counter(tuple(r) for r in loaded.fact().collect()) == before
 
 
 def test_a_stopped_run_leaves_the_previous_state(spark, loaded):
-    before = sorted(tuple(r) for r in loaded.fact().collect())
+    before = Counter(tuple(r) for r in loaded.fact().collect())
     loaded.stage_run(loaded.sources["order_items"], None)
-    assert sorted(tuple(r) for r in loaded.fact().collect()) == before
+    assert Counter(tuple(r) for r in loaded.fact().collect()) == before
 
 
 def test_empty_target_takes_every_dated_row(spark):
@@ -114,3 +117,14 @@ def test_batch_key_check_reports_only_real_conflicts(spark):
 
     got = [tuple(r) for r in batch_key_check(spark, location).collect()]
     assert got == [(2, 2, 2)]
+
+
+def test_pure_load_operator_matches_the_stored_job(spark, loaded):
+    from shelfwise.operators.incremental import load_item_fact
+
+    previous = loaded.fact()
+    expected = load_item_fact(loaded.models().priced_items, previous)
+    loaded.run(loaded.sources["order_items"], None)
+    assert_same_rows([tuple(r) for r in expected.collect()], [tuple(r) for r in loaded.fact().collect()])
+    full = load_item_fact(loaded.models().priced_items, previous, full_refresh=True)
+    assert full.count() == loaded.models().fct_order_items.count()
