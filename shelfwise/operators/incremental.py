@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import ntz_literal
+from shelfwise.operators.facts import FACT_ITEM_COLUMNS
 from shelfwise.functions.rows import ambiguous_keys, one_row_per_key
 
 # The mark of a table that holds no rows yet.
@@ -129,28 +130,8 @@ def load_item_fact(
     time filter. Otherwise the distinct rows created strictly after the
     previous fact's newest row are upserted into it by key.
     """
-    fact = priced.select(*FACT_COLUMNS)
+    fact = priced.select(*FACT_ITEM_COLUMNS)
     if previous is None or full_refresh:
         return fact
     return upsert(previous, newer_than(fact, previous, ts_col).distinct(), key)
 
-
-FACT_COLUMNS = [
-    "order_item_key",
-    "order_key",
-    "customer_key",
-    "product_key",
-    "category",
-    "department",
-    "distribution_center_key",
-    "item_status",
-    "order_date",
-    "item_created_at",
-    "shipped_at",
-    "delivered_at",
-    "returned_at",
-    "is_returned",
-    "sale_price",
-    "unit_cost",
-    "gross_margin",
-]

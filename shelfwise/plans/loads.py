@@ -84,10 +84,14 @@ class ItemFactJob:
         """Create or fully refresh the stored fact from a source state."""
         fact = self.models(items).fct_order_items
         path = self.store.stage(fact, FACT_TABLE)
+        stored = self.store.read_path(path).agg(
+            F.count(F.lit(1)).alias("rows"), F.max("item_created_at").alias("newest")
+        ).collect()[0]
         note = {
             "kind": "full",
             "extracted_at": extracted_at,
-            "row_count": self.store.read_path(path).count(),
+            "row_count": stored["rows"],
+            "mark_after": stored["newest"] if stored["newest"] is not None else incremental.MARK_FLOOR,
         }
         self.store.publish(FACT_TABLE, path, note)
         return note
@@ -95,7 +99,8 @@ class ItemFactJob:
     def create_empty(self) -> None:
         """Create the stored fact with no rows (its mark is then the floor)."""
         empty = self.models().fct_order_items.limit(0)
-        self.store.write(empty, FACT_TABLE, note={"kind": "empty"})
+        note = {"kind": "empty", "row_count": 0, "mark_after": incremental.MARK_FLOOR}
+        self.store.write(empty, FACT_TABLE, note=note)
 
     def stage_run(self, items: DataFrame, extracted_at: _dt.datetime | None) -> tuple[str, dict] | None:
         """Compute and write the next fact version without publishing it.

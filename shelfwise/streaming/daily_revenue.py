@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import source_schema, stream_path
@@ -37,19 +38,22 @@ class DailyRevenueStream:
             return
         self.store.write(result, "daily_item_revenue", note={"batch_id": batch_id})
 
-    def run(self) -> DataFrame:
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream; by default it consumes what is available now and stops."""
         items = self.spark.readStream.schema(source_schema("order_items")).parquet(
             stream_path(self.location, "order_items")
         )
-        query = (
+        return (
             daily_totals(items)
             .writeStream.outputMode("complete")
             .foreachBatch(self._publish)
             .option("checkpointLocation", f"{self.state}/checkpoint")
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-        query.awaitTermination()
+
+    def run(self) -> DataFrame:
+        self.start().awaitTermination()
         return self.store.read("daily_item_revenue")
 
 

@@ -11,6 +11,7 @@ checkpoint tells Spark which files were already consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import incremental
 from shelfwise.plans.loads import INCREMENTAL_UPSERT_SQL
@@ -49,20 +50,27 @@ class ChangeFeedUpsert:
         fact = incremental.upsert(start, rows, KEY)
         self.store.write(fact, "fct_order_items", note={"batch_id": batch_id})
 
-    def run(self, files_per_trigger: int | None = None) -> DataFrame:
-        """Consume every change available now, then return the stored fact."""
+    def start(self, files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+        """Start the stream; by default it consumes what is available now and stops.
+
+        Pass a trigger such as ``processingTime="5 minutes"`` to keep it
+        running as new change files arrive.
+        """
         self.start_fact()
         reader = self.spark.readStream.schema(source_schema("order_item_changes"))
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         stream = reader.parquet(stream_path(self.location, "order_item_changes"))
-        query = (
+        return (
             stream.writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.state}/checkpoint")
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-        query.awaitTermination()
+
+    def run(self, files_per_trigger: int | None = None) -> DataFrame:
+        """Consume every change available now, then return the stored fact."""
+        self.start(files_per_trigger).awaitTermination()
         if not self.store.exists("fct_order_items"):
             return self.start_fact()
         return self.store.read("fct_order_items")
