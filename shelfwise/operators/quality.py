@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER_STATUSES = ["Complete", "Processing", "Shipped", "Cancelled", "Returned"]
@@ -135,36 +135,65 @@ def with_status(failures: DataFrame) -> DataFrame:
     )
 
 
+def _row(model: str, column: str, test: str, failures) -> Column:
+    return F.struct(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test).alias("test"),
+        F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
+    )
+
+
+def model_counts(df: DataFrame, model: str, tests: list[DataTest]) -> DataFrame:
+    """Not-null and uniqueness failures of one model from a single pass over it.
+
+    With a uniqueness test, the model is grouped once by that key: the NULL
+    group gives the key's not-null count, groups of two or more rows give
+    the uniqueness count, and per-group NULL counts of the other tested
+    columns add up to theirs. The grouping combines partially on the map
+    side, and the second aggregate runs over one row per key.
+    """
+    unique = [t for t in tests if t.test == "unique"][:1]
+    nulls = [t for t in tests if t.test == "not_null"]
+    if not unique:
+        counts = df.agg(*[F.count_if(F.col(t.column).isNull()).alias(f"_{i}") for i, t in enumerate(nulls)])
+        rows = [_row(model, t.column, "not_null", F.col(f"_{i}")) for i, t in enumerate(nulls)]
+        return counts.select(F.inline(F.array(*rows)))
+    key = unique[0].column
+    others = [(i, t) for i, t in enumerate(nulls) if t.column != key]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(t.column).isNull()).alias(f"_{i}") for i, t in others],
+    )
+    summary = per_key.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_unique"),
+        F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("_key_nulls"),
+        *[F.sum(f"_{i}").alias(f"_{i}") for i, _ in others],
+    )
+    rows = [_row(model, key, "unique", F.col("_unique"))]
+    for i, t in enumerate(nulls):
+        source = F.col("_key_nulls") if t.column == key else F.col(f"_{i}")
+        rows.append(_row(model, t.column, "not_null", source))
+    return summary.select(F.inline(F.array(*rows)))
+
+
 def test_report(tables: dict[str, DataFrame], tests: list[DataTest] = DECLARED_TESTS) -> DataFrame:
     """Failure count and pass or fail status of every test, as one query.
 
-    All tests of one model that count NULLs share a single aggregate over
-    it; the other tests are one small aggregate each. The union is a single
-    plan, so identical scans and shuffles are planned once and reused.
+    Per model, the not-null tests and its uniqueness test share one pass
+    (see ``model_counts``); accepted-values and relationship tests are one
+    small aggregate each. The union is a single plan, so identical scans
+    and shuffles are planned once and reused.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[DataTest]] = {}
     for t in tests:
-        if t.test == "not_null":
-            by_model.setdefault(t.model, []).append(t)
-        else:
-            parts.append(t.failures(tables))
+        by_model.setdefault(t.model, []).append(t)
     for model, group in by_model.items():
-        counts = tables[model].agg(
-            *[F.count_if(F.col(t.column).isNull()).alias(f"_{i}") for i, t in enumerate(group)]
-        )
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(model).alias("model"),
-                    F.lit(t.column).alias("column_name"),
-                    F.lit("not_null").alias("test"),
-                    F.col(f"_{i}").cast("bigint").alias("failures"),
-                )
-                for i, t in enumerate(group)
-            ]
-        )
-        parts.append(counts.select(F.inline(rows)))
+        shared = [t for t in group if t.test == "not_null"] + [t for t in group if t.test == "unique"][:1]
+        if shared:
+            parts.append(model_counts(tables[model], model, shared))
+        parts.extend(t.failures(tables) for t in group if t not in shared)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
