@@ -128,15 +128,18 @@ def _extracts(spark: SparkSession, location: str) -> DataFrame:
     return read_source(spark, location, "product_extracts")
 
 
-def _times(extracts: DataFrame) -> list[_dt.datetime]:
-    return [r[0] for r in extracts.select("extracted_at").distinct().orderBy("extracted_at").collect()]
+def extract_times(extracts: DataFrame) -> list[_dt.datetime]:
+    """The distinct extraction times of the catalogue archive, oldest first."""
+    return sorted(r[0] for r in extracts.select("extracted_at").distinct().collect() if r[0] is not None)
+
+
 
 
 def replay_history(spark: SparkSession, location: str, name: str, runs: int | None = None) -> ProductHistory:
     """A fresh history with one run per catalogue extract in time order."""
     job = ProductHistory(spark, job_folder(spark, name))
     extracts = _extracts(spark, location)
-    times = _times(extracts)
+    times = extract_times(extracts)
     for when in times if runs is None else times[:runs]:
         job.run(extract_at(extracts, when), when)
     return job
