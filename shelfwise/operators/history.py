@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import ntz_literal
-from shelfwise.functions.rows import null_safe_differs
+from shelfwise.functions.rows import null_safe_differs, one_row_per_key
 
 VERSION_COLUMNS = ["scd_id", "updated_at", "valid_from"]
 
@@ -69,6 +69,7 @@ def new_versions(
     the current input stay open.
     """
     t = ntz_literal(as_of)
+    current = one_row_per_key(current.select(key, *tracked), [key], "snapshot input")
     if opened is None:
         fresh = current
     else:

@@ -21,6 +21,16 @@ from shelfwise.functions.rows import ambiguous_keys, one_row_per_key
 MARK_FLOOR = _dt.datetime(1900, 1, 1)
 
 
+def read_times(feed: DataFrame, read_at: str = "extracted_at") -> list[_dt.datetime]:
+    """The distinct extraction times of a feed or archive, oldest first.
+
+    These are a schedule (one value per extract, not per row), small
+    enough to drive one run each from the driver.
+    """
+    rows = feed.select(read_at).distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
 def latest_reads(changes: DataFrame, key: str = "id", read_at: str = "extracted_at") -> DataFrame:
     """The latest read of each key in a change feed, one row per key.
 

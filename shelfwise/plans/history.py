@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.calendar import ntz_literal
 from shelfwise.functions.rows import one_row_per_key
 from shelfwise.operators import history
+from shelfwise.operators.incremental import read_times
 from shelfwise.operators.staging import stg_order_items
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import read_source
@@ -129,8 +130,8 @@ def _extracts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_times(extracts: DataFrame) -> list[_dt.datetime]:
-    """The distinct extraction times of the catalogue archive, oldest first."""
-    return sorted(r[0] for r in extracts.select("extracted_at").distinct().collect() if r[0] is not None)
+    """The snapshot schedule: the distinct extraction times of the catalogue archive."""
+    return read_times(extracts)
 
 
 

@@ -52,12 +52,8 @@ def _ts(value) -> _dt.datetime | None:
 
 
 def extract_times(changes: DataFrame) -> list[_dt.datetime]:
-    """The distinct extraction times of a change feed, oldest first.
-
-    These are the job's schedule: one value per extract, not per row.
-    """
-    rows = changes.select("extracted_at").distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
+    """The job's schedule: the distinct extraction times of the change feed."""
+    return incremental.read_times(changes)
 
 
 class ItemFactJob:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shelfwise.plans import loads
@@ -30,7 +32,13 @@ def split_feed(spark, source: str, name: str, key: str) -> str:
     return target
 
 
-def test_change_feed_in_reverse_order_and_small_batches_equals_the_batch_upsert(spark, small):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def feed_source(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_change_feed_in_reverse_order_and_small_batches_equals_the_batch_upsert(spark, feed_source):
+    small = feed_source
     location = split_feed(spark, small, "order_item_changes", "extracted_at")
     job = ChangeFeedUpsert(spark, location, job_folder(spark, "test_stream_upsert"))
     got = job.run(files_per_trigger=1)
