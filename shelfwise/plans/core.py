@@ -154,7 +154,7 @@ def mart_revenue_tieout(spark: SparkSession, location: str) -> DataFrame:
     One pass over the fact: each row is tagged with whether its customer is
     known (a left join to the customer keys), and both the total and the
     unmatched share come out of the same aggregate. The mart totals are
-    summed from the marts themselves.
+    summed from the marts themselves, as scalar subqueries.
     """
     m = Models(spark, location)
     zero = F.lit(0).cast("decimal(22,2)")
@@ -168,15 +168,15 @@ def mart_revenue_tieout(spark: SparkSession, location: str) -> DataFrame:
         .alias("unmatched_customer_revenue"),
     )
     category = m.mart_product_category_margin.agg(
-        F.coalesce(F.sum("total_revenue"), zero).cast("decimal(22,2)").alias("category_mart_revenue")
-    )
+        F.coalesce(F.sum("total_revenue"), zero).cast("decimal(22,2)")
+    ).scalar()
     segment = m.mart_revenue_by_segment.agg(
-        F.coalesce(F.sum("total_revenue"), zero).cast("decimal(22,2)").alias("segment_mart_revenue")
-    )
-    return fact_side.crossJoin(category).crossJoin(segment).select(
+        F.coalesce(F.sum("total_revenue"), zero).cast("decimal(22,2)")
+    ).scalar()
+    return fact_side.select(
         "fact_revenue",
-        "category_mart_revenue",
-        "segment_mart_revenue",
+        category.alias("category_mart_revenue"),
+        segment.alias("segment_mart_revenue"),
         "unmatched_customer_revenue",
     )
 
