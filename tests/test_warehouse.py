@@ -52,3 +52,16 @@ def test_promotion_only_when_nothing_fails(spark):
     assert clean == (0, 0, 0, True)
     prod = TableStore(spark, f"{root}/b/prod")
     assert prod.read("fct_order_items").count() == 4 and prod.exists("mart_revenue_by_segment")
+
+
+def test_tests_that_run_in_the_build_count_as_in_the_report(spark, data_root):
+    import os
+
+    from shelfwise.plans import checks
+
+    location = os.path.join(data_root, "odd")
+    report = {(r["model"], r["column_name"], r["test"]): r["failures"] for r in checks.dq_test_report(spark, location).collect()}
+    outcome = warehouse.build_and_test_into(spark, location, job_folder(spark, "test_build_counts"))
+    ran = {(r[0], r[1], r[2]): r[4] for r in outcome.rows if r[3] != "skipped"}
+    assert ran and all(report[k] == v for k, v in ran.items())
+    assert len(outcome.rows) == len(report) == 39
