@@ -59,7 +59,7 @@ def new_versions(
     check: list[str],
     as_of: _dt.datetime,
 ) -> DataFrame:
-    """Versions a run opens at ``as_of``.
+    """Versions a run opens at ``as_of``; ``current`` holds one row per key.
 
     A key absent from the history opens its first version. A key whose
     checked columns differ from its open version (NULL against a value
@@ -69,7 +69,6 @@ def new_versions(
     the current input stay open.
     """
     t = ntz_literal(as_of)
-    current = one_row_per_key(current.select(key, *tracked), [key], "snapshot input")
     if opened is None:
         fresh = current
     else:
@@ -119,6 +118,7 @@ def scd2_snapshot(
     carried over unchanged, open versions close where a new version of
     their key opens, and keys missing from ``current`` stay open.
     """
+    current = one_row_per_key(current.select(key, *tracked), [key], "snapshot input")
     log = None if history is None else history.drop("valid_to")
     opened = None if log is None else open_versions(log, key, tracked)
     fresh = new_versions(opened, current, key, tracked, check, as_of)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,20 @@ TRACKED = ["product_name", "category", "department", "cost", "retail_price"]
 CHECKED = ["retail_price", "category", "department"]
 HISTORY_COLUMNS = [KEY, *TRACKED, "scd_id", "updated_at", "valid_from", "valid_to"]
 
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField(KEY, T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("cost", T.DecimalType(12, 2)),
+        T.StructField("retail_price", T.DecimalType(12, 2)),
+        T.StructField("scd_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+    ]
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("extracted_at", T.TimestampNTZType()),
@@ -74,10 +88,11 @@ class ProductHistory:
         self.store = TableStore(spark, state)
 
     def log(self) -> DataFrame | None:
+        """All published parts of the version log, read with their known schema."""
         parts = [h["path"] for h in self.store.history(HISTORY_TABLE)]
         if not parts:
             return None
-        return self.spark.read.parquet(*parts)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*parts)
 
     def history(self) -> DataFrame:
         log = self.log()
@@ -203,6 +218,32 @@ def product_version_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def snapshot_price_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Every list-price change in the product history: old and new price at the version start.
+
+    A window over each product's versions (a handful per product) pairs
+    each version with the one it closed.
+    """
+    hist = replay_history(spark, location, "snapshot_price_changes").history()
+    w = Window.partitionBy(KEY).orderBy("valid_from")
+    paired = hist.select(
+        KEY,
+        "valid_from",
+        F.lag("retail_price").over(w).alias("old_retail_price"),
+        F.col("retail_price").alias("new_retail_price"),
+        F.lag("valid_from").over(w).alias("_previous"),
+    )
+    return paired.where(
+        F.col("_previous").isNotNull() & ~F.col("old_retail_price").eqNullSafe(F.col("new_retail_price"))
+    ).select(
+        KEY,
+        F.col("valid_from").alias("changed_at"),
+        "old_retail_price",
+        "new_retail_price",
+        (F.col("new_retail_price") - F.col("old_retail_price")).alias("price_change"),
+    )
+
+
 def extract_key_check_job(spark: SparkSession, location: str) -> DataFrame:
     return extract_key_check(_extracts(spark, location))
 
@@ -307,3 +348,9 @@ LEFT JOIN history h ON h.product_key = i.product_id AND h.valid_from <= i.create
                    AND (h.valid_to IS NULL OR i.created_at < h.valid_to)
 WHERE i.product_id IS NOT NULL
   AND i.created_at >= (SELECT min(extracted_at) FROM product_extracts)"""
+SNAPSHOT_PRICE_CHANGES_SQL = _history_sql() + """
+SELECT product_key, valid_from AS changed_at, old_retail_price, retail_price AS new_retail_price,
+       retail_price - old_retail_price AS price_change
+FROM (SELECT *, lag(retail_price) OVER w AS old_retail_price, lag(valid_from) OVER w AS previous
+      FROM history WINDOW w AS (PARTITION BY product_key ORDER BY valid_from))
+WHERE previous IS NOT NULL AND old_retail_price IS DISTINCT FROM retail_price"""

@@ -245,6 +245,32 @@ def incremental_run_log(spark: SparkSession, location: str) -> DataFrame:
     return job.run_log()
 
 
+def incremental_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Per scheduled run, the change rows of its extract that the mark filter skips.
+
+    Each row of an extract is compared with the mark in force for that run
+    (from the run log): ``late`` when created before the mark, ``tied`` when
+    created exactly at it, ``undated`` without a creation time. These rows
+    never reach the fact incrementally; only a full refresh picks them up.
+    """
+    job = _job(spark, location, "incremental_skipped_rows")
+    job.replay()
+    marks = job.run_log().select("extracted_at", "mark_before")
+    feed = job.changes.select("extracted_at", "id", "created_at").distinct()
+    reason = (
+        F.when(F.col("created_at").isNull(), F.lit("undated"))
+        .when(F.col("created_at") < F.col("mark_before"), F.lit("late"))
+        .when(F.col("created_at") == F.col("mark_before"), F.lit("tied"))
+    )
+    return (
+        feed.join(marks, "extracted_at", "inner")
+        .select("extracted_at", reason.alias("reason"), "id")
+        .where(F.col("reason").isNotNull())
+        .groupBy("extracted_at", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("items"))
+    )
+
+
 def incremental_missed_changes(spark: SparkSession, location: str) -> DataFrame:
     """Keys where one incremental run and a full refresh disagree.
 

@@ -70,7 +70,7 @@ def brute_force_replay(location):
         inserted = batch[~batch["order_item_key"].isin(hit)]
         kept = fact[~keyed].astype(str)
         new_fact = pd.concat([kept, replaced[kept.columns], inserted[kept.columns]], ignore_index=True)
-        log.append((len(batch), len(hit), len(batch_keys - hit)))
+        log.append((len(batch), len(hit), len(batch_keys - hit), when, mark))
         fact = enrich_back(new_fact, fact)
     return fact.astype(str), log
 
@@ -110,7 +110,7 @@ def test_replay_matches_brute_force(spark, location):
     got = job.replay()
     assert canon(spark_rows(got)) == canon(expected)
     log = [(r["batch_rows"], r["keys_replaced"], r["keys_inserted"]) for r in job.run_log().orderBy("extracted_at").collect()]
-    assert log == expected_log
+    assert log == [e[:3] for e in expected_log]
 
 
 def test_restart_ends_where_an_unbroken_schedule_ends(spark, location):
@@ -134,3 +134,23 @@ def test_qa_audit_counts_against_the_replayed_state(spark, location):
     assert got["item_row_delta"] == len(expected) - len(current)
     assert got["null_sale_price"] == int((expected["sale_price"].isin(["None", "nan"])).sum())
     assert set(got) == {"item_row_delta", "order_row_delta", "orphan_items", "null_sale_price"}
+
+
+def test_skipped_rows_follow_the_mark_of_each_run(spark, location):
+    _, log = brute_force_replay(location)
+    changes = read(location, "order_item_changes")[["extracted_at", "id", "created_at"]].drop_duplicates()
+    expected = {}
+    for *_, when, mark in log:
+        rows = changes[changes["extracted_at"] == when]
+        for reason, part in [
+            ("undated", rows[rows["created_at"].isna()]),
+            ("late", rows[rows["created_at"] < mark]),
+            ("tied", rows[rows["created_at"] == mark]),
+        ]:
+            if len(part):
+                expected[(pd.Timestamp(when), reason)] = (len(part), part["id"].nunique())
+    got = {
+        (pd.Timestamp(r["extracted_at"]), r["reason"]): (r["rows"], r["items"])
+        for r in loads.incremental_skipped_rows(spark, location).collect()
+    }
+    assert got == expected
