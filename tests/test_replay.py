@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -109,8 +110,11 @@ def test_replay_matches_brute_force(spark, location):
     job = ItemFactJob(spark, location, job_folder(spark, "test_replay"))
     got = job.replay()
     assert canon(spark_rows(got)) == canon(expected)
-    log = [(r["batch_rows"], r["keys_replaced"], r["keys_inserted"]) for r in job.run_log().orderBy("extracted_at").collect()]
+    runs = job.run_log().orderBy("extracted_at").collect()
+    log = [(r["batch_rows"], r["keys_replaced"], r["keys_inserted"]) for r in runs]
     assert log == [e[:3] for e in expected_log]
+    assert [pd.Timestamp(r["mark_before"]) for r in runs] == [pd.Timestamp(e[4]) for e in expected_log]
+    assert all(a["mark_after"] == b["mark_before"] for a, b in zip(runs, runs[1:]))
 
 
 def test_restart_ends_where_an_unbroken_schedule_ends(spark, location):
@@ -154,3 +158,13 @@ def test_skipped_rows_follow_the_mark_of_each_run(spark, location):
         for r in loads.incremental_skipped_rows(spark, location).collect()
     }
     assert got == expected
+
+
+def test_category_mart_after_replay_adds_up_to_the_replayed_fact(spark, location):
+    expected, _ = brute_force_replay(location)
+    rows = loads.category_margin_after_replay(spark, location).collect()
+    assert sum(r["units_sold"] for r in rows) == len(expected)
+    prices = [Decimal(v) for v in expected["sale_price"] if v not in ("None", "nan")]
+    assert sum(r["total_revenue"] or 0 for r in rows) == sum(prices)
+    returned = int((expected["is_returned"] == "True").sum())
+    assert sum(r["units_returned"] for r in rows) == returned
