@@ -46,12 +46,7 @@ def revenue_by(fact: DataFrame, customers: DataFrame, *dims) -> DataFrame:
 
 def mart_revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, units, revenue, margin and average order value per channel and country."""
-    grouped = with_segment(fact, customers).groupBy("traffic_source", "country").agg(
-        F.countDistinct("order_key").alias("order_count"),
-        F.count(F.lit(1)).alias("units_sold"),
-        F.sum("sale_price").alias("total_revenue"),
-        F.sum("gross_margin").alias("total_gross_margin"),
-    )
+    grouped = revenue_by(fact, customers, "traffic_source", "country")
     return grouped.select(
         "traffic_source",
         "country",

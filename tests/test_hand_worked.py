@@ -115,3 +115,17 @@ def test_reconciliation_values(spark, shop):
         "orphan_items": (0, "OK"),
         "null_sale_price": (0, "OK"),
     }
+
+
+def test_revenue_by_any_customer_dimension(spark, shop):
+    from pyspark.sql import functions as F
+
+    from shelfwise.operators.marts import revenue_by
+    from shelfwise.plans.models import Models
+
+    m = Models(spark, shop)
+    rows = {
+        r["band"]: (r["order_count"], r["units_sold"], r["total_revenue"])
+        for r in revenue_by(m.fct_order_items, m.dim_customers, (F.col("age") >= 40).alias("band")).collect()
+    }
+    assert rows == {False: (1, 2, Decimal("90.01")), True: (1, 2, Decimal("5.00"))}
