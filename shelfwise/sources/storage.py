@@ -67,6 +67,8 @@ class TableStore:
 
     ``<root>/<name>/<version>/`` holds the data of each version and
     ``<root>/<name>/commits/`` the append-only log of published versions.
+    A table has one writing job at a time (its schedule); any number of
+    jobs may read it, and a new process always reads the log from storage.
     """
 
     def __init__(self, spark: SparkSession, root: str):
