@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import documents, plain_words
@@ -291,7 +291,7 @@ def without_toxic_documents(docs: DataFrame, chain: Chain, threshold: float = TH
     return docs.mapInArrow(run, docs.schema)
 
 
-def is_held_out() -> "F.Column":
+def is_held_out() -> Column:
     """Documents whose labels are kept for measuring the model."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
