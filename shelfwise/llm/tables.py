@@ -24,7 +24,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only its own tasks, and the result is computed once.
     """
     path = job_folder(df.sparkSession, f"text/{name}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
