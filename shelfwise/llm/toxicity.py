@@ -29,6 +29,7 @@ FIT_CHARS = 20_000
 THRESHOLD = 0.7
 _STEMS = range(3, 10)
 _FAR = 40.0
+_PLACES = 1 << 30
 _CACHED_WORDS = 500_000
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
@@ -179,23 +180,25 @@ def fit_chain(
     """Fit on a bounded sample of documents with ``text`` and ``toxic``.
 
     At most ``fit_documents`` documents of each label with texts of at most
-    ``fit_chars`` characters are used, chosen by the hash of their text. A
+    ``fit_chars`` characters are used, chosen by the hash of the row. A
     quarter of them is kept for the calibration, weighted back to the labels'
     shares in all rows. Rows without a label or text are ignored. Without any
     toxic example every document scores close to 0.
     """
     usable = labelled.where(
         F.col("toxic").isin(0, 1) & (F.length("text") <= fit_chars)
-    ).select(F.col("text").cast("binary"), "toxic", F.xxhash64("text").alias("place"))
+    ).select(F.col("text").cast("binary"), "toxic", F.pmod(F.xxhash64(*labelled.columns), F.lit(_PLACES)).alias("place"))
     share = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    rows = [
-        r for label in sorted(share)
-        for r in usable.where(F.col("toxic") == label).orderBy("place").limit(fit_documents).collect()]
+    # Hashes are spread evenly, so this share of them brings about as many rows as wanted.
+    chosen = [
+        usable.where((F.col("toxic") == label) & (F.col("place") <= int(_PLACES * min(1, fit_documents / n))))
+        for label, n in sorted(share.items())]
+    rows = [r for own in chosen for r in sorted(own.collect(), key=lambda r: r["place"])[:fit_documents]]
     texts = [plain_words(r["text"]) for r in rows]
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)
     if not toxic.any():
         return Chain({}, -_FAR, np.zeros(4), np.array([-5.0, 0, 0, 0]))
-    taken = {label: min(n, fit_documents) for label, n in share.items()}
+    taken = Counter(r["toxic"] for r in rows)
     weight = np.array([share[r["toxic"]] / taken[r["toxic"]] for r in rows])
     held = np.arange(len(rows)) % 4 == 3
     if not toxic[held].any():
