@@ -33,3 +33,8 @@ def calendar_attributes(d: Column) -> list[Column]:
 def ntz_literal(value: _dt.datetime) -> Column:
     """A ``TIMESTAMP_NTZ`` literal, independent of the session and process time zones."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one zoneless time to another, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)").cast("double") / 3600

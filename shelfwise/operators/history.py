@@ -21,8 +21,12 @@ VERSION_COLUMNS = ["scd_id", "updated_at", "valid_from"]
 
 
 def scd_id(key: Column, valid_from: Column) -> Column:
-    """Text id of a version: a hash of its key and start time."""
-    stamp = F.date_format(valid_from, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """Text id of a version: a hash of its key and start time, to the microsecond.
+
+    The start time is written out by a cast, which no time zone shifts.
+    """
+    text = valid_from.cast("string")
+    stamp = F.rpad(F.concat(text, F.when(text.contains("."), "").otherwise(".")), 26, "0")
     return F.md5(F.concat_ws("|", key.cast("string"), stamp))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.calendar import hours_between
 from shelfwise.functions.ratios import rounded_ratio
 
 
@@ -170,9 +171,8 @@ def fulfilment_lead_times(orders: DataFrame) -> DataFrame:
     Averages, minima and maxima are exact aggregates with partial combining,
     so a status holding most orders never gathers its rows in one task.
     """
-    hour = F.lit(3.6e9)
-    to_ship = F.timestamp_diff("MICROSECOND", F.col("order_created_at"), F.col("shipped_at")) / hour
-    to_deliver = F.timestamp_diff("MICROSECOND", F.col("shipped_at"), F.col("delivered_at")) / hour
+    to_ship = hours_between(F.col("order_created_at"), F.col("shipped_at"))
+    to_deliver = hours_between(F.col("shipped_at"), F.col("delivered_at"))
     return orders.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("shipped_at").alias("shipped_orders"),
@@ -181,6 +181,7 @@ def fulfilment_lead_times(orders: DataFrame) -> DataFrame:
         F.max(to_ship).alias("max_hours_to_ship"),
         F.count("delivered_at").alias("delivered_orders"),
         F.avg(to_deliver).alias("avg_hours_to_deliver"),
+        F.min(to_deliver).alias("min_hours_to_deliver"),
         F.max(to_deliver).alias("max_hours_to_deliver"),
     )
 

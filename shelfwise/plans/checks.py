@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.calendar import ntz_literal
+from shelfwise.functions.calendar import hours_between, ntz_literal
 from shelfwise.operators import facts, quality, reconcile
 from shelfwise.operators.staging import STAGED_ITEM_COLUMNS, stg_order_items
 from shelfwise.plans.loads import ItemFactJob, item_source_current
@@ -104,8 +104,8 @@ def source_freshness(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    age = F.timestamp_diff("MICROSECOND", F.col("max_created_at"), ntz_literal(as_of)) / F.lit(3.6e9)
-    return out.select("table_name", "max_created_at", age.cast("double").alias("age_hours"), "row_count")
+    age = hours_between(F.col("max_created_at"), ntz_literal(as_of))
+    return out.select("table_name", "max_created_at", age.alias("age_hours"), "row_count")
 
 
 def recon_item_row_delta(spark: SparkSession, location: str) -> DataFrame:

@@ -298,6 +298,7 @@ ORDER_FULFILMENT_LEAD_TIMES_SQL = with_models(
            max((epoch_us(shipped_at) - epoch_us(order_created_at)) / 3.6e9) AS max_hours_to_ship,
            count(delivered_at) AS delivered_orders,
            avg((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9) AS avg_hours_to_deliver,
+           min((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9) AS min_hours_to_deliver,
            max((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3.6e9) AS max_hours_to_deliver
     FROM stg_orders GROUP BY order_status"""
 )

@@ -106,6 +106,8 @@ class ProductHistory:
         last = max((_dt.datetime.fromisoformat(r["note"]["as_of"]) for r in runs), default=None)
         if last is not None and as_of < last:
             raise ValueError(f"snapshot time {as_of} is earlier than the history ({last})")
+        if last == as_of:
+            return runs[-1]["note"]
         log = self.log()
         opened = None if log is None else history.open_versions(log, KEY, TRACKED)
         if opened is None:
@@ -123,7 +125,7 @@ class ProductHistory:
             "unchanged_keys": counts.get("unchanged") or 0,
             "missing_keys": counts.get("missing") or 0,
         }
-        self.store.write(fresh.coalesce(1), HISTORY_TABLE, note=note)
+        self.store.write(fresh, HISTORY_TABLE, note=note)
         return note
 
     def run_log(self) -> DataFrame:

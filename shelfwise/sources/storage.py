@@ -32,12 +32,6 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
-# Commit logs already read in this process, by store root and table. Every
-# publish goes through a store and appends here as well as to storage, so all
-# stores on one root see the same log.
-_LOGS: dict[str, dict[str, list[dict]]] = {}
-
-
 def state_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
@@ -81,26 +75,24 @@ class TableStore:
     def commits(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def history(self, name: str) -> list[dict]:
         """All published versions, oldest first.
 
-        A commit log holds one short row per write, so it is read once into
-        the driver and then kept up to date by this store's own commits.
+        A commit log holds one short row per write. It is read from storage
+        each time, so versions that other processes publish are seen at once.
         """
-        cache = _LOGS.setdefault(self.root, {})
-        if name not in cache:
-            log = self.commits(name)
-            entries = []
-            if log is not None:
-                for row in log.orderBy("seq").collect():
-                    found = row.asDict()
-                    found["note"] = json.loads(found["note"]) if found["note"] else {}
-                    entries.append(found)
-            cache[name] = entries
-        return list(cache[name])
+        log = self.commits(name)
+        entries = []
+        for row in log.orderBy("seq").collect() if log is not None else []:
+            found = row.asDict()
+            found["note"] = json.loads(found["note"]) if found["note"] else {}
+            entries.append(found)
+        return entries
 
     def latest(self, name: str) -> dict | None:
         """The newest published version of a table, or None if it has none."""
@@ -133,9 +125,6 @@ class TableStore:
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path(name)
         )
-        entry = dict(zip(_COMMIT_SCHEMA.fieldNames(), row, strict=True))
-        entry["note"] = json.loads(row[-1])
-        _LOGS.setdefault(self.root, {}).setdefault(name, []).append(entry)
         return seq
 
     def write(

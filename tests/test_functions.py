@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import calendar_attributes
+from shelfwise.functions.calendar import calendar_attributes, hours_between
 from shelfwise.functions.ratios import rounded_ratio
+from shelfwise.operators.history import scd_id
 
 
 def expected_ratio(n: int, d: int, places: int):
@@ -50,3 +51,14 @@ def test_calendar_attributes(spark):
     assert (sat["year"], sat["quarter"], sat["month"], sat["month_name"], sat["day_of_week"], sat["day_name"]) == (
         2024, 1, 1, "January", 7, "Sat")
     assert (sun["month_name"], sun["day_of_week"], sun["day_name"], sun["is_weekend"]) == ("September", 1, "Sun", True)
+
+
+def test_version_ids_and_hours_ignore_the_session_time_zone(spark):
+    # 02:30 on this day does not exist in New York.
+    times = spark.sql("SELECT 7L k, TIMESTAMP_NTZ'2026-03-08 02:30:00' a, TIMESTAMP_NTZ'2026-03-08 05:00:00' b")
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        found.append(tuple(times.select(scd_id(times.k, times.a), hours_between(times.a, times.b)).first()))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] and found[0][1] == 2.5

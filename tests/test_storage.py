@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from shelfwise.sources.storage import _LOGS, TableStore
+from shelfwise.sources.storage import TableStore
 
 
 def test_staged_version_is_invisible_until_published(spark):
@@ -21,9 +21,9 @@ def test_staged_version_is_invisible_until_published(spark):
 
 def test_a_new_store_on_the_same_root_reads_the_log_from_storage(spark):
     root = tempfile.mkdtemp(prefix="shelfwise-store-")
-    TableStore(spark, root).write(spark.range(4).toDF("x"), "t", note={"run": 1})
-    _LOGS.pop(root.rstrip("/"), None)
     again = TableStore(spark, root)
+    assert not again.exists("t")
+    TableStore(spark, root).write(spark.range(4).toDF("x"), "t", note={"run": 1})
     assert again.latest("t")["note"] == {"run": 1}
     assert again.read("t").count() == 4
 
