@@ -3,16 +3,17 @@
 The job keeps the item fact as a stored table. A run reads the fact as the
 previous run left it, takes the source items created strictly after its
 newest item (the high-water mark), enriches them and upserts them by
-``order_item_key``. Each run writes a new version and publishes it only when
-the write is complete, so a stopped run leaves the previous state intact and
-a restart resumes from the last published state.
+``order_item_key``. The fact is stored in one part per order month, and a run
+rewrites only the months that its batch touches. A new version is published
+only when its parts are complete, so a stopped run leaves the previous state
+intact and a restart resumes from the last published state.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +52,10 @@ def _ts(value) -> _dt.datetime | None:
     return _dt.datetime.fromisoformat(value)
 
 
+def _order_month() -> Column:
+    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")).alias("order_month")
+
+
 def extract_times(changes: DataFrame) -> list[_dt.datetime]:
     """The job's schedule: the distinct extraction times of the change feed."""
     return incremental.read_times(changes)
@@ -76,18 +81,35 @@ class ItemFactJob:
     def fact(self) -> DataFrame:
         return self.store.read(FACT_TABLE)
 
+    def _stage_months(self, fact: DataFrame) -> tuple[str, dict[str, dict], _dt.datetime | None]:
+        """Write fact rows as one part per order month.
+
+        Returns the folder, each month's part with its row count, and the
+        newest creation time. Rows are rebalanced by month first, so that a
+        task writes few files and a large month is spread over several tasks.
+        """
+        monthly = fact.select("*", _order_month())
+        path = self.store.stage(monthly.hint("rebalance", F.col("order_month")), FACT_TABLE, ["order_month"])
+        found = (
+            self.store.read_path(path, monthly.schema)
+            .groupBy("order_month")
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("item_created_at").alias("newest"))
+            .collect()
+        )
+        parts = {r["order_month"]: {"path": f"{path}/order_month={r['order_month']}", "rows": r["rows"]} for r in found}
+        if not parts:
+            path = self.store.stage(fact.limit(0), FACT_TABLE)
+        return path, parts, max((r["newest"] for r in found if r["newest"] is not None), default=None)
+
     def build_full(self, items: DataFrame | None = None, extracted_at=None) -> dict:
         """Create or fully refresh the stored fact from a source state."""
-        fact = self.models(items).fct_order_items
-        path = self.store.stage(fact, FACT_TABLE)
-        stored = self.store.read_path(path).agg(
-            F.count(F.lit(1)).alias("rows"), F.max("item_created_at").alias("newest")
-        ).collect()[0]
+        path, parts, newest = self._stage_months(self.models(items).fct_order_items)
         note = {
             "kind": "full",
             "extracted_at": extracted_at,
-            "row_count": stored["rows"],
-            "mark_after": stored["newest"] if stored["newest"] is not None else incremental.MARK_FLOOR,
+            "row_count": sum(part["rows"] for part in parts.values()),
+            "mark_after": newest if newest is not None else incremental.MARK_FLOOR,
+            "parts": parts,
         }
         self.store.publish(FACT_TABLE, path, note)
         return note
@@ -95,12 +117,14 @@ class ItemFactJob:
     def create_empty(self) -> None:
         """Create the stored fact with no rows (its mark is then the floor)."""
         empty = self.models().fct_order_items.limit(0)
-        note = {"kind": "empty", "row_count": 0, "mark_after": incremental.MARK_FLOOR}
+        note = {"kind": "empty", "row_count": 0, "mark_after": incremental.MARK_FLOOR, "parts": {}}
         self.store.write(empty, FACT_TABLE, note=note)
 
     def stage_run(self, items: DataFrame, extracted_at: _dt.datetime | None) -> tuple[str, dict] | None:
         """Compute and write the next fact version without publishing it.
 
+        Only months that hold a key of the batch, or that a batch row belongs
+        to, are written; the version takes over all other parts as they are.
         Returns None when the published state already covers this extract,
         which makes repeating a finished run a no-op.
         """
@@ -110,7 +134,7 @@ class ItemFactJob:
         done = _ts(latest["note"].get("extracted_at"))
         if done is not None and extracted_at is not None and extracted_at <= done:
             return None
-        prev = self.store.read_path(latest["path"])
+        prev = self.store.read_version(latest)
         mark = _ts(latest["note"].get("mark_after"))
         if mark is None:
             mark_raw = prev.agg(F.max("item_created_at")).collect()[0][0]
@@ -126,8 +150,10 @@ class ItemFactJob:
         prev_count = latest["note"].get("row_count")
         if prev_count is None:
             prev_count = prev.count()
-        path = self.store.stage(incremental.upsert(prev, batch, KEY), FACT_TABLE)
-        row_count = self.store.read_path(path).count()
+        path, parts = latest["path"], latest["note"].get("parts")
+        if counted["rows"]:
+            path, parts = self._stage_upsert(prev, parts, batch)
+        row_count = prev_count if parts is None else sum(part["rows"] for part in parts.values())
         # Every batch key either replaces all target rows holding it (no change
         # in row count) or is inserted once, so the growth counts the inserts.
         unkeyed = counted["rows"] - counted["keyed"]
@@ -142,9 +168,27 @@ class ItemFactJob:
             "keys_inserted": inserted,
             "mark_after": newest if newest is not None and newest > mark else mark,
             "row_count": row_count,
+            "parts": parts,
         }
         return path, note
 
+    def _stage_upsert(
+        self, prev: DataFrame, parts: dict[str, dict] | None, batch: DataFrame
+    ) -> tuple[str, dict[str, dict]]:
+        """Write the months that a batch touches; returns the folder and all parts of the next version."""
+        target, kept = prev, {}
+        if parts is not None:
+            held = prev.select(KEY, _order_month()).join(batch.select(KEY), KEY, "left_semi")
+            touched = {
+                r["order_month"]
+                for r in held.select("order_month").union(batch.select(_order_month())).distinct().collect()
+            }
+            stored = [part["path"] for month, part in parts.items() if month in touched]
+            target = self.store.read_path(stored, prev.schema) if stored else prev.limit(0)
+            kept = {month: part for month, part in parts.items() if month not in touched}
+        path, written, _ = self._stage_months(incremental.upsert(target, batch, KEY))
+        return path, kept | written
+
     def commit(self, staged: tuple[str, dict] | None) -> None:
         if staged is not None:
             self.store.publish(FACT_TABLE, *staged)

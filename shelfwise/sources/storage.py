@@ -61,6 +61,8 @@ class TableStore:
 
     ``<root>/<name>/<version>/`` holds the data of each version and
     ``<root>/<name>/commits/`` the append-only log of published versions.
+    A version may consist of parts that lie in the folders of several versions,
+    so that a new version rewrites only the parts that change.
     A table has one writing job at a time (its schedule); any number of
     jobs may read it, and a new process always reads the log from storage.
     """
@@ -144,13 +146,18 @@ class TableStore:
         current = self.latest(name)
         if current is None:
             raise FileNotFoundError(f"table {name!r} has no published version under {self.root}")
-        return self.read_path(current["path"], schema)
+        return self.read_version(current, schema)
 
-    def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+    def read_version(self, version: dict, schema: T.StructType | None = None) -> DataFrame:
+        """Read one entry of the log: the parts its note lists, or else its own folder."""
+        parts = version["note"].get("parts") or {}
+        return self.read_path([part["path"] for part in parts.values()] or version["path"], schema)
+
+    def read_path(self, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(path)
+        df = reader.parquet(*([path] if isinstance(path, str) else path))
         if schema is not None:
             df = df.select(*schema.fieldNames())
         return df

@@ -128,3 +128,29 @@ def test_pure_load_operator_matches_the_stored_job(spark, loaded):
     assert_same_rows([tuple(r) for r in expected.collect()], [tuple(r) for r in loaded.fact().collect()])
     full = load_item_fact(loaded.models().priced_items, previous, full_refresh=True)
     assert full.count() == loaded.models().fct_order_items.count()
+
+
+def test_a_run_rewrites_only_the_months_it_touches(spark):
+    old = item(20, 100, 1, 10, "Complete", "5.00", dt.datetime(2025, 11, 3))
+    moved = item(21, 100, 1, 10, "Complete", "5.00", dt.datetime(2025, 12, 3))
+    state = job_folder(spark, "test_touched_months")
+    ItemFactJob(spark, write_shop(spark, items=[*ITEMS, old, moved]), state).build_full()
+    later = item(21, 100, 1, 10, "Returned", "5.00", dt.datetime(2027, 2, 3))
+    job = ItemFactJob(spark, write_shop(spark, items=[*ITEMS, old, later]), state)
+    before = job.store.latest("fct_order_items")["note"]["parts"]
+    job.run(job.sources["order_items"], None)
+    after = job.store.latest("fct_order_items")["note"]["parts"]
+    assert set(before) - set(after) == {"2025-12"} and set(after) - set(before) == {"2027-02"}
+    assert all(after[month] == before[month] for month in set(before) & set(after))
+    assert {r["order_item_key"]: r["item_status"] for r in job.fact().where("order_item_key >= 20").collect()} == {
+        20: "Complete", 21: "Returned"}
+    assert job.fact().count() == sum(part["rows"] for part in after.values())
+
+
+def test_an_empty_batch_writes_no_part(spark, loaded):
+    loaded.run(loaded.sources["order_items"], None)
+    first = loaded.store.latest("fct_order_items")
+    loaded.run(loaded.sources["order_items"], None)
+    second = loaded.store.latest("fct_order_items")
+    assert second["seq"] == first["seq"] + 1
+    assert (second["path"], second["note"]["parts"]) == (first["path"], first["note"]["parts"])
