@@ -3,7 +3,7 @@
     python -m shelfwise build    SOURCES TARGET      write every model into TARGET
     python -m shelfwise test     SOURCES TARGET      build with tests; skip downstream of failures
     python -m shelfwise gate     SOURCES DEV PROD    build and test in DEV, promote to PROD if clean
-    python -m shelfwise audit    SOURCES             the four reconciliation checks of a full build
+    python -m shelfwise audit    SOURCES TARGET      the four reconciliation checks of TARGET's stored facts
     python -m shelfwise load     SOURCES STATE       incremental item fact: one run per new extract
     python -m shelfwise snapshot SOURCES STATE       product history: one run per new extract
 
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
         ("build", ["target"]),
         ("test", ["target"]),
         ("gate", ["dev", "prod"]),
-        ("audit", []),
+        ("audit", ["target"]),
         ("load", ["state"]),
         ("snapshot", ["state"]),
     ]:
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.createDataFrame([row], warehouse.GATE_SCHEMA).show(truncate=False)
         return 0 if row[3] else 1
     if args.command == "audit":
-        report = checks.recon_report(spark, args.sources).collect()
+        report = checks.audit_target(spark, args.sources, args.target).collect()
         spark.createDataFrame(report).show(truncate=False)
         return 0 if all(r["status"] == "OK" for r in report) else 1
     if args.command == "load":

@@ -133,6 +133,23 @@ def recon_report(spark: SparkSession, location: str) -> DataFrame:
     return reconcile.reconciliation_report(m.fct_order_items, m.stg_order_items, m.fct_orders, m.stg_orders)
 
 
+def audit_target(
+    spark: SparkSession, location: str, target: str, staged_items: DataFrame | None = None
+) -> DataFrame:
+    """The four checks on the fact tables that ``target`` holds, compared with today's source.
+
+    The facts are read as stored, never computed again, so damaged or stale
+    tables show. ``staged_items`` replaces the staged order items of ``location``.
+    """
+    m, store = Models(spark, location), TableStore(spark, target)
+    return reconcile.reconciliation_report(
+        store.read("fct_order_items"),
+        m.stg_order_items if staged_items is None else staged_items,
+        store.read("fct_orders"),
+        m.stg_orders,
+    )
+
+
 def qa_audit(spark: SparkSession, location: str) -> DataFrame:
     """The four checks against the state the scheduled incremental runs leave.
 

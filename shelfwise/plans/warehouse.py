@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shelfwise.operators import marts, quality
 from shelfwise.operators.facts import ORDER_MEASURES, order_rollup
 from shelfwise.operators.staging import publish_views
-from shelfwise.plans.checks import recon_report, require_source_schemas
+from shelfwise.plans.checks import audit_target, recon_report, require_source_schemas
 from shelfwise.plans.loads import FACT_TABLE, ItemFactJob
 from shelfwise.plans.models import LINEAGE, Models, with_models
 from shelfwise.sources.storage import TableStore, job_folder
@@ -178,7 +178,8 @@ def build_and_test_into(
     """Build each model, run its declared tests, and skip what lies downstream of a failure.
 
     Staged models are views; the others are written to ``target`` before
-    their tests read them back. A model with a failing or skipped ancestor
+    their tests read them back. An item fact that ``target`` already holds is
+    continued incrementally, so loaded items keep the values they were loaded with. A model with a failing or skipped ancestor
     is neither built nor written, and its tests, like tests referring to a
     skipped model, are reported as skipped. Models of one lineage level are
     built as concurrent jobs, and the level's tests then run as one query
@@ -195,7 +196,11 @@ def build_and_test_into(
 
     def build(model: str) -> None:
         if model == FACT_TABLE:
-            ItemFactJob(spark, location, target).build_full()
+            items_job = ItemFactJob(spark, location, target)
+            if store.exists(FACT_TABLE):
+                items_job.run(m.sources["order_items"], None)
+            else:
+                items_job.build_full()
         elif model == "mart_revenue_by_segment":
             store.write(marts.mart_revenue_by_segment(tables[FACT_TABLE], tables["dim_customers"]), model)
         elif model == "mart_product_category_margin":
@@ -250,22 +255,32 @@ GATE_SCHEMA = T.StructType(
 
 
 def promote_if_clean(spark: SparkSession, location: str, dev: str, prod: str) -> tuple:
-    """Build and test in dev; publish dev's tables to prod only when nothing failed."""
+    """Build and test in dev; publish dev's tables to prod only when nothing failed.
+
+    The reconciliation reads the tables stored in dev. If failed tests kept
+    the facts from being built, it reports on the models over the source instead.
+    All tables are copied before the first is published, so a copy that fails
+    leaves prod as it was.
+    """
     outcome = build_and_test_into(spark, location, dev)
     tests_failed = sum(1 for r in outcome.rows if r[3] == "fail")
     tests_skipped = sum(1 for r in outcome.rows if r[3] == "skipped")
-    checks_failed = recon_report(spark, location).where(F.col("status") == "FAIL").count()
+    stored = {"fct_order_items", "fct_orders"} <= set(outcome.built)
+    report = audit_target(spark, location, dev) if stored else recon_report(spark, location)
+    checks_failed = report.where(F.col("status") == "FAIL").count()
     promote = tests_failed == 0 and checks_failed == 0
     if promote:
         dev_store, prod_store = TableStore(spark, dev), TableStore(spark, prod)
-        run_together(
+        copies = run_together(
             {
-                name: (lambda name=name: prod_store.write(dev_store.read(name), name, note={"promoted_from": dev}))
+                name: (lambda name=name: prod_store.stage(dev_store.read(name), name))
                 for name in outcome.built
                 if name not in STAGED
             },
             4,
         )
+        for name, path in copies.items():
+            prod_store.publish(name, path, {"promoted_from": dev})
     return tests_failed, tests_skipped, checks_failed, promote
 
 

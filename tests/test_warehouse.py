@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shelfwise.plans import warehouse
 from shelfwise.sources.storage import TableStore, job_folder
-from tests.fixture_tables import ITEMS, ORDERS, item, t, write_shop
+from tests.fixture_tables import ITEMS, ORDERS, PRODUCTS, d, item, t, write_shop
 
 
-def clean_shop(spark):
+def clean_shop(spark, products=PRODUCTS):
     """The small shop without its planted orphans and unknown product."""
     orders = [o if o[0] != 103 else (103, 3) + o[2:] for o in ORDERS]
     items = [r for r in ITEMS if r[0] not in (3, 5, 6)] + [
         item(6, 103, 3, 10, "Shipped", "12.00", t(1, 10, 12), t(1, 12, 8))
     ]
-    return write_shop(spark, items=items, orders=orders)
+    return write_shop(spark, items=items, orders=orders, products=products)
 
 
 def test_build_writes_every_model_to_its_target(spark):
@@ -54,6 +56,34 @@ def test_promotion_only_when_nothing_fails(spark):
     assert prod.read("fct_order_items").count() == 4 and prod.exists("mart_revenue_by_segment")
 
 
+def test_a_second_tested_build_keeps_the_costs_items_were_loaded_with(spark):
+    target = job_folder(spark, "test_continued_build")
+    assert warehouse.build_and_test_into(spark, clean_shop(spark), target).ok
+    before = sorted(tuple(r) for r in TableStore(spark, target).read("fct_order_items").select("order_item_key", "unit_cost").collect())
+    dearer = [p[:6] + (p[6] + d("1.00"),) + p[7:] for p in PRODUCTS]
+    assert warehouse.build_and_test_into(spark, clean_shop(spark, dearer), target).ok
+    store = TableStore(spark, target)
+    after = sorted(tuple(r) for r in store.read("fct_order_items").select("order_item_key", "unit_cost").collect())
+    assert after == before
+    assert store.read("dim_products").where("product_key = 10").first()["cost"] == d("5.00")
+
+
+def test_a_promotion_that_fails_half_way_leaves_prod_unchanged(spark, monkeypatch):
+    root = job_folder(spark, "test_half_promotion")
+    stage = TableStore.stage
+
+    def failing(self, df, name, *rest):
+        if self.root.endswith("prod") and name == "mart_revenue_by_segment":
+            raise OSError("disk full")
+        return stage(self, df, name, *rest)
+
+    monkeypatch.setattr(TableStore, "stage", failing)
+    with pytest.raises(OSError):
+        warehouse.promote_if_clean(spark, clean_shop(spark), f"{root}/dev", f"{root}/prod")
+    prod = TableStore(spark, f"{root}/prod")
+    assert not any(prod.exists(name) for name in warehouse.STORED)
+
+
 def test_tests_that_run_in_the_build_count_as_in_the_report(spark, data_root):
     import os
 
