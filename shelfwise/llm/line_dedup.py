@@ -18,11 +18,17 @@ from shelfwise.llm.tables import documents, stored
 
 # Shorter lines must be equal: one changed word is then a large share of them.
 MIN_EDIT_WORDS = 10
-_SEPARATORS = r"[^0-9a-z\x{80}-\x{10FFFF}]+"
+# All ASCII characters but digits and lower-case letters.
+_SEPARATORS = r"[\x00-/:-`{-\x7F]+"
+
+
+def _plain_line(line: Column) -> Column:
+    """The lower-cased words of a line with one blank between them."""
+    return F.trim(F.regexp_replace(F.lower(line), _SEPARATORS, " "))
 
 
 def _line_words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), _SEPARATORS, " ")), " ")
+    return F.split(_plain_line(line), " ")
 
 
 def _key(value: Column) -> Column:
@@ -30,24 +36,28 @@ def _key(value: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(1), value).alias("x"), F.xxhash64(F.lit(2), value).alias("y"))
 
 
-def _distinct_lines(docs: DataFrame, min_edit_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every line with words (``at``, ``key``), and each content's first place with its halves."""
+def _worded_lines(docs: DataFrame, min_edit_words: int) -> DataFrame:
+    """Every line with words: its place ``at``, the ``key`` of its words and the hashes of its ``halves``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    worded = lines.select("doc_id", "line", _line_words(F.col("content")).alias("words")).where(
-        F.col("words")[0] != "")
-    n = F.size("words")
+    # Hashing stretches of one string is far cheaper than hashing arrays word by word.
+    worded = lines.where(F.col("content").rlike(r"[^\x00-/:-@\[-`{-\x7F]")).select(
+        "doc_id", "line", _plain_line(F.col("content")).alias("plain"))
+    n = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
 
     def halves(length: Column) -> list[Column]:
         half = F.floor(length / 2).cast("int")
         return [
-            F.xxhash64(F.lit("first"), half, F.slice("words", F.lit(1), half)),
-            F.xxhash64(F.lit("last"), half, F.slice("words", n - half + 1, half)),
+            F.xxhash64(F.lit("first"), half, F.call_function("substring_index", F.col("plain"), F.lit(" "), half)),
+            F.xxhash64(F.lit("last"), half, F.call_function("substring_index", F.col("plain"), F.lit(" "), -half)),
         ]
 
     # A line meets partners of its own length and of one word less or more.
-    shared = F.when(n >= min_edit_words, F.array_distinct(F.array(*halves(n), *halves(n + 1))))
-    return worded.select(
-        F.struct("doc_id", "line").alias("at"), _key(F.col("words")).alias("key"), shared.alias("halves"))
+    counted = worded.select("*", n.alias("n"))
+    shared = F.when(F.col("n") >= min_edit_words, F.when(
+        F.col("n") % 2 == 0, F.array(*halves(F.col("n")))).otherwise(
+        F.array(*halves(F.col("n")), *halves(F.col("n") + 1))))
+    return counted.select(
+        F.struct("doc_id", "line").alias("at"), _key(F.col("plain")).alias("key"), shared.alias("halves"))
 
 
 def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
@@ -58,7 +68,7 @@ def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> Dat
     ``min_edit_words`` words on, one edit apart. Lines without words never
     repeat anything. Rows that repeat a ``doc_id`` share the places found.
     """
-    placed = stored(_distinct_lines(docs, min_edit_words), "lines")
+    placed = stored(_worded_lines(docs, min_edit_words), "lines")
     firsts = stored(
         placed.groupBy("key").agg(F.min("at").alias("at"), F.min("halves").alias("halves")), "first-lines")
     again = placed.join(firsts.select("key", F.col("at").alias("first_at")), "key").where("at > first_at")
