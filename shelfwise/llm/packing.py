@@ -93,12 +93,14 @@ class WordTokens:
         return ids
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, id_bytes: int = 4
+) -> DataFrame:
     """Every row's token ids with an end id, cut into pieces of ``capacity`` tokens.
 
     ``tokenizer`` is the path of a tokenizers JSON file. ``ids`` holds little
-    endian unsigned 32-bit numbers, ``start`` the ids of the row before the
-    piece. Only longer rows are cut. A NULL text counts as empty and has the
+    endian unsigned numbers of ``id_bytes`` (4 or 2) bytes, ``start`` the ids of
+    the row before the piece. Only longer rows are cut. A NULL text counts as empty and has the
     end id alone. ``row`` tells rows apart that share a ``doc_id``; store the
     result before using it twice.
     """
@@ -120,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                         part = ids[start : start + size]
                         for name, value in (
                             ("doc_id", doc_id), ("row", key), ("piece", piece), ("start", start // 4),
-                            ("length", len(part) // 4), ("ids", part),
+                            ("length", len(part) // 4), ("ids", part if id_bytes == 4 else _halved(part)),
                         ):
                             columns[name].append(value)
                 kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
@@ -131,6 +133,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     return keyed.mapInArrow(run, _PIECES)
 
 
+def _halved(ids: bytes) -> bytes:
+    """The same numbers in 16 bits each."""
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
 def sequences_needed(counts: np.ndarray, capacity: int) -> int:
     """Lower bound on the sequences for ``counts[n]`` pieces of each length ``n``.
 
@@ -240,8 +247,13 @@ def placed_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def training_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of all documents laid out in sequences, one row for each piece."""
-    return placed_pieces(stored(token_pieces(docs, tokenizer), "pieces"))
+    """Token ids of all documents laid out in sequences, one row for each piece.
+
+    ``ids`` takes 2 bytes for each of the ``length`` ids if the vocabulary
+    allows it, else 4.
+    """
+    id_bytes = 2 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else 4
+    return placed_pieces(stored(token_pieces(docs, tokenizer, id_bytes=id_bytes), "pieces"))
 
 
 def default_tokenizer() -> str:
