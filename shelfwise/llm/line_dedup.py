@@ -31,33 +31,34 @@ def _line_words(line: Column) -> Column:
     return F.split(_plain_line(line), " ")
 
 
-def _key(value: Column) -> Column:
-    """128 bits of hash, so that unequal content does not meet in a large corpus."""
-    return F.struct(F.xxhash64(F.lit(1), value).alias("x"), F.xxhash64(F.lit(2), value).alias("y"))
-
-
 def _worded_lines(docs: DataFrame, min_edit_words: int) -> DataFrame:
-    """Every line with words: its place ``at``, the ``key`` of its words and the hashes of its ``halves``."""
+    """Every line with words: its place ``at`` and hashes of stretches of its words.
+
+    ``x`` and ``y`` together cover the whole line and so identify it. For lines
+    long enough for an edit (``long``) they are hashes of its halves; ``u`` and
+    ``v`` are the other way to halve an odd number of words.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Hashing stretches of one string is far cheaper than hashing arrays word by word.
     worded = lines.where(F.col("content").rlike(r"[^\x00-/:-@\[-`{-\x7F]")).select(
         "doc_id", "line", _plain_line(F.col("content")).alias("plain"))
-    n = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
+    plain, n, half = F.col("plain"), F.col("n"), F.col("half")
+    counted = worded.withColumn(
+        "n", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
+    ).withColumn("half", F.floor(n / 2).cast("int"))
 
-    def halves(length: Column) -> list[Column]:
-        half = F.floor(length / 2).cast("int")
-        return [
-            F.xxhash64(F.lit("first"), half, F.call_function("substring_index", F.col("plain"), F.lit(" "), half)),
-            F.xxhash64(F.lit("last"), half, F.call_function("substring_index", F.col("plain"), F.lit(" "), -half)),
-        ]
+    def stretch(side: str, words: Column) -> Column:
+        count = words if side == "first" else -words
+        return F.xxhash64(F.lit(side), words, F.call_function("substring_index", plain, F.lit(" "), count))
 
     # A line meets partners of its own length and of one word less or more.
-    counted = worded.select("*", n.alias("n"))
-    shared = F.when(F.col("n") >= min_edit_words, F.when(
-        F.col("n") % 2 == 0, F.array(*halves(F.col("n")))).otherwise(
-        F.array(*halves(F.col("n")), *halves(F.col("n") + 1))))
+    long, odd = n >= min_edit_words, n % 2 == 1
     return counted.select(
-        F.struct("doc_id", "line").alias("at"), _key(F.col("plain")).alias("key"), shared.alias("halves"))
+        F.struct("doc_id", "line").alias("at"), long.alias("long"),
+        F.when(long, stretch("first", n - half)).otherwise(F.xxhash64(F.lit(1), plain)).alias("x"),
+        F.when(long, stretch("last", half)).otherwise(F.xxhash64(F.lit(2), plain)).alias("y"),
+        F.when(long & odd, stretch("first", half)).alias("u"),
+        F.when(long & odd, stretch("last", n - half)).alias("v"))
 
 
 def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
@@ -69,9 +70,11 @@ def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> Dat
     repeat anything. Rows that repeat a ``doc_id`` share the places found.
     """
     placed = stored(_worded_lines(docs, min_edit_words), "lines")
-    firsts = stored(
-        placed.groupBy("key").agg(F.min("at").alias("at"), F.min("halves").alias("halves")), "first-lines")
-    again = placed.join(firsts.select("key", F.col("at").alias("first_at")), "key").where("at > first_at")
+    firsts = stored(placed.groupBy("x", "y").agg(
+        F.min("at").alias("first_at"), F.count("*").alias("n"), F.max("long").alias("long"),
+        F.max("u").alias("u"), F.max("v").alias("v")), "first-lines")
+    again = placed.select("x", "y", "at").join(
+        firsts.where("n > 1").select("x", "y", "first_at"), ["x", "y"]).where("at > first_at")
     near = _near_lines(docs, firsts)
     # All copies of a line that is near an earlier one repeat it as well; they are in ``again``.
     return again.select("at.doc_id", "at.line").union(near.select("at.doc_id", "at.line"))
@@ -79,7 +82,8 @@ def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> Dat
 
 def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """First places of contents that are one word edit from an earlier content."""
-    halves = firsts.where("halves is not null").select("at", F.explode("halves").alias("half"))
+    both = F.when(F.col("u").isNull(), F.array("x", "y")).otherwise(F.array("x", "y", "u", "v"))
+    halves = firsts.where("long").select(F.col("first_at").alias("at"), F.explode(both).alias("half"))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
     suspects = halves.join(shared, "half", "left_semi").select("at.doc_id", "at.line")
     chosen = F.filter(
