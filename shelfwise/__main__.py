@@ -56,10 +56,12 @@ def main(argv: list[str] | None = None) -> int:
         spark.createDataFrame(report).show(truncate=False)
         return 0 if all(r["status"] == "OK" for r in report) else 1
     if args.command == "load":
+        checks.require_source_schemas(spark, args.sources, (*checks.BUILD_SOURCES, "order_item_changes"))
         job = loads.ItemFactJob(spark, args.sources, args.state)
         job.replay()
         job.run_log().orderBy("extracted_at").show(50, truncate=False)
         return 0
+    checks.require_source_schemas(spark, args.sources, ("product_extracts",))
     job = history.ProductHistory(spark, args.state)
     extracts = history.read_source(spark, args.sources, "product_extracts")
     done = {r["note"]["as_of"] for r in job.store.history(history.HISTORY_TABLE)}

@@ -206,12 +206,17 @@ def quarantine(items: DataFrame, orders: DataFrame, key: str = "order_item_key")
     Reasons, in order: NULL item key, order key, product key or customer
     key; an item key held by two or more rows; a non-null order key that
     names no order. The repeated keys and the known order keys are each
-    found with one aggregate and attached by left joins.
+    found with one aggregate and attached by left joins. Items without an
+    order key go around the join to orders, where they would all meet in one
+    task.
     """
     repeated = repeated_values(items, [key]).select(key, F.lit(True).alias("_dup"))
     known = orders.select("order_key").where(F.col("order_key").isNotNull()).distinct()
     known = known.withColumn("_known", F.lit(True))
-    tagged = items.join(repeated, key, "left").join(known, "order_key", "left")
+    keyed = items.join(repeated, key, "left")
+    tagged = keyed.where(F.col("order_key").isNotNull()).join(known, "order_key", "left").unionByName(
+        keyed.where(F.col("order_key").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    )
     reasons = F.filter(
         F.array(
             F.when(F.col(key).isNull(), F.lit("null_order_item_key")),

@@ -7,8 +7,9 @@ and orphan keys flow on, and the data tests report them. Dates are taken from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwise.sources.tables import source_path
 
 STAGED_ITEM_COLUMNS = [
     "order_item_key",
@@ -26,76 +27,62 @@ STAGED_ITEM_COLUMNS = [
 ]
 
 
+# The source behind each staged table, and its columns as SQL expressions. The
+# table functions and the views share them.
+STAGED_TABLES = {
+    "stg_customers": (
+        "shop_users",
+        ["id AS customer_key", "first_name", "last_name", "email", "age", "gender", "city", "state",
+         "postal_code", "country", "traffic_source", "created_at AS customer_created_at"],
+    ),
+    "stg_orders": (
+        "shop_orders",
+        ["order_id AS order_key", "user_id AS customer_key", "status AS order_status",
+         "num_of_item AS num_items", "created_at AS order_created_at", "to_date(created_at) AS order_date",
+         "shipped_at", "delivered_at", "returned_at"],
+    ),
+    "stg_order_items": (
+        "order_items",
+        ["id AS order_item_key", "order_id AS order_key", "user_id AS customer_key",
+         "product_id AS product_key", "inventory_item_id", "status AS item_status", "sale_price",
+         "created_at AS item_created_at", "to_date(created_at) AS order_date",
+         "shipped_at", "delivered_at", "returned_at"],
+    ),
+    "stg_products": (
+        "products",
+        ["id AS product_key", "name AS product_name", "brand", "category", "department", "sku", "cost",
+         "retail_price", "distribution_center_id AS distribution_center_key"],
+    ),
+    "stg_distribution_centers": (
+        "distribution_centers",
+        ["id AS distribution_center_key", "name AS distribution_center_name", "latitude", "longitude"],
+    ),
+}
+
+
+def _staged(source: DataFrame, name: str) -> DataFrame:
+    return source.selectExpr(*STAGED_TABLES[name][1])
+
+
 def stg_customers(users: DataFrame) -> DataFrame:
-    return users.select(
-        F.col("id").alias("customer_key"),
-        "first_name",
-        "last_name",
-        "email",
-        "age",
-        "gender",
-        "city",
-        "state",
-        "postal_code",
-        "country",
-        "traffic_source",
-        F.col("created_at").alias("customer_created_at"),
-    )
+    return _staged(users, "stg_customers")
 
 
 def stg_orders(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        F.col("order_id").alias("order_key"),
-        F.col("user_id").alias("customer_key"),
-        F.col("status").alias("order_status"),
-        F.col("num_of_item").alias("num_items"),
-        F.col("created_at").alias("order_created_at"),
-        F.to_date("created_at").alias("order_date"),
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-    )
+    return _staged(orders, "stg_orders")
 
 
 def stg_order_items(items: DataFrame) -> DataFrame:
     """Staged items; ``order_date`` is the date of the item's own creation."""
-    return items.select(
-        F.col("id").alias("order_item_key"),
-        F.col("order_id").alias("order_key"),
-        F.col("user_id").alias("customer_key"),
-        F.col("product_id").alias("product_key"),
-        "inventory_item_id",
-        F.col("status").alias("item_status"),
-        "sale_price",
-        F.col("created_at").alias("item_created_at"),
-        F.to_date("created_at").alias("order_date"),
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-    )
+    return _staged(items, "stg_order_items")
 
 
 def stg_products(products: DataFrame) -> DataFrame:
-    return products.select(
-        F.col("id").alias("product_key"),
-        F.col("name").alias("product_name"),
-        "brand",
-        "category",
-        "department",
-        "sku",
-        "cost",
-        "retail_price",
-        F.col("distribution_center_id").alias("distribution_center_key"),
-    )
+    return _staged(products, "stg_products")
 
 
 def stg_distribution_centers(centers: DataFrame) -> DataFrame:
-    return centers.select(
-        F.col("id").alias("distribution_center_key"),
-        F.col("name").alias("distribution_center_name"),
-        "latitude",
-        "longitude",
-    )
+    return _staged(centers, "stg_distribution_centers")
 
 
 def stage_all(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -109,15 +96,18 @@ def stage_all(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def publish_view(df: DataFrame, name: str) -> str:
-    """Expose a staged table by name as a temporary view; nothing is stored."""
-    df.createOrReplaceTempView(name)
-    return name
+def publish_view(spark: SparkSession, location: str, name: str) -> str:
+    """Define a staged table as a temporary view over its source; nothing is stored.
 
+    The view is SQL text over the source's path, so each query lists the files
+    anew and sees those that arrived since.
+    """
+    source, columns = STAGED_TABLES[name]
+    path = source_path(location, source).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    return name
 
-def publish_views(staged: dict[str, DataFrame]) -> list[str]:
-    """Register each staged table as a temporary view under its own name.
 
-    A view stores nothing: every query against it re-reads the current source.
-    """
-    return [publish_view(df, name) for name, df in staged.items()]
+def publish_views(spark: SparkSession, location: str) -> list[str]:
+    """Define every staged table as a temporary view under its own name."""
+    return [publish_view(spark, location, name) for name in STAGED_TABLES]

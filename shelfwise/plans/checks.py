@@ -175,13 +175,15 @@ SCHEMA_CHECK_SCHEMA = T.StructType(
 )
 
 
-def schema_findings(spark: SparkSession, location: str) -> list[tuple]:
-    """Expected against stored column types of the five build sources.
+def schema_findings(
+    spark: SparkSession, location: str, tables: tuple[str, ...] = BUILD_SOURCES
+) -> list[tuple]:
+    """Expected against stored column types of sources, by default the five of a build.
 
     Only file footers are read (the schema of each dataset), never rows.
     """
     rows = []
-    for table in BUILD_SOURCES:
+    for table in tables:
         found = {f.name: f.dataType.simpleString() for f in read_raw(spark, location, table).schema}
         expected = dict(SOURCE_COLUMNS[table])
         for column, want in SOURCE_COLUMNS[table]:
@@ -194,9 +196,11 @@ def schema_findings(spark: SparkSession, location: str) -> list[tuple]:
     return rows
 
 
-def require_source_schemas(spark: SparkSession, location: str) -> None:
+def require_source_schemas(
+    spark: SparkSession, location: str, tables: tuple[str, ...] = BUILD_SOURCES
+) -> None:
     """Stop before staging when a source lacks a column or holds another type."""
-    bad = [r for r in schema_findings(spark, location) if r[4] in ("missing", "mismatch")]
+    bad = [r for r in schema_findings(spark, location, tables) if r[4] in ("missing", "mismatch")]
     if bad:
         raise ValueError(f"source schema check failed: {bad}")
 

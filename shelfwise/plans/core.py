@@ -151,19 +151,19 @@ def mart_grain_check(spark: SparkSession, location: str) -> DataFrame:
 def mart_revenue_tieout(spark: SparkSession, location: str) -> DataFrame:
     """Fact revenue against both marts, with revenue lost to unknown customers.
 
-    One pass over the fact: each row is tagged with whether its customer is
-    known (a left join to the customer keys), and both the total and the
-    unmatched share come out of the same aggregate. The mart totals are
+    One pass over the fact: revenue is summed per customer first, so that no
+    customer brings more than one row to the join that tells whether it is
+    known. Both the total and the unmatched share come out of that. The mart totals are
     summed from the marts themselves, as scalar subqueries.
     """
     m = Models(spark, location)
     zero = F.lit(0).cast("decimal(22,2)")
-    fact = m.fct_order_items.select("customer_key", "sale_price")
+    fact = m.fct_order_items.groupBy("customer_key").agg(F.sum("sale_price").alias("revenue"))
     known = m.dim_customers.select("customer_key").distinct().withColumn("_known", F.lit(True))
     tagged = fact.join(known, "customer_key", "left")
     fact_side = tagged.agg(
-        F.coalesce(F.sum("sale_price"), zero).cast("decimal(22,2)").alias("fact_revenue"),
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("sale_price"))), zero)
+        F.coalesce(F.sum("revenue"), zero).cast("decimal(22,2)").alias("fact_revenue"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("revenue"))), zero)
         .cast("decimal(22,2)")
         .alias("unmatched_customer_revenue"),
     )

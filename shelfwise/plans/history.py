@@ -255,8 +255,8 @@ def item_list_price_as_of(spark: SparkSession, location: str) -> DataFrame:
 
     A left join on the product key with the validity interval as an extra
     condition; a product has only a handful of versions, so each item meets
-    few candidates, and Spark's adaptive skew handling splits the hot
-    products' side of the join.
+    few candidates. The closed versions are stored first: adaptive skew
+    handling splits hot products only if both sides of the join are plain reads.
     """
     extracts = _extracts(spark, location)
     hist = replay_history(spark, location, "item_list_price_as_of").history()
@@ -270,6 +270,9 @@ def item_list_price_as_of(spark: SparkSession, location: str) -> DataFrame:
         F.col("valid_from").alias("_from"),
         F.col("valid_to").alias("_to"),
     )
+    path = job_folder(spark, "list-price-versions")
+    versions.write.parquet(path)
+    versions = spark.read.schema(versions.schema).parquet(path)
     cond = (
         (items[KEY] == versions["_pk"])
         & (versions["_from"] <= items["item_created_at"])

@@ -49,7 +49,7 @@ def _counts(named: list[tuple[str, DataFrame]], label: str = "table_name") -> Da
 
 def publish_staging_views(spark: SparkSession, location: str) -> DataFrame:
     """Register the five staged views and count what a full read of each returns."""
-    names = publish_views(Models(spark, location).staged)
+    names = publish_views(spark, location)
     return _counts([(n, spark.table(n)) for n in names], "view_name")
 
 
@@ -95,7 +95,7 @@ def build_warehouse(spark: SparkSession, location: str, target: str, threads: in
     """
     require_source_schemas(spark, location)
     m = Models(spark, location)
-    publish_views(m.staged)
+    publish_views(spark, location)
     store = TableStore(spark, target)
     items_job = ItemFactJob(spark, location, target)
     full = not store.exists(FACT_TABLE)
@@ -187,7 +187,7 @@ def build_and_test_into(
     """
     require_source_schemas(spark, location)
     m = Models(spark, location)
-    publish_views(m.staged)
+    publish_views(spark, location)
     store = TableStore(spark, target)
     tables: dict[str, DataFrame] = {}
     failing: set[str] = set()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import checks, warehouse
-from shelfwise.sources.tables import BUILD_SOURCES, source_schema
+from shelfwise.operators.staging import publish_view
+from shelfwise.sources.tables import BUILD_SOURCES, read_source, source_schema
 from tests.fixture_tables import write_shop
 
 
@@ -35,3 +36,19 @@ def test_a_mistyped_column_and_an_extra_column_are_reported(spark):
     assert found[("products", "colour")] == ("string", "extra")
     with pytest.raises(ValueError):
         warehouse.build_warehouse(spark, broken, tempfile.mkdtemp(prefix="shelfwise-target-"))
+
+
+def test_staged_view_sees_new_files(spark, small, tmp_path):
+    products = read_source(spark, small, "products")
+    products.write.parquet(f"{tmp_path}/products.parquet")
+    publish_view(spark, str(tmp_path), "stg_products")
+    before = spark.table("stg_products").count()
+    products.write.mode("append").parquet(f"{tmp_path}/products.parquet")
+    assert before and spark.table("stg_products").count() == 2 * before
+
+
+def test_a_snapshot_stops_at_a_missing_column(spark, small, tmp_path):
+    extracts = read_source(spark, small, "product_extracts").drop("retail_price")
+    extracts.write.parquet(f"{tmp_path}/product_extracts.parquet")
+    with pytest.raises(ValueError, match="retail_price"):
+        checks.require_source_schemas(spark, str(tmp_path), ("product_extracts",))
