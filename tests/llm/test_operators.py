@@ -123,6 +123,23 @@ def test_license_phrases_and_notices(spark):
     assert (got[1]["labels"], got[2]["labels"], got[3]["labels"]) == ("cc-by,cc-by-nc,reserved", "mit", "")
 
 
+def test_notices_get_the_label_of_the_license_they_name(spark):
+    # Notices made up for the test.
+    notices = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Released under the Apache License": "",
+        "Licensed under the GNU General Public License version 2": "gpl",
+        "This work is licensed under the GNU Lesser General Public License version 3": "gpl",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 License": "",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+        "This work is licensed under the GNU General Public License, either version 3 or later": "gpl,gpl-3.0",
+    }
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string"))
+    assert {list(notices)[r["doc_id"]]: r["labels"] for r in found.collect()} == notices
+
+
 def test_chain_marginals_equal_all_taggings():
     unary, moves = np.array([0.5, -1.0, 2.0, 0.3]), np.array([-0.2, -0.7, 0.4, 0.9])
     total, toxic = 0.0, np.zeros(4)
