@@ -140,6 +140,17 @@ def test_notices_get_the_label_of_the_license_they_name(spark):
     assert {list(notices)[r["doc_id"]]: r["labels"] for r in found.collect()} == notices
 
 
+def test_notices_run_over_line_ends(spark):
+    # Notices made up for the test.
+    rows = [
+        (1, "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided"),
+        (2, "Released under\r\nthe MIT\r\nLicense"),
+        (3, "Released under the\n\nMIT"),
+    ]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["labels"] for r in found.collect()} == {1: "bsd", 2: "mit", 3: ""}
+
+
 def test_chain_marginals_equal_all_taggings():
     unary, moves = np.array([0.5, -1.0, 2.0, 0.3]), np.array([-0.2, -0.7, 0.4, 0.9])
     total, toxic = 0.0, np.zeros(4)
