@@ -7,6 +7,10 @@ valid; nested by their paths, they are the host's template. Text blocks of the
 template repeat from page to page and are dropped, except inside an article:
 there they are copies of the article itself. What fills the slots between is
 kept where the enclosing tags do not mark it as a menu, form or the like.
+
+Names such as "sidebar" or "comments" mark a container as well, unless it holds
+the article, or nearly all text of the host's pages that have such a container:
+names also tell how a page is laid out ("no-sidebar", "comments-open").
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +31,9 @@ from shelfwise.llm.tables import stored
 # A class is valid from so many pages and this share of its host's pages on.
 MIN_PAGES = 5
 MIN_SHARE = 0.5
+# A named container holds the main text if it has over half of the text of its host's pages with such a
+# container, and what stands in no named container is less than this share.
+MAX_PLAIN_SHARE = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|title|iframe)\b.*?(?:</\1\s*>|$)"
@@ -37,27 +45,42 @@ _INLINE = {
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr",
 }
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "button", "dialog", "head"}
+_PAGE_TAGS = {"html", "body", "main", "article"}
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Path, whether it lies outside the article, and text of each block, in page order.
+@dataclass(eq=False)
+class _Element:
+    tag: str
+    label: str
+    aside: bool
+    container: str = ""
+    chars: int = 0
+
+
+def text_blocks(page: str) -> list[tuple[str, bool, list[str], str]]:
+    """Text blocks in page order: path, whether tags put it outside the article, named containers around it, text.
 
     Tags that are never closed end with the tag around them; an open paragraph
     ends where the next block begins. References are decoded after markup is
-    taken away, so they never count as markup.
+    taken away, so they never count as markup. Containers that hold the longest
+    article or a main element are left out.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[_Element] = []
     parts: list[str] = []
+    blocks: list[tuple[str, list[_Element], str]] = []
+    articles: list[tuple[_Element, list[_Element]]] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield "/".join(x[1] for x in stack), any(x[2] for x in stack), text
+            blocks.append(("/".join(x.label for x in stack), stack.copy(), text))
+            for x in stack:
+                x.chars += len(text)
 
     for found in _TOKEN.finditer(page):
         parts.append(page[at : found.start()])
@@ -69,43 +92,74 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
             if tag == "br":
                 parts.append(" ")
             continue
-        yield from block()
+        end_block()
         if found[2]:
-            places = [i for i, x in enumerate(stack) if x[0] == tag]
+            places = [i for i, x in enumerate(stack) if x.tag == tag]
             if places:
                 del stack[places[-1] :]
         elif tag not in _VOID:
-            if stack and stack[-1][0] == "p":
+            if stack and stack[-1].tag == "p":
                 stack.pop()
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(found[4] or ""))
-            in_article = any(x[0] == "article" for x in stack)
-            aside = tag in _ASIDE_TAGS and not (tag == "header" and in_article) or bool(_ASIDE_NAMES.search(names))
-            stack.append((tag, f"{tag}.{names}" if names else tag, aside))
+            in_article = any(x.tag == "article" for x in stack)
+            element = _Element(
+                tag, f"{tag}.{names}" if names else tag, tag in _ASIDE_TAGS and not (tag == "header" and in_article))
+            if tag not in _PAGE_TAGS and _ASIDE_NAMES.search(names):
+                # Numbers in names tell pages or posts apart, not kinds of containers.
+                kinds = sorted({re.sub(r"\d+", "0", x.lower()) for x in names.split() if _ASIDE_NAMES.search(x)})
+                element.container = " ".join([tag, *kinds])
+            if tag in ("article", "main"):
+                articles.append((element, stack.copy()))
+            stack.append(element)
     rest = page[at:]
     parts.append(rest[: rest.rfind("<")] if re.search(r"<[a-z/!][^>]*$", rest, re.I) else rest)
-    yield from block()
+    end_block()
+    longest = max((x for x, _ in articles if x.tag == "article"), key=lambda x: x.chars, default=None)
+    for element, around in articles:
+        if element is longest or element.tag == "main":
+            for x in around:
+                x.container = ""
+    return [
+        (path, any(x.aside for x in around), [x.container for x in around if x.container], text)
+        for path, around, text in blocks]
 
 
 def _mark(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\0{text}".encode("utf-8", "replace")) - (1 << 63)
 
 
+def _container_rows(blocks: list[tuple[str, bool, list[str], str]]) -> Iterator[tuple[int, int, int, int]]:
+    """Each named container's mark and characters, those in no named container, and those of the page."""
+    chars: Counter[str] = Counter()
+    for _, aside, containers, text in blocks:
+        if not aside:
+            chars[containers[-1] if containers else ""] += len(text)
+    return ((_mark(x, ""), n, chars[""], chars.total()) for x, n in list(chars.items()) if x)
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host``, ``page``, ``token``, its count on the page, for paths and text blocks."""
+    """``host``, ``page``, ``token``, its count ``n`` on the page, for paths and text blocks.
+
+    Rows with a ``total`` are for named containers instead: ``n`` is the number
+    of characters in it, ``plain`` that in no named container.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for host, page, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = Counter(t for path, _, text in text_blocks(source) for t in (_mark(path, ""), _mark(path, text)))
-                rows += [(host, page, token, n) for token, n in counts.items()]
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32()]
+                blocks = text_blocks(source)
+                counts = Counter(t for path, _, _, text in blocks for t in (_mark(path, ""), _mark(path, text)))
+                rows += [(host, page, token, n, None, None) for token, n in counts.items()]
+                rows += [(host, page, *found) for found in _container_rows(blocks)]
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "page", "token", "n"])
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["host", "page", "token", "n", "plain", "total"])
 
     rows = pages.where("html is not null").select(_host(), F.xxhash64("page_id", "html"), "html")
-    return rows.mapInArrow(run, "host string, page long, token long, n int")
+    return rows.mapInArrow(run, "host string, page long, token long, n int, plain int, total int")
 
 
 def _host() -> Column:
@@ -113,20 +167,25 @@ def _host() -> Column:
 
 
 def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Template tokens of each ``host``.
+    """``template`` tokens of each ``host``, and the named containers that hold its ``main`` text.
 
     The occurrence vector of a token, its count on each page, is hashed as an
     exclusive or over pages, so it is combined before it is shuffled. Classes
     of at least two tokens with the same vector on enough pages are valid.
     """
-    tokens = stored(page_tokens(pages), "page-tokens")
+    found = stored(page_tokens(pages), "page-tokens")
+    tokens = found.where("total is null")
     sizes = tokens.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
     vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
     classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tokens")).where(
         (F.size("tokens") >= 2) & (F.col("pages") >= min_pages))
     valid = classes.join(sizes, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    templates = valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    containers = found.where("total is not null").groupBy("host", "token").agg(
+        *(F.sum(x).alias(x) for x in ("n", "plain", "total")))
+    main = containers.where((F.col("n") > F.col("total") / 2) & (F.col("plain") < MAX_PLAIN_SHARE * F.col("total")))
+    return templates.join(main.groupBy("host").agg(F.collect_list("token").alias("main")), "host", "full")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -142,14 +201,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            known: dict[str, set[int]] = {}
+            known: dict[str, tuple[set[int], set[int]]] = {}
             hosts, sources = batch.column("host").to_pylist(), batch.column("html").to_pylist()
             for i, (host, source) in enumerate(zip(hosts, sources, strict=True)):
                 if host not in known:
-                    known[host] = set(batch.column("template")[i].as_py() or ())
+                    known[host] = tuple(set(batch.column(x)[i].as_py() or ()) for x in ("template", "main"))
+                template, main = known[host]
                 texts.append("\n".join(
-                    text for path, aside, text in text_blocks(source)
-                    if not aside and ("/article" in path or _mark(path, text) not in known[host])))
+                    text for path, aside, containers, text in text_blocks(source)
+                    if not aside and all(_mark(x, "") in main for x in containers)
+                    and ("/article" in path or _mark(path, text) not in template)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"])

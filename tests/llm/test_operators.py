@@ -182,3 +182,17 @@ def test_page_text_keeps_the_article_only(spark):
         [(1, "http://a.example/1", page), (2, None, None), (3, "odd", "")], "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
     assert got == {1: "A & B\nOne two\nThree", 2: "", 3: ""}
+
+
+def test_names_of_the_layout_do_not_hide_the_main_text(spark):
+    # Made-up pages.
+    story = "A long story. " * 20
+    sources = [
+        f"<body class='no-sidebar'><article class='post comments-open'><p>{story}</article></body>",
+        f"<body><div class='share-on'><article><p>{story}</article><div class=comments><article>Reader</article></div></div>",
+        f"<body><div id='post-7' class='post no-sidebar'><p>{story}</p><div class=comments>Reader</div></div></body>",
+        f"<body><article><div class='text social-on'><p>{story}</div><div class=share>Share</div></article></body>",
+    ]
+    pages = spark.createDataFrame(
+        [(i, f"http://{i}.example/", x) for i, x in enumerate(sources)], "page_id long, url string, html string")
+    assert {r["text"] for r in page_text.main_text(pages).collect()} == {story.strip()}
