@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import documents, stored
 
-# Shorter lines must be equal: one changed word is then a large share of them.
+# In shorter lines one word can be most of the line: there only a word of up to this share of the characters may differ.
 MIN_EDIT_WORDS = 10
+MAX_WORD_SHARE = 0.25
 # All ASCII characters but digits and lower-case letters.
 _SEPARATORS = r"[\x00-/:-`{-\x7F]+"
 
@@ -31,12 +32,11 @@ def _line_words(line: Column) -> Column:
     return F.split(_plain_line(line), " ")
 
 
-def _worded_lines(docs: DataFrame, min_edit_words: int) -> DataFrame:
+def _worded_lines(docs: DataFrame) -> DataFrame:
     """Every line with words: its place ``at`` and hashes of stretches of its words.
 
-    ``x`` and ``y`` together cover the whole line and so identify it. For lines
-    long enough for an edit (``long``) they are hashes of its halves; ``u`` and
-    ``v`` are the other way to halve an odd number of words.
+    ``x`` and ``y`` are hashes of its halves, which together identify it; ``u``
+    and ``v`` are the other way to halve an odd number of words.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Hashing stretches of one string is far cheaper than hashing arrays word by word.
@@ -48,42 +48,47 @@ def _worded_lines(docs: DataFrame, min_edit_words: int) -> DataFrame:
     ).withColumn("half", F.floor(n / 2).cast("int"))
 
     def stretch(side: str, words: Column) -> Column:
-        count = words if side == "first" else -words
-        return F.xxhash64(F.lit(side), words, F.call_function("substring_index", plain, F.lit(" "), count))
+        return _stretch_hash(side, words, F.call_function(
+            "substring_index", plain, F.lit(" "), words if side == "first" else -words))
 
     # A line meets partners of its own length and of one word less or more.
-    long, odd = n >= min_edit_words, n % 2 == 1
+    odd = n % 2 == 1
     return counted.select(
-        F.struct("doc_id", "line").alias("at"), long.alias("long"),
-        F.when(long, stretch("first", n - half)).otherwise(F.xxhash64(F.lit(1), plain)).alias("x"),
-        F.when(long, stretch("last", half)).otherwise(F.xxhash64(F.lit(2), plain)).alias("y"),
-        F.when(long & odd, stretch("first", half)).alias("u"),
-        F.when(long & odd, stretch("last", n - half)).alias("v"))
+        F.struct("doc_id", "line").alias("at"),
+        stretch("first", n - half).alias("x"), stretch("last", half).alias("y"),
+        F.when(odd, stretch("first", half)).alias("u"), F.when(odd, stretch("last", n - half)).alias("v"))
+
+
+def _stretch_hash(side: str, words: Column, text: Column) -> Column:
+    return F.xxhash64(F.lit(side), words.cast("int"), text)
 
 
 def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
     """Places (``doc_id``, ``line`` from 0) of lines that repeat an earlier one.
 
     Earlier means a smaller ``doc_id``, or an earlier line of the same
-    document. A line repeats another if their words are equal or, from
-    ``min_edit_words`` words on, one edit apart. Lines without words never
-    repeat anything. Rows that repeat a ``doc_id`` share the places found.
+    document. A line repeats another if their words are equal or one edit apart;
+    in lines of fewer than ``min_edit_words`` words, the word that differs must
+    be a small part of the line. Lines without words never repeat anything. Rows that repeat a ``doc_id`` share the places found.
     """
-    placed = stored(_worded_lines(docs, min_edit_words), "lines")
+    placed = stored(_worded_lines(docs), "lines")
     firsts = stored(placed.groupBy("x", "y").agg(
-        F.min("at").alias("first_at"), F.count("*").alias("n"), F.max("long").alias("long"),
+        F.min("at").alias("first_at"), F.count("*").alias("n"),
         F.max("u").alias("u"), F.max("v").alias("v")), "first-lines")
     again = placed.select("x", "y", "at").join(
         firsts.where("n > 1").select("x", "y", "first_at"), ["x", "y"]).where("at > first_at")
-    near = _near_lines(docs, firsts)
+    near = _near_lines(docs, firsts, min_edit_words)
     # All copies of a line that is near an earlier one repeat it as well; they are in ``again``.
     return again.select("at.doc_id", "at.line").union(near.select("at.doc_id", "at.line"))
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, firsts: DataFrame, min_edit_words: int) -> DataFrame:
     """First places of contents that are one word edit from an earlier content."""
     both = F.when(F.col("u").isNull(), F.array("x", "y")).otherwise(F.array("x", "y", "u", "v"))
-    halves = firsts.where("long").select(F.col("first_at").alias("at"), F.explode(both).alias("half"))
+    # Half of a single word is nothing, which all such lines share.
+    nothing = [_stretch_hash(side, F.lit(0), F.lit("")) for side in ("first", "last")]
+    halves = firsts.select(F.col("first_at").alias("at"), F.explode(both).alias("half")).where(
+        (F.col("half") != nothing[0]) & (F.col("half") != nothing[1]))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
     suspects = halves.join(shared, "half", "left_semi").select("at.doc_id", "at.line")
     chosen = F.filter(
@@ -94,27 +99,32 @@ def _near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .select("doc_id", F.explode(chosen).alias("c"))
         .select(F.struct("doc_id", "c.line").alias("at"), _line_words(F.col("c.content")).alias("words"))
         .dropDuplicates(["at"]), "suspects")
-    pairs = _variant_pairs(lines)
+    pairs = _variant_pairs(lines, min_edit_words)
     later, earlier = lines.toDF("at", "late_words"), lines.toDF("first_at", "early_words")
     return pairs.join(later, "at").join(earlier, "first_at").where(
         within_one_edit(F.col("late_words"), F.col("early_words"))).select("at")
 
 
-def _variant_pairs(lines: DataFrame) -> DataFrame:
+def _variant_pairs(lines: DataFrame, min_edit_words: int) -> DataFrame:
     """For each line the earliest line (``first_at``) that shares a variant, if one is earlier.
 
     A variant is hashed as the exclusive or of its words' hashes at their
-    places, so running values before and after the missing word combine.
+    places, so running values before and after the missing word combine. A word
+    that is too large a share of a short line is never left out, so all lines
+    that share a variant repeat each other.
     """
     whole = Window.partitionBy("at")
     before = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
-    words = lines.select("at", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    words = lines.select(
+        "at", F.size("words").alias("n"), F.length(F.array_join("words", " ")).alias("chars"),
+        F.posexplode("words").alias("i", "word"))
+    may_differ = (F.col("n") >= min_edit_words) | (F.length("word") <= MAX_WORD_SHARE * F.col("chars"))
     left_out = words.select(
-        "at", "i", (F.col("n") - 1).alias("left"),
+        "at", "i", may_differ.alias("may_differ"), (F.col("n") - 1).alias("left"),
         F.bit_xor(here).over(before).bitwiseXOR(here).bitwiseXOR(F.bit_xor(moved).over(whole))
         .bitwiseXOR(F.bit_xor(moved).over(before)).alias("variant"))
-    variants = stored(left_out, "variants")
+    variants = stored(left_out.where("may_differ").drop("may_differ"), "variants")
     whole_lines = words.groupBy("at").agg(F.first("n").alias("left"), F.bit_xor(here).alias("variant"))
     # Lines that lack the same place and agree elsewhere differ in one replaced word.
     groups = stored(

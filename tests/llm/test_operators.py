@@ -56,6 +56,18 @@ def test_lines_one_word_apart_repeat_the_earliest(docs):
     assert kept.where("doc_id = 6").first()["text"] == "One short line.\n\nAnother É line"
 
 
+def test_short_lines_repeat_up_to_a_small_word(spark):
+    # Made-up lines; those from the second of each group on repeat the first, if marked so.
+    lines = [
+        ("Posted by admin on 12 March", False), ("Posted by admin on 13 March", True), ("Posted by admin on March", True),
+        ("Introduction", False), ("1. Introduction", True), ("Contents", False),
+        ("Chapter Introduction", False), ("Chapter Contents", False),
+    ]
+    rows = [(i, line) for i, (line, _) in enumerate(lines)]
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i for i, (_, again) in enumerate(lines) if again}
+
+
 def test_fingerprint_groups_equal_all_pairs(docs):
     rows = simhash.near_duplicates(docs).collect()
     marks = {r["doc_id"]: r["bits"] & (2**64 - 1) for r in rows}
