@@ -1,11 +1,13 @@
 """Text probabilities from a class-based bigram model.
 
 Exchange clustering puts the most frequent words into classes, moving one word
-at a time to the class that raises the likelihood of the word pairs most; all
-other words share one more class. A word's probability is that of its class
-after the class before, times that of the word within its class. Word counts
-cover the whole training corpus and are joined to the documents; only the
-frequent words, bounded in number, are broadcast.
+at a time to the class that raises the likelihood of the word pairs most. Every
+other word joins the class whose neighbours are most like its own; words that
+never stand beside a frequent one share one more class with unseen words. A
+word's probability is that of its class after the class before, times that of
+the word within its class. Counts and classes cover the whole training corpus
+and are joined to the documents; only the frequent words, bounded in number,
+are broadcast.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ CLASSES = 32
 CLUSTERED_WORDS = 1000
 FREQUENT_WORDS = 200_000
 END = b"\n"
+# Stands in a text's classes for a word that is still to be joined.
+_OPEN = 255
 _HELD_COUNTS = 300_000
 
 
@@ -100,6 +104,56 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 5) -> np.nda
     return place
 
 
+def _other_classes(learned: DataFrame, placed: dict[bytes, int], between: np.ndarray) -> DataFrame:
+    """``key`` and ``class`` of words outside ``placed`` that stand beside one of its words."""
+    classes = len(between)
+    names = learned.sparkSession.sparkContext.broadcast(placed)
+
+    def neighbours(tokens: list[bytes]) -> Iterator[bytes]:
+        path = [names.value.get(t) for t in (END, *tokens)]
+        for word, before, own, after in zip(tokens, path, path[1:], [*path[2:], None], strict=False):
+            if own is None:
+                if before is not None:
+                    yield word + bytes((before,))
+                if after is not None:
+                    yield word + bytes((classes + after,))
+
+    # How likely each neighbouring class is before (upper half) and after the words of a class.
+    likely = np.log(np.vstack([
+        (between + 0.1) / (between.sum(0) + 0.1 * classes), (between.T + 0.1) / (between.sum(1) + 0.1 * classes)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside = np.zeros((batch.num_rows, 2 * classes))
+            for i, found in enumerate(batch.column("beside").to_pylist()):
+                for x in found:
+                    beside[i, x["code"][0]] = x["n"]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array((beside @ likely).argmax(1), pa.int32())], names=["key", "class"])
+
+    return _counted(learned, neighbours, "binary").select(
+        F.expr("substring(key, 1, length(key) - 1)").alias("key"),
+        F.struct(F.expr("substring(key, length(key), 1)").alias("code"), "n").alias("x"),
+    ).groupBy("key").agg(F.collect_list("x").alias("beside")).mapInArrow(run, "key binary, class int")
+
+
+def _transitions(paths: DataFrame, start: int, width: int) -> np.ndarray:
+    """How often each class follows each other one in the texts' classes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(width * width, np.int64)
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                ids = np.frombuffer(bytes((start,)) + path, np.uint8).astype(np.int64)
+                counts += np.bincount(ids[:-1] * width + ids[1:], minlength=width * width)
+        yield pa.RecordBatch.from_arrays([pa.array(range(width * width), pa.int64()), pa.array(counts)], names=["key", "n"])
+
+    found = paths.select("path").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    between = np.zeros(width * width)
+    between[found["key"].to_numpy()] = found["n"].to_numpy()
+    return between.reshape(width, width)
+
+
 def score_texts(docs: DataFrame, training: Column, classes: int = CLASSES) -> DataFrame:
     """Log10 probabilities of every row's text; learns from rows where ``training`` holds.
 
@@ -113,9 +167,8 @@ def score_texts(docs: DataFrame, training: Column, classes: int = CLASSES) -> Da
     counts = stored(_counted(learned, lambda t: t, "binary"), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
                       F.count(F.when(F.col("n") == 1, 1)).alias("once")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
-    frequent = dict(zip(top["key"].to_pylist(), top["n"].to_pylist(), strict=True))
-    clustered = {w: i for i, w in enumerate(list(frequent)[:CLUSTERED_WORDS])}
+    top = counts.orderBy(F.desc("n"), "key").limit(CLUSTERED_WORDS).toArrow()
+    clustered = {w: i for i, w in enumerate(top["key"].to_pylist())}
     names = spark.sparkContext.broadcast(clustered)
     width = len(clustered) + 1
 
@@ -128,63 +181,99 @@ def score_texts(docs: DataFrame, training: Column, classes: int = CLASSES) -> Da
     counted = _counted(learned, word_pairs, "long").toArrow()  # bounded by the clustered words
     pairs[counted["key"].to_numpy()] = counted["n"].to_numpy()
     pairs = pairs.reshape(width, width)
-    place = np.append(exchange_classes(pairs[:-1, :-1], classes), classes)
-    member = np.eye(classes + 1)[place]
-    between = member.T @ pairs @ member
-    share = (between.sum(0) + 0.1) / (between.sum() + 0.1 * (classes + 1))
-    after = np.log10((between + 50 * share) / (between.sum(1, keepdims=True) + 50))
-    total = between.sum(0)
-    # Words outside the classes keep room for unseen words, as much as words seen once take.
-    unseen = (size["once"] + 1) / (total[classes] + size["once"] + 2)
-    shared = spark.sparkContext.broadcast((frequent, clustered, place, after, total))
-    n_all, v_all = size["n"], size["v"]
+    place = exchange_classes(pairs[:-1, :-1], classes)
+    member = np.eye(classes)[place]
+    placed = {w: int(place[i]) for w, i in clustered.items()}
+    assigned = _other_classes(learned, placed, member.T @ pairs[:-1, :-1] @ member).union(
+        spark.createDataFrame(list(placed.items()), "key binary, class int"))
+    words = stored(counts.join(assigned, "key", "left").select(
+        "key", "n", F.coalesce("class", F.lit(classes)).alias("class")), "word-classes")
+    total = np.zeros(classes + 1)
+    for r in words.groupBy("class").agg(F.sum("n").alias("n")).collect():  # a row for each class
+        total[r["class"]] = r["n"]
+    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    frequent = spark.sparkContext.broadcast(dict(zip(
+        top["key"].to_pylist(), zip(top["n"].to_pylist(), top["class"].to_pylist(), strict=True), strict=True)))
+    n_all, v_all, once = size["n"], size["v"], size["once"] + 1
     base_room = math.log10(n_all + v_all + 1)
+    # Unseen words take as much room as words seen once, in the class of words without known neighbours.
+    unseen = once / (total[classes] + once)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, clustered, place, after, total = shared.value
-        base = {w: math.log10(n + 1) - base_room for w, n in frequent.items()}
-        classes_of = {w: int(place[i]) for w, i in clustered.items()}
-        within = {w: math.log10(frequent[w] / total[c]) for w, c in classes_of.items()}
-        rest = {w: math.log10((1 - unseen) * n / max(total[-1], 1)) for w, n in frequent.items() if w not in classes_of}
-        within |= rest
-        other = len(total) - 1
+    def logs(n: int, kind: int) -> tuple[float, float]:
+        """Log10 probability of a word in the single-word model, and within its class."""
+        if not n:
+            return -base_room, math.log10(unseen / (v_all + 1))
+        return math.log10(n + 1) - base_room, math.log10((1 - unseen if kind == classes else 1) * n / total[kind])
+
+    def first_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {w: (kind, *logs(n, kind)) for w, (n, kind) in frequent.value.items()}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 rows = []
                 for text in batch.column("text"):
                     tokens = _tokens(text.as_py())
-                    path = np.array([classes_of.get(t, other) for t in (END, *tokens)])
-                    known = [t for t in tokens if t in base]
+                    found = [known.get(t) for t in tokens]
+                    here = [x for x in found if x]
                     rows.append((
-                        len(tokens), len(known), sum(map(base.__getitem__, known)),
-                        float(after[path[:-1], path[1:]].sum()) + sum(map(within.__getitem__, known)),
-                        [t for t in tokens if t not in base]))
-                found = list(zip(*rows, strict=True)) or [[]] * 5
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+                        bytes([x[0] if x else _OPEN for x in found]), len(here), sum(x[1] for x in here),
+                        sum(x[2] for x in here), [t for t, x in zip(tokens, found, strict=True) if not x]))
+                columns = list(zip(*rows, strict=True)) or [[]] * 5
+                kinds = [pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), *map(pa.array, found, kinds)],
-                    names=["row", "doc_id", "n_tokens", "n_frequent", "base_part", "part", "rare"])
+                    [*(batch.column(x) for x in ("row", "doc_id", "learned")), *map(pa.array, columns, kinds)],
+                    names=["row", "doc_id", "learned", "path", "n_known", "base_score", "within", "rare"])
+
+    def all_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, n_known, base, within, rare, found in zip(
+                    *(batch.column(x).to_pylist() for x in ("path", "n_known", "base_score", "within", "rare", "found")),
+                    strict=True):
+                known = {x["key"]: (x["n"], x["class"]) for x in found or ()}
+                here = [known.get(t, (0, classes)) for t in rare]
+                ids = np.frombuffer(path, np.uint8).copy()
+                ids[ids == _OPEN] = [kind for _, kind in here]
+                parts = [logs(*x) for x in here]
+                rows.append((
+                    ids.tobytes(), n_known + sum(n > 0 for n, _ in here), base + sum(x[0] for x in parts),
+                    within + sum(x[1] for x in parts)))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = [pa.binary(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("learned"), *map(pa.array, columns, kinds)],
+                names=["doc_id", "learned", "path", "n_known", "base_score", "within"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    fields = "path binary, n_known long, base_score double, within double"
     parts = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-            run, f"row long, doc_id {id_type}, n_tokens long, n_frequent long, base_part double, part double, "
-            "rare array<binary>"), "text-scores")
-    rare = parts.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    outside = float(max(total[classes], 1))
-    emission = F.when(n > 0, F.log10((1 - unseen) * n / outside)).otherwise(math.log10(unseen / (v_all + 1)))
-    looked_up = rare.join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * (F.log10(n + 1) - base_room)).alias("base_rest"),
-        F.sum(F.col("times") * emission).alias("rest"))
-    zero = F.lit(0)
-    return parts.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", zero)).alias("n_known"),
-        F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("base_rest", zero)).alias("base_score"),
-        (F.col("part") + F.coalesce("rest", zero)).alias("score"))
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                    F.coalesce(training, F.lit(False)).alias("learned"), "text")
+        .mapInArrow(first_classes, f"row long, doc_id {id_type}, learned boolean, {fields}, rare array<binary>"), "text-words")
+    looked_up = parts.select("row", F.explode(F.array_distinct("rare")).alias("key")).join(words, "key").groupBy("row").agg(
+        F.collect_list(F.struct("key", "n", "class")).alias("found"))
+    paths = stored(
+        parts.join(looked_up, "row", "left").mapInArrow(all_classes, f"doc_id {id_type}, learned boolean, {fields}"),
+        "text-classes")
+    start = frequent.value.get(END, (0, classes))[1]
+    between = _transitions(paths.where("learned"), start, classes + 1)
+    rate, rows, columns = once / (n_all + 1), between.sum(1), between.sum(0)
+    between[:, classes] += rate * rows
+    between[classes] += rate * columns
+    share = (between.sum(0) + 0.1) / (between.sum() + 0.1 * (classes + 1))
+    after = np.log10((between + 50 * share) / (between.sum(1, keepdims=True) + 50))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(bytes((start,)) + x, np.uint8) for x in batch.column("path").to_pylist()]
+            score = [float(after[x[:-1], x[1:]].sum()) + w for x, w in zip(ids, batch.column("within").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(x) - 1 for x in ids], pa.int64()), batch.column("n_known"),
+                 pa.array([n_all] * len(ids), pa.int64()), batch.column("base_score"), pa.array(score, pa.float64())],
+                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return paths.mapInArrow(
+        scores, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def is_held_out() -> Column:

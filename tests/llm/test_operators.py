@@ -186,6 +186,20 @@ def test_class_model_learns_the_alternation(spark):
     assert got[1]["score"] > got[1]["base_score"] and got[3]["n_tokens"] == 1
 
 
+def test_class_model_gives_rare_words_a_class(spark, monkeypatch):
+    # Made-up text in which words of two kinds alternate, 30% of them rare ones.
+    rng = np.random.default_rng(3)
+    text = " ".join(f"{'ab'[i % 2]}{rng.integers(5, 35) if rng.random() < 0.3 else rng.integers(5)}" for i in range(6000))
+    monkeypatch.setattr(class_lm, "CLUSTERED_WORDS", 10)
+    monkeypatch.setattr(class_lm, "FREQUENT_WORDS", 20)
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = class_lm.score_texts(docs, F.lit(True), classes=2).first()
+    # Knowing the kind of each word leaves 1.2 digits a word.
+    assert got["n_known"] == got["n_tokens"] == 6001 and got["score"] / 6001 > -1.25
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='cookie-notice'>We use</div>"
             "<article><h1>A &amp; B</h1><p>One\n two<br><p>Three<div class=comments><p>Reader</div></article>"
