@@ -186,11 +186,11 @@ def fit_quality(docs: DataFrame, good_ids: DataFrame, fit_documents: int = FIT_D
     ``doc_id``. Unlabelled ones are taken from all documents.
     """
     known = good_ids.select("doc_id", _place(1).alias("place")).where("doc_id is not null")
-    # Few enough ids to send to every task, so that no text moves to meet them.
+    # At most ``fit_documents`` ids go to every task, so that no text moves to meet them.
     chosen = known.orderBy("place").limit(fit_documents).distinct().toPandas()
     session = docs.sparkSession
     picked = session.createDataFrame(chosen, known.schema) if len(chosen) else known.limit(0)
-    good = docs.select("doc_id", "text").join(picked, "doc_id")
+    good = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     share = int(_PLACES * min(1.0, fit_documents / max(1, docs.count())))
     unlabelled = docs.select(_place(2).alias("place"), "text").where(F.col("place") <= share)
     return fit_features(_features_of(good, fit_documents), _features_of(unlabelled, fit_documents))
