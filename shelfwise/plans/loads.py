@@ -12,6 +12,7 @@ intact and a restart resumes from the last published state.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def _order_month() -> Column:
     return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")).alias("order_month")
 
 
+def _totals(parts: dict[str, dict]) -> dict:
+    """What a version's note says of the whole fact; its mark is the newest creation time."""
+    newest = [_ts(part["newest"]) for part in parts.values() if part["newest"] is not None]
+    return {
+        "row_count": sum(part["rows"] for part in parts.values()),
+        "mark_after": max(newest, default=incremental.MARK_FLOOR),
+        "parts": parts,
+    }
+
+
 def extract_times(changes: DataFrame) -> list[_dt.datetime]:
     """The job's schedule: the distinct extraction times of the change feed."""
     return incremental.read_times(changes)
@@ -81,36 +92,39 @@ class ItemFactJob:
     def fact(self) -> DataFrame:
         return self.store.read(FACT_TABLE)
 
-    def _stage_months(self, fact: DataFrame) -> tuple[str, dict[str, dict], _dt.datetime | None]:
-        """Write fact rows as one part per order month.
+    def _stage_months(self, fact: DataFrame) -> tuple[str, dict[str, dict]]:
+        """Write fact rows as one part per order month; returns the folder and the parts.
 
-        Returns the folder, each month's part with its row count, and the
-        newest creation time. Rows are rebalanced by month first, so that a
-        task writes few files and a large month is spread over several tasks.
+        Rows are rebalanced by month first, so that a task writes few files and
+        a large month is spread over several tasks. Each part notes its row
+        count, its range of item keys and its newest creation time.
         """
         monthly = fact.select("*", _order_month())
         path = self.store.stage(monthly.hint("rebalance", F.col("order_month")), FACT_TABLE, ["order_month"])
         found = (
             self.store.read_path(path, monthly.schema)
             .groupBy("order_month")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("item_created_at").alias("newest"))
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.min(KEY).alias("first_key"),
+                F.max(KEY).alias("last_key"),
+                F.max("item_created_at").alias("newest"),
+            )
             .collect()
         )
-        parts = {r["order_month"]: {"path": f"{path}/order_month={r['order_month']}", "rows": r["rows"]} for r in found}
+        parts = {}
+        for row in found:
+            part = row.asDict()
+            month = part.pop("order_month")
+            parts[month] = {"path": f"{path}/order_month={month}", **part}
         if not parts:
             path = self.store.stage(fact.limit(0), FACT_TABLE)
-        return path, parts, max((r["newest"] for r in found if r["newest"] is not None), default=None)
+        return path, parts
 
     def build_full(self, items: DataFrame | None = None, extracted_at=None) -> dict:
         """Create or fully refresh the stored fact from a source state."""
-        path, parts, newest = self._stage_months(self.models(items).fct_order_items)
-        note = {
-            "kind": "full",
-            "extracted_at": extracted_at,
-            "row_count": sum(part["rows"] for part in parts.values()),
-            "mark_after": newest if newest is not None else incremental.MARK_FLOOR,
-            "parts": parts,
-        }
+        path, parts = self._stage_months(self.models(items).fct_order_items)
+        note = {"kind": "full", "extracted_at": extracted_at, **_totals(parts)}
         self.store.publish(FACT_TABLE, path, note)
         return note
 
@@ -134,31 +148,19 @@ class ItemFactJob:
         done = _ts(latest["note"].get("extracted_at"))
         if done is not None and extracted_at is not None and extracted_at <= done:
             return None
-        prev = self.store.read_version(latest)
-        mark = _ts(latest["note"].get("mark_after"))
-        if mark is None:
-            mark_raw = prev.agg(F.max("item_created_at")).collect()[0][0]
-            mark = mark_raw if mark_raw is not None else incremental.MARK_FLOOR
+        path, parts, mark = self._stored_months(latest)
+        before = _totals(parts)["row_count"]
         fresh = items.where(F.col("created_at") > ntz_literal(mark))
         batch = self.models(fresh).fct_order_items.distinct()
-        batch = self.store.read_path(self.store.stage(batch, "batches"))
-        counted = batch.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(KEY).alias("keyed"),
-            F.max("item_created_at").alias("newest"),
-        ).collect()[0]
-        prev_count = latest["note"].get("row_count")
-        if prev_count is None:
-            prev_count = prev.count()
-        path, parts = latest["path"], latest["note"].get("parts")
+        batch = self.store.read_path(self.store.stage(batch, "batches"), batch.schema)
+        counted = batch.agg(F.count(F.lit(1)).alias("rows"), F.count(KEY).alias("keyed")).collect()[0]
         if counted["rows"]:
-            path, parts = self._stage_upsert(prev, parts, batch)
-        row_count = prev_count if parts is None else sum(part["rows"] for part in parts.values())
+            path, parts = self._stage_upsert(parts, batch)
+        totals = _totals(parts)
         # Every batch key either replaces all target rows holding it (no change
         # in row count) or is inserted once, so the growth counts the inserts.
         unkeyed = counted["rows"] - counted["keyed"]
-        inserted = row_count - prev_count - unkeyed
-        newest = counted["newest"]
+        inserted = totals["row_count"] - before - unkeyed
         note = {
             "kind": "incremental",
             "extracted_at": extracted_at,
@@ -166,28 +168,95 @@ class ItemFactJob:
             "batch_rows": counted["rows"],
             "keys_replaced": counted["keyed"] - inserted,
             "keys_inserted": inserted,
-            "mark_after": newest if newest is not None and newest > mark else mark,
-            "row_count": row_count,
-            "parts": parts,
+            **totals,
         }
         return path, note
 
-    def _stage_upsert(
-        self, prev: DataFrame, parts: dict[str, dict] | None, batch: DataFrame
-    ) -> tuple[str, dict[str, dict]]:
+    def _stored_months(self, version: dict) -> tuple[str, dict[str, dict], _dt.datetime]:
+        """Folder, month parts and mark of a version; a fact copied from elsewhere is first split by month."""
+        path, parts = version["path"], version["note"].get("parts")
+        if parts is None:
+            path, parts = self._stage_months(self.store.read_version(version))
+        return path, parts, _totals(parts)["mark_after"]
+
+    def _read_months(self, parts: dict[str, dict], schema: T.StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.store.read_path([part["path"] for part in parts.values()], schema)
+
+    def _months_holding(self, parts: dict[str, dict], keys: DataFrame) -> set[str]:
+        """The months in which rows of the given item keys are stored.
+
+        Only months whose key range holds one of the keys are looked at, and of
+        those only the key column. Keys are issued roughly in the order of
+        creation, so a small batch leaves most months unread.
+        """
+        spans = [{"month": m, "lo": p["first_key"], "hi": p["last_key"]} for m, p in parts.items()]
+        ranges = F.from_json(F.lit(json.dumps(spans)), "array<struct<month:string,lo:bigint,hi:bigint>>")
+        near = F.filter(ranges, lambda r: F.col(KEY).between(r["lo"], r["hi"]))
+        months = {r[0] for r in keys.select(F.explode(near["month"])).distinct().collect()}
+        schema = T.StructType([T.StructField(KEY, T.LongType()), T.StructField("order_date", T.DateType())])
+        stored = self._read_months({m: parts[m] for m in months}, schema)
+        held = stored.join(keys.select(KEY), KEY, "left_semi").select(_order_month()).distinct()
+        return {r[0] for r in held.collect()}
+
+    def _stage_upsert(self, parts: dict[str, dict], batch: DataFrame) -> tuple[str, dict[str, dict]]:
         """Write the months that a batch touches; returns the folder and all parts of the next version."""
-        target, kept = prev, {}
-        if parts is not None:
-            held = prev.select(KEY, _order_month()).join(batch.select(KEY), KEY, "left_semi")
-            touched = {
-                r["order_month"]
-                for r in held.select("order_month").union(batch.select(_order_month())).distinct().collect()
-            }
-            stored = [part["path"] for month, part in parts.items() if month in touched]
-            target = self.store.read_path(stored, prev.schema) if stored else prev.limit(0)
-            kept = {month: part for month, part in parts.items() if month not in touched}
-        path, written, _ = self._stage_months(incremental.upsert(target, batch, KEY))
-        return path, kept | written
+        touched = self._months_holding(parts, batch) | {
+            r[0] for r in batch.select(_order_month()).distinct().collect()}
+        target = self._read_months({m: p for m, p in parts.items() if m in touched}, batch.schema)
+        path, written = self._stage_months(incremental.upsert(target, batch, KEY))
+        return path, {m: p for m, p in parts.items() if m not in touched} | written
+
+    def reload(self, keys: DataFrame, rows: DataFrame, kind: str, **about) -> None:
+        """Replace all stored rows of the given item keys by ``rows`` and publish the result.
+
+        ``rows`` are fact rows of these keys only; a key without any disappears.
+        Removed and added rows are compared as multisets first. Months where
+        they are the same keep their files, and if all are, nothing is written.
+        ``kind`` and ``about`` go into the version's note.
+        """
+        latest = self.store.latest(FACT_TABLE)
+        path, parts, _ = self._stored_months(latest)
+        held = self._months_holding(parts, keys)
+        old = self._read_months({m: parts[m] for m in held}, rows.schema).join(keys, KEY, "left_semi")
+        signed = rows.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        changed = signed.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        touched = {r[0] for r in changed.select(_order_month()).distinct().collect()}
+        if touched:
+            stored = self._read_months({m: p for m, p in parts.items() if m in touched}, rows.schema)
+            added = rows.where(_order_month().isin(sorted(touched)))
+            path, written = self._stage_months(stored.join(keys, KEY, "left_anti").unionByName(added))
+            parts = {m: p for m, p in parts.items() if m not in touched} | written
+        elif not about:
+            return
+        kept = {"extracted_at": latest["note"].get("extracted_at")}
+        self.store.publish(FACT_TABLE, path, {"kind": kind, **kept, **about, **_totals(parts)})
+
+    def backfill(self, items: DataFrame, first: _dt.date, last: _dt.date) -> None:
+        """Load every item again that has a stored or a current row dated in a window.
+
+        ``items`` is the order-item source as it is now. All stored rows of such
+        an item give way to all its current rows, wherever these are dated, so
+        an item that moved into or out of the window is neither lost nor doubled.
+        Items without a row in the window stay as stored.
+        """
+        latest = self.store.latest(FACT_TABLE)
+        _, parts, _ = self._stored_months(latest)
+        near = {m: p for m, p in parts.items() if f"{first:%Y-%m}" <= m <= f"{last:%Y-%m}"}
+        inside = F.col("order_date").between(first, last)
+        schema = T.StructType([T.StructField(KEY, T.LongType()), T.StructField("order_date", T.DateType())])
+        stored = self._read_months(near, schema).where(inside).select(KEY)
+        start, end = (_dt.datetime.combine(day, _dt.time()) for day in (first, last + _dt.timedelta(days=1)))
+        created = (F.col("created_at") >= ntz_literal(start)) & (F.col("created_at") < ntz_literal(end))
+        wanted = items.where(created).select(F.col("id").alias(KEY)).union(stored).distinct()
+        wanted = items.join(wanted.withColumnRenamed(KEY, "id"), "id", "left_semi").select(*items.columns)
+        rows = self.models(wanted).fct_order_items
+        rows = self.store.read_path(self.store.stage(rows, "batches"), rows.schema)
+        # An item whose only row in the window has no order is no fact row, and so no reason to load it again.
+        keys = rows.where(inside).select(KEY).union(stored).distinct()
+        keys = self.store.read_path(self.store.stage(keys, "batches"), keys.schema)
+        self.reload(keys, rows.join(keys, KEY, "left_semi").select(*rows.columns), "backfill")
 
     def commit(self, staged: tuple[str, dict] | None) -> None:
         if staged is not None:
@@ -270,6 +339,25 @@ def fct_order_items_empty_target(spark: SparkSession, location: str) -> DataFram
     return job.fact()
 
 
+BACKFILL_WINDOW = (_dt.date(2026, 1, 1), _dt.date(2026, 6, 30))
+
+
+def item_fact_backfill(
+    spark: SparkSession, location: str, window: tuple[_dt.date, _dt.date] = BACKFILL_WINDOW
+) -> DataFrame:
+    """The fact of one incremental run, repaired for a window of order dates.
+
+    Late, undated and changed items that the mark filter missed are loaded from
+    the current source, without a full refresh.
+    """
+    job = _job(spark, location, "item_fact_backfill")
+    job.build_full()
+    times = extract_times(job.changes)
+    job.run(job.current_items(), times[-1] if times else None)
+    job.backfill(job.current_items(), *window)
+    return job.fact()
+
+
 def item_fact_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """The fact rebuilt in full over the current source, replacing the stored state."""
     job = _job(spark, location, "item_fact_full_refresh")
@@ -406,6 +494,16 @@ FCT_ORDER_ITEMS_EMPTY_TARGET_SQL = with_models(
     "SELECT * FROM chg_batch WHERE item_created_at > TIMESTAMP '1900-01-01'", extra=_CHANGE_BATCH_CTES
 )
 ITEM_FACT_FULL_REFRESH_SQL = with_models("SELECT * FROM cur_fact", extra=_CURRENT_FACT_CTES)
+ITEM_FACT_BACKFILL_SQL = with_models(
+    """SELECT * FROM inc_fact WHERE order_item_key NOT IN (SELECT order_item_key FROM reloaded)
+    UNION ALL
+    SELECT * FROM cur_fact WHERE order_item_key IN (SELECT order_item_key FROM reloaded)""",
+    extra=_CURRENT_FACT_CTES
+    + """,
+reloaded AS (
+    SELECT order_item_key FROM (SELECT * FROM inc_fact UNION ALL SELECT * FROM cur_fact)
+    WHERE order_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30')""",
+)
 INCREMENTAL_MISSED_CHANGES_SQL = with_models(
     """SELECT order_item_key,
            CASE WHEN NOT has_inc THEN 'missing' WHEN NOT has_full THEN 'unexpected' ELSE 'stale' END

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions.calendar import ntz_literal
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
@@ -90,7 +92,7 @@ class TableStore:
         """
         log = self.commits(name)
         entries = []
-        for row in log.orderBy("seq").collect() if log is not None else []:
+        for row in sorted(log.collect(), key=lambda r: r["seq"]) if log is not None else []:
             found = row.asDict()
             found["note"] = json.loads(found["note"]) if found["note"] else {}
             entries.append(found)
@@ -117,16 +119,15 @@ class TableStore:
         """Make a staged version the current one by appending it to the log."""
         current = self.latest(name)
         seq = 0 if current is None else current["seq"] + 1
-        row = (
-            seq,
-            path.rsplit("/", 1)[-1],
-            path,
-            _dt.datetime.now(),
-            json.dumps(note or {}, default=str, sort_keys=True),
-        )
-        self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path(name)
-        )
+        row = {
+            "seq": F.lit(seq).cast("long"),
+            "version": F.lit(path.rsplit("/", 1)[-1]),
+            "path": F.lit(path),
+            "committed_at": ntz_literal(_dt.datetime.now()),
+            "note": F.lit(json.dumps(note or {}, default=str, sort_keys=True)),
+        }
+        one = self.spark.range(0, 1, numPartitions=1).select(*(row[c].alias(c) for c in _COMMIT_SCHEMA.names))
+        one.write.mode("append").parquet(self._log_path(name))
         return seq
 
     def write(

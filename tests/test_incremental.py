@@ -154,3 +154,30 @@ def test_an_empty_batch_writes_no_part(spark, loaded):
     second = loaded.store.latest("fct_order_items")
     assert second["seq"] == first["seq"] + 1
     assert (second["path"], second["note"]["parts"]) == (first["path"], first["note"]["parts"])
+
+
+def test_a_backfill_repairs_its_window_and_nothing_else(spark):
+    """Made-up history: 20 is dated into the window later, 21 out of it, 22 vanishes, 23 is stale outside it."""
+    march, june, may = dt.datetime(2025, 3, 5), dt.datetime(2025, 6, 5), dt.datetime(2025, 5, 5)
+
+    def source(*rows):
+        return write_shop(spark, items=[item(i, order, 1, 10, status, "5.00", at) for i, order, status, at in rows])
+
+    steady = [(24, 100, "Complete", march), (25, 100, "Complete", may)]
+    state = job_folder(spark, "test_backfill")
+    first = source((20, 100, "Shipped", june), (21, 100, "Shipped", march), (22, 100, "Shipped", march),
+                   (23, 100, "Shipped", june), *steady)
+    ItemFactJob(spark, first, state).build_full()
+    now = source((20, 100, "Complete", march), (20, 100, "Complete", march), (21, 100, "Complete", june),
+                 (23, 100, "Complete", june), (26, 100, "Late", march), (27, 999, "Orphan", march), *steady)
+    job = ItemFactJob(spark, now, state)
+    before = job.store.latest("fct_order_items")["note"]["parts"]
+    job.backfill(job.sources["order_items"], dt.date(2025, 3, 1), dt.date(2025, 5, 31))
+    found = sorted((r["order_item_key"], r["item_status"], r["order_date"].month) for r in job.fact().collect())
+    assert found == [(20, "Complete", 3), (20, "Complete", 3), (21, "Complete", 6), (23, "Shipped", 6),
+                     (24, "Complete", 3), (25, "Complete", 5), (26, "Late", 3)]
+    last = job.store.latest("fct_order_items")
+    assert last["note"]["parts"]["2025-05"] == before["2025-05"]
+    assert last["note"]["parts"]["2025-03"] != before["2025-03"]
+    job.backfill(job.sources["order_items"], dt.date(2025, 3, 1), dt.date(2025, 5, 31))
+    assert job.store.latest("fct_order_items") == last
