@@ -48,9 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         spark.createDataFrame(outcome.rows, warehouse.REPORT_SCHEMA).show(50, truncate=False)
         return 0 if outcome.ok else 1
     if args.command == "gate":
-        row = warehouse.promote_if_clean(spark, args.sources, args.dev, args.prod)
-        spark.createDataFrame([row], warehouse.GATE_SCHEMA).show(truncate=False)
-        return 0 if row[3] else 1
+        found = warehouse.release(spark, args.sources, args.dev, args.prod)
+        warehouse.gate_report(spark, found).show(truncate=False)
+        return 0 if found.promoted else 1
     if args.command == "audit":
         report = checks.audit_target(spark, args.sources, args.target).collect()
         spark.createDataFrame(report).show(truncate=False)

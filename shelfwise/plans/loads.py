@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,15 +73,51 @@ def extract_times(changes: DataFrame) -> list[_dt.datetime]:
     return incremental.read_times(changes)
 
 
+def _stage_by_month(store: TableStore, fact: DataFrame) -> str:
+    """Write fact rows into one folder per order month.
+
+    Rows are rebalanced by month first, so that a task writes few files and a
+    large month is spread over several tasks.
+    """
+    monthly = fact.select("*", _order_month())
+    return store.stage(monthly.hint("rebalance", F.col("order_month")), FACT_TABLE, ["order_month"])
+
+
+def stage_fact_copy(source: TableStore, target: TableStore) -> tuple[str, dict]:
+    """Copy the stored fact to another target; returns the new version's folder and note.
+
+    Months whose files were already copied for the target's current version
+    stay as they are.
+    """
+    version, held = source.latest(FACT_TABLE), target.latest(FACT_TABLE)
+    parts, done = version["note"]["parts"], held["note"]["parts"] if held else {}
+    same = {m: done[m] for m, part in parts.items() if m in done and done[m]["copied_from"] == part["path"]}
+    changed = {m: part for m, part in parts.items() if m not in same}
+    if changed or not same:
+        rows = source.read_version(version | {"note": {"parts": changed}})
+        path = _stage_by_month(target, rows)
+        changed = {
+            m: part | {"path": f"{path}/order_month={m}", "copied_from": part["path"]} for m, part in changed.items()}
+    else:
+        path = held["path"]
+    return path, {"kind": "copy", **_totals(same | changed)}
+
+
 class ItemFactJob:
     """The scheduled incremental load of the item fact, stored under ``state``."""
 
-    def __init__(self, spark: SparkSession, location: str, state: str):
+    def __init__(
+        self, spark: SparkSession, location: str, state: str, sources: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.location = location
         self.store = TableStore(spark, state)
-        self.sources = load_sources(spark, location)
-        self.changes = read_source(spark, location, "order_item_changes")
+        self.sources = load_sources(spark, location) if sources is None else sources
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The later extracts of the item source; a location without them can still be built."""
+        return read_source(self.spark, self.location, "order_item_changes")
 
     def models(self, items: DataFrame | None = None) -> Models:
         return Models(self.spark, self.location, items=items, sources=self.sources)
@@ -95,14 +132,12 @@ class ItemFactJob:
     def _stage_months(self, fact: DataFrame) -> tuple[str, dict[str, dict]]:
         """Write fact rows as one part per order month; returns the folder and the parts.
 
-        Rows are rebalanced by month first, so that a task writes few files and
-        a large month is spread over several tasks. Each part notes its row
-        count, its range of item keys and its newest creation time.
+        Each part notes its row count, its range of item keys and its newest
+        creation time.
         """
-        monthly = fact.select("*", _order_month())
-        path = self.store.stage(monthly.hint("rebalance", F.col("order_month")), FACT_TABLE, ["order_month"])
+        path = _stage_by_month(self.store, fact)
         found = (
-            self.store.read_path(path, monthly.schema)
+            self.store.read_path(path, fact.select("*", _order_month()).schema)
             .groupBy("order_month")
             .agg(
                 F.count(F.lit(1)).alias("rows"),

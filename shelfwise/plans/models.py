@@ -190,9 +190,9 @@ def upsert_sql(target: str, batch: str) -> str:
 
 
 # The same model graph as SQL common table expressions over the raw tables,
-# used as an independent statement of what each model holds. ``items`` names
-# the relation read as the order-item source.
-def model_ctes(items: str = "order_items") -> str:
+# used as an independent statement of what each model holds. ``items`` and
+# ``products`` name the relations read as these sources.
+def model_ctes(items: str = "order_items", products: str = "products") -> str:
     return f"""
 stg_customers AS (
     SELECT id AS customer_key, first_name, last_name, email, age, gender, city, state,
@@ -207,7 +207,7 @@ stg_order_items AS ({staged_items_sql(items)}),
 stg_products AS (
     SELECT id AS product_key, name AS product_name, brand, category, department, sku, cost,
            retail_price, distribution_center_id AS distribution_center_key
-    FROM products),
+    FROM {products}),
 stg_distribution_centers AS (
     SELECT id AS distribution_center_key, name AS distribution_center_name, latitude, longitude
     FROM distribution_centers),

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators import marts, quality
-from shelfwise.operators.facts import ORDER_MEASURES, order_rollup
+from shelfwise.operators import facts, marts, quality
 from shelfwise.operators.staging import publish_views
 from shelfwise.plans.checks import audit_target, recon_report, require_source_schemas
-from shelfwise.plans.loads import FACT_TABLE, ItemFactJob
+from shelfwise.plans.loads import FACT_TABLE, ItemFactJob, stage_fact_copy
 from shelfwise.plans.models import LINEAGE, Models, with_models
 from shelfwise.sources.storage import TableStore, job_folder
 
@@ -53,25 +52,6 @@ def publish_staging_views(spark: SparkSession, location: str) -> DataFrame:
     return _counts([(n, spark.table(n)) for n in names], "view_name")
 
 
-def _fct_orders_from_stored_fact(m: Models, fact: DataFrame) -> DataFrame:
-    """The order fact rolled up from a full-build item fact already on disk.
-
-    A full build holds exactly the enriched rows, so its roll-up equals the
-    roll-up of enrichment, and the large item-to-order join runs once.
-    """
-    return m.stg_orders.join(order_rollup(fact), "order_key", "left").select(
-        "order_key",
-        "customer_key",
-        "order_date",
-        "order_status",
-        "num_items",
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-        *ORDER_MEASURES,
-    )
-
-
 def run_together(steps: dict[str, Callable[[], object]], threads: int) -> dict[str, object]:
     """Run independent steps as concurrent Spark jobs and return their results.
 
@@ -84,20 +64,16 @@ def run_together(steps: dict[str, Callable[[], object]], threads: int) -> dict[s
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_warehouse(spark: SparkSession, location: str, target: str, threads: int = 4) -> DataFrame:
-    """Stage, build and write every model of the warehouse into ``target``.
+def build_tables(m: Models, target: str, threads: int = 4) -> TableStore:
+    """Build every stored model into ``target``.
 
     The item fact is created in full when the target holds none, and loaded
     incrementally otherwise. Models are written in two waves of concurrent
     jobs: the item fact and the four dimensions, then the order fact and
     the marts, which read the stored item fact and customer dimension.
-    Returns the row count of every object built.
     """
-    require_source_schemas(spark, location)
-    m = Models(spark, location)
-    publish_views(spark, location)
-    store = TableStore(spark, target)
-    items_job = ItemFactJob(spark, location, target)
+    store = TableStore(m.spark, target)
+    items_job = ItemFactJob(m.spark, m.location, target, m.sources)
     full = not store.exists(FACT_TABLE)
 
     def item_fact():
@@ -111,7 +87,8 @@ def build_warehouse(spark: SparkSession, location: str, target: str, threads: in
         first[name] = lambda name=name: store.write(m.model(name), name)
     run_together(first, threads)
     fact, customers = store.read(FACT_TABLE), store.read("dim_customers")
-    orders = _fct_orders_from_stored_fact(m, fact) if full else m.fct_orders
+    # A full build holds exactly the enriched rows, so the large item-to-order join runs once.
+    orders = facts.fct_orders(m.stg_orders, fact) if full else m.fct_orders
     run_together(
         {
             "fct_orders": lambda: store.write(orders, "fct_orders"),
@@ -124,6 +101,17 @@ def build_warehouse(spark: SparkSession, location: str, target: str, threads: in
         },
         threads,
     )
+    return store
+
+
+def build_warehouse(spark: SparkSession, location: str, target: str, threads: int = 4) -> DataFrame:
+    """Stage, build and write every model of the warehouse into ``target``.
+
+    Returns the row count of every object built.
+    """
+    require_source_schemas(spark, location)
+    publish_views(spark, location)
+    store = build_tables(Models(spark, location), target, threads)
     return _counts([(n, spark.table(n)) for n in STAGED] + [(n, store.read(n)) for n in STORED])
 
 
@@ -173,13 +161,14 @@ def _levels() -> list[list[str]]:
 
 
 def build_and_test_into(
-    spark: SparkSession, location: str, target: str, threads: int = 4
+    spark: SparkSession, location: str, target: str, threads: int = 4, full_refresh: bool = False
 ) -> BuildOutcome:
     """Build each model, run its declared tests, and skip what lies downstream of a failure.
 
     Staged models are views; the others are written to ``target`` before
     their tests read them back. An item fact that ``target`` already holds is
-    continued incrementally, so loaded items keep the values they were loaded with. A model with a failing or skipped ancestor
+    continued incrementally, so loaded items keep the values they were loaded
+    with, unless ``full_refresh`` is set. A model with a failing or skipped ancestor
     is neither built nor written, and its tests, like tests referring to a
     skipped model, are reported as skipped. Models of one lineage level are
     built as concurrent jobs, and the level's tests then run as one query
@@ -197,7 +186,7 @@ def build_and_test_into(
     def build(model: str) -> None:
         if model == FACT_TABLE:
             items_job = ItemFactJob(spark, location, target)
-            if store.exists(FACT_TABLE):
+            if store.exists(FACT_TABLE) and not full_refresh:
                 items_job.run(m.sources["order_items"], None)
             else:
                 items_job.build_full()
@@ -254,40 +243,63 @@ GATE_SCHEMA = T.StructType(
 )
 
 
-def promote_if_clean(spark: SparkSession, location: str, dev: str, prod: str) -> tuple:
-    """Build and test in dev; publish dev's tables to prod only when nothing failed.
+@dataclass
+class Release:
+    """What a release found, and whether it was published."""
+
+    tests_failed: int
+    tests_skipped: int
+    checks: dict[str, int]
+    promoted: bool
+
+    @property
+    def checks_failed(self) -> int:
+        return sum(1 for value in self.checks.values() if value)
+
+
+def promote(spark: SparkSession, dev: str, prod: str, threads: int = 4) -> None:
+    """Make prod a copy of the tables stored in dev, all at once.
+
+    Every table is copied before one row publishes them together, so a stop at
+    any point leaves all of prod as it was. Months of the item fact that dev has
+    not rewritten since the last promotion are not copied again.
+    """
+    dev_store, prod_store = TableStore(spark, dev), TableStore(spark, prod)
+
+    def copy(name: str) -> tuple[str, dict]:
+        if name == FACT_TABLE:
+            return stage_fact_copy(dev_store, prod_store)
+        return prod_store.stage(dev_store.read(name), name), {"promoted_from": dev}
+
+    prod_store.publish_together(run_together({name: (lambda name=name: copy(name)) for name in STORED}, threads))
+
+
+def release(spark: SparkSession, location: str, dev: str, prod: str, full_refresh: bool = False) -> Release:
+    """Build and test in dev, audit what it stores, and publish it to prod only when nothing failed.
 
-    The reconciliation reads the tables stored in dev. If failed tests kept
-    the facts from being built, it reports on the models over the source instead.
-    All tables are copied before the first is published, so a copy that fails
-    leaves prod as it was.
+    If failed tests kept the facts from ever being built, the reconciliation
+    reports on the models over the source instead of stored tables.
     """
-    outcome = build_and_test_into(spark, location, dev)
-    tests_failed = sum(1 for r in outcome.rows if r[3] == "fail")
-    tests_skipped = sum(1 for r in outcome.rows if r[3] == "skipped")
-    stored = {"fct_order_items", "fct_orders"} <= set(outcome.built)
+    outcome = build_and_test_into(spark, location, dev, full_refresh=full_refresh)
+    status = [r[3] for r in outcome.rows]
+    store = TableStore(spark, dev)
+    stored = all(store.exists(name) for name in ("fct_order_items", "fct_orders"))
     report = audit_target(spark, location, dev) if stored else recon_report(spark, location)
-    checks_failed = report.where(F.col("status") == "FAIL").count()
-    promote = tests_failed == 0 and checks_failed == 0
-    if promote:
-        dev_store, prod_store = TableStore(spark, dev), TableStore(spark, prod)
-        copies = run_together(
-            {
-                name: (lambda name=name: prod_store.stage(dev_store.read(name), name))
-                for name in outcome.built
-                if name not in STAGED
-            },
-            4,
-        )
-        for name, path in copies.items():
-            prod_store.publish(name, path, {"promoted_from": dev})
-    return tests_failed, tests_skipped, checks_failed, promote
+    found = Release(status.count("fail"), status.count("skipped"), {r["check"]: r["value"] for r in report.collect()}, False)
+    if found.tests_failed == 0 and found.checks_failed == 0:
+        promote(spark, dev, prod)
+        found.promoted = True
+    return found
+
+
+def gate_report(spark: SparkSession, found: Release) -> DataFrame:
+    row = (found.tests_failed, found.tests_skipped, found.checks_failed, found.promoted)
+    return spark.createDataFrame([row], GATE_SCHEMA)
 
 
 def release_gate(spark: SparkSession, location: str) -> DataFrame:
     root = job_folder(spark, "release_gate")
-    row = promote_if_clean(spark, location, f"{root}/dev", f"{root}/prod")
-    return spark.createDataFrame([row], GATE_SCHEMA)
+    return gate_report(spark, release(spark, location, f"{root}/dev", f"{root}/prod"))
 
 
 def stored_fact_roundtrip(spark: SparkSession, location: str) -> DataFrame:

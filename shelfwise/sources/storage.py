@@ -64,7 +64,8 @@ class TableStore:
     ``<root>/<name>/<version>/`` holds the data of each version and
     ``<root>/<name>/commits/`` the append-only log of published versions.
     A version may consist of parts that lie in the folders of several versions,
-    so that a new version rewrites only the parts that change.
+    so that a new version rewrites only the parts that change. Versions of several
+    tables can be published by one row, in the log ``<root>/releases/``.
     A table has one writing job at a time (its schedule); any number of
     jobs may read it, and a new process always reads the log from storage.
     """
@@ -73,30 +74,28 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/commits"
+    def _log(self, name: str) -> list[dict]:
+        """The rows of a commit log, or none if it doesn't exist yet.
 
-    def commits(self, name: str) -> DataFrame | None:
+        A log holds one short row per write. It is read from storage each time,
+        so versions that other processes publish are seen at once.
+        """
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path(name))
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{name}").collect()
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
-                return None
+                return []
             raise
+        return [row.asDict() | {"note": json.loads(row["note"] or "{}")} for row in rows]
 
     def history(self, name: str) -> list[dict]:
-        """All published versions, oldest first.
-
-        A commit log holds one short row per write. It is read from storage
-        each time, so versions that other processes publish are seen at once.
-        """
-        log = self.commits(name)
-        entries = []
-        for row in sorted(log.collect(), key=lambda r: r["seq"]) if log is not None else []:
-            found = row.asDict()
-            found["note"] = json.loads(found["note"]) if found["note"] else {}
-            entries.append(found)
-        return entries
+        """All published versions, oldest first."""
+        entries = self._log(f"{name}/commits")
+        for release in self._log("releases"):
+            version = release["note"]["tables"].get(name)
+            if version:
+                entries.append(release | version)
+        return sorted(entries, key=lambda e: (e["seq"], e["committed_at"]))
 
     def latest(self, name: str) -> dict | None:
         """The newest published version of a table, or None if it has none."""
@@ -115,21 +114,34 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def publish(self, name: str, path: str, note: dict | None = None) -> int:
-        """Make a staged version the current one by appending it to the log."""
-        current = self.latest(name)
-        seq = 0 if current is None else current["seq"] + 1
+    def _append(self, log: str, seq: int, path: str, note: dict) -> None:
+        """Add one row to a log; it becomes visible as a whole or not at all."""
         row = {
             "seq": F.lit(seq).cast("long"),
             "version": F.lit(path.rsplit("/", 1)[-1]),
             "path": F.lit(path),
             "committed_at": ntz_literal(_dt.datetime.now()),
-            "note": F.lit(json.dumps(note or {}, default=str, sort_keys=True)),
+            "note": F.lit(json.dumps(note, default=str, sort_keys=True)),
         }
         one = self.spark.range(0, 1, numPartitions=1).select(*(row[c].alias(c) for c in _COMMIT_SCHEMA.names))
-        one.write.mode("append").parquet(self._log_path(name))
+        one.write.mode("append").parquet(f"{self.root}/{log}")
+
+    def publish(self, name: str, path: str, note: dict | None = None) -> int:
+        """Make a staged version the current one by appending it to the log."""
+        current = self.latest(name)
+        seq = 0 if current is None else current["seq"] + 1
+        self._append(f"{name}/commits", seq, path, note or {})
         return seq
 
+    def publish_together(self, versions: dict[str, tuple[str, dict]]) -> None:
+        """Make staged versions of several tables current at once: all of them or none.
+
+        ``versions`` gives the folder and note of each table.
+        """
+        newest = [found["seq"] for found in map(self.latest, versions) if found]
+        tables = {name: {"path": path, "note": note} for name, (path, note) in versions.items()}
+        self._append("releases", max(newest, default=-1) + 1, self.root, {"tables": tables})
+
     def write(
         self,
         df: DataFrame,

@@ -47,11 +47,11 @@ def test_a_failing_test_skips_every_downstream_model(spark):
 
 def test_promotion_only_when_nothing_fails(spark):
     root = job_folder(spark, "test_gate")
-    dirty = warehouse.promote_if_clean(spark, write_shop(spark), f"{root}/a/dev", f"{root}/a/prod")
-    assert dirty[0] > 0 and dirty[3] is False
+    dirty = warehouse.release(spark, write_shop(spark), f"{root}/a/dev", f"{root}/a/prod")
+    assert dirty.tests_failed > 0 and not dirty.promoted
     assert not TableStore(spark, f"{root}/a/prod").exists("dim_products")
-    clean = warehouse.promote_if_clean(spark, clean_shop(spark), f"{root}/b/dev", f"{root}/b/prod")
-    assert clean == (0, 0, 0, True)
+    clean = warehouse.release(spark, clean_shop(spark), f"{root}/b/dev", f"{root}/b/prod")
+    assert (clean.tests_failed, clean.tests_skipped, clean.checks_failed, clean.promoted) == (0, 0, 0, True)
     prod = TableStore(spark, f"{root}/b/prod")
     assert prod.read("fct_order_items").count() == 4 and prod.exists("mart_revenue_by_segment")
 
@@ -79,7 +79,7 @@ def test_a_promotion_that_fails_half_way_leaves_prod_unchanged(spark, monkeypatc
 
     monkeypatch.setattr(TableStore, "stage", failing)
     with pytest.raises(OSError):
-        warehouse.promote_if_clean(spark, clean_shop(spark), f"{root}/dev", f"{root}/prod")
+        warehouse.release(spark, clean_shop(spark), f"{root}/dev", f"{root}/prod")
     prod = TableStore(spark, f"{root}/prod")
     assert not any(prod.exists(name) for name in warehouse.STORED)
 
