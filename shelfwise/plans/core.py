@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import marts
+from shelfwise.operators.metrics import metrics_by_all
 from shelfwise.plans.models import Models, calendar_sql, cents_sql, rounded_sql, with_models
 
 
@@ -114,6 +115,20 @@ def revenue_by_channel_and_month(spark: SparkSession, location: str) -> DataFram
     )
 
 
+METRIC_DIMENSIONS = ["traffic_source", "country", "department", "order_year"]
+
+
+def governed_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, margin and order value by every combination of channel, country, department and year.
+
+    Items of unknown customers count under NULL, so every total is complete.
+    """
+    m = Models(spark, location)
+    segment = m.stg_customers.select("customer_key", "traffic_source", "country")
+    rows = m.fct_order_items.withColumn("order_year", F.year("order_date").cast("bigint"))
+    return metrics_by_all(rows.join(segment, "customer_key", "left"), METRIC_DIMENSIONS)
+
+
 def order_fulfilment_lead_times(spark: SparkSession, location: str) -> DataFrame:
     return marts.fulfilment_lead_times(Models(spark, location).stg_orders)
 
@@ -291,6 +306,17 @@ REVENUE_BY_CHANNEL_AND_MONTH_SQL = with_models(
     FROM fct_order_items f JOIN stg_customers c ON f.customer_key = c.customer_key
     GROUP BY 1, 2"""
 )
+GOVERNED_METRICS_SQL = with_models(
+    f"""SELECT concat_ws(',', {", ".join(f"CASE WHEN GROUPING({d}) = 0 THEN '{d}' END" for d in METRIC_DIMENSIONS)})
+               AS grouped_by, {", ".join(METRIC_DIMENSIONS)}, count(*) AS units_sold,
+           count(DISTINCT order_key) AS order_count, CAST(sum(sale_price) AS DECIMAL(22,2)) AS total_revenue,
+           CAST(sum(gross_margin) AS DECIMAL(23,2)) AS total_gross_margin,
+           {rounded_sql(cents_sql("sum(sale_price)"), "count(DISTINCT order_key) * 100", 2)} AS avg_order_value,
+           {rounded_sql(cents_sql("sum(gross_margin)"), cents_sql("sum(sale_price)"), 4)} AS gross_margin_pct
+    FROM (SELECT f.*, c.traffic_source, c.country, CAST(year(f.order_date) AS BIGINT) AS order_year
+          FROM fct_order_items f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key)
+    GROUP BY CUBE ({", ".join(METRIC_DIMENSIONS)})"""
+)
 ORDER_FULFILMENT_LEAD_TIMES_SQL = with_models(
     """SELECT order_status, count(*) AS orders, count(shipped_at) AS shipped_orders,
            avg((epoch_us(shipped_at) - epoch_us(order_created_at)) / 3.6e9) AS avg_hours_to_ship,

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import facts, marts, quality
+from shelfwise.operators.metrics import column_profile
 from shelfwise.operators.staging import publish_views
 from shelfwise.plans.checks import audit_target, recon_report, require_source_schemas
 from shelfwise.plans.loads import FACT_TABLE, ItemFactJob, stage_fact_copy
@@ -120,6 +122,17 @@ def warehouse_build(spark: SparkSession, location: str) -> DataFrame:
     return build_warehouse(spark, location, f"{job_folder(spark, 'warehouse_build')}/dev")
 
 
+def target_profile(store: TableStore) -> DataFrame:
+    """Every column of the tables stored in a target: type, NULLs and approximate distinct values."""
+    return reduce(DataFrame.unionByName, (
+        column_profile(store.read(name)).select(F.lit(name).alias("table_name"), "*") for name in STORED))
+
+
+def warehouse_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Column profile of a full build, for the published documentation."""
+    return target_profile(build_tables(Models(spark, location), f"{job_folder(spark, 'warehouse_profile')}/dev"))
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
