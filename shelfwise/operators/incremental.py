@@ -63,6 +63,26 @@ def overlay_changes(
     return untouched.unionByName(latest.select(*base.columns)).select(*base.columns)
 
 
+def row_digests(source: DataFrame, key: str = "id") -> DataFrame:
+    """Number and digest of each key's rows, which tell whether any of them has changed.
+
+    The digest adds up two 64-bit hashes of every row, so neither the order of
+    rows nor a repeated one is lost. NULLs count as values of their columns.
+    """
+    columns = [c for c in source.columns if c != key]
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    hashes = [F.xxhash64(F.lit(salt), nulls, *columns).cast("decimal(20,0)") for salt in (1, 2)]
+    return source.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(h).alias(f"digest_{i}") for i, h in enumerate(hashes)))
+
+
+def changed_keys(now: DataFrame, before: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose rows are new, changed or gone, from the digests of two source states."""
+    state = [F.struct(*(F.col(f"{side}.{c}") for c in now.columns if c != key)) for side in ("now", "before")]
+    both = now.alias("now").join(before.alias("before"), key, "full")
+    return both.where(~state[0].eqNullSafe(state[1])).select(key)
+
+
 def high_water_mark(target: DataFrame, ts_col: str) -> Column:
     """The greatest ``ts_col`` of the target as a scalar subquery, or 1900-01-01."""
     floor = ntz_literal(MARK_FLOOR).cast(target.schema[ts_col].dataType)

@@ -156,10 +156,10 @@ class ItemFactJob:
             path = self.store.stage(fact.limit(0), FACT_TABLE)
         return path, parts
 
-    def build_full(self, items: DataFrame | None = None, extracted_at=None) -> dict:
-        """Create or fully refresh the stored fact from a source state."""
+    def build_full(self, items: DataFrame | None = None, extracted_at=None, **about) -> dict:
+        """Create or fully refresh the stored fact from a source state; ``about`` goes into its note."""
         path, parts = self._stage_months(self.models(items).fct_order_items)
-        note = {"kind": "full", "extracted_at": extracted_at, **_totals(parts)}
+        note = {"kind": "full", "extracted_at": extracted_at, **about, **_totals(parts)}
         self.store.publish(FACT_TABLE, path, note)
         return note
 
@@ -293,6 +293,30 @@ class ItemFactJob:
         keys = self.store.read_path(self.store.stage(keys, "batches"), keys.schema)
         self.reload(keys, rows.join(keys, KEY, "left_semi").select(*rows.columns), "backfill")
 
+    def sync(self, items: DataFrame) -> None:
+        """Load exactly the items whose source rows are new, changed or gone since the last sync.
+
+        Each version of the fact names the digests of the source it was loaded
+        from, so both move on together or not at all. Nothing is missed for being
+        late, undated or changed after its creation; items that are unchanged keep
+        what they were loaded with. A fact without such digests is built in full.
+        """
+        digests = incremental.row_digests(items)
+        path = self.store.stage(digests, "source_digests")
+        latest = self.store.latest(FACT_TABLE)
+        known = latest["note"].get("digests") if latest else None
+        if known is None:
+            self.build_full(items, digests=path)
+            return
+        now, before = (self.store.read_path(p, digests.schema) for p in (path, known))
+        changed = incremental.changed_keys(now, before)
+        changed = self.store.read_path(self.store.stage(changed, "batches"), changed.schema)
+        if changed.isEmpty():
+            return
+        rows = self.models(items.join(changed, "id", "left_semi").select(*items.columns)).fct_order_items
+        rows = self.store.read_path(self.store.stage(rows, "batches"), rows.schema)
+        self.reload(changed.withColumnRenamed("id", KEY), rows, "sync", digests=path)
+
     def commit(self, staged: tuple[str, dict] | None) -> None:
         if staged is not None:
             self.store.publish(FACT_TABLE, *staged)

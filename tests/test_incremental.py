@@ -181,3 +181,26 @@ def test_a_backfill_repairs_its_window_and_nothing_else(spark):
     assert last["note"]["parts"]["2025-03"] != before["2025-03"]
     job.backfill(job.sources["order_items"], dt.date(2025, 3, 1), dt.date(2025, 5, 31))
     assert job.store.latest("fct_order_items") == last
+
+
+def test_a_sync_loads_what_changed_and_keeps_the_cost_of_the_rest(spark):
+    state = job_folder(spark, "test_sync")
+    ItemFactJob(spark, write_shop(spark), state).sync(ItemFactJob(spark, write_shop(spark), state).sources["order_items"])
+    dearer = [p[:6] + (p[6] + d("1.00"),) + p[7:] for p in PRODUCTS]
+    job = ItemFactJob(spark, write_shop(spark, items=next_source_items(), products=dearer), state)
+    job.sync(job.sources["order_items"])
+    fact = {r["order_item_key"]: r for r in job.fact().collect()}
+    # 4 is gone; 7 to 10 are new, tied, late and undated; 1 was returned after its creation.
+    assert sorted(fact) == [1, 2, 3, 6, 7, 8, 9, 10]
+    assert fact[1]["returned_at"] == t(1, 25) and fact[1]["unit_cost"] == Decimal("5.00")
+    assert fact[2]["unit_cost"] == Decimal("30.00")
+    version = job.store.latest("fct_order_items")
+    job.sync(job.sources["order_items"])
+    assert job.store.latest("fct_order_items") == version
+
+
+def test_values_that_move_between_columns_change_the_digest(spark):
+    rows = [(1, "a", None), (2, "a", "b"), (2, "a", "b"), (3, "x", "y"), (4, "gone", None)]
+    moved = [(1, None, "a"), (2, "a", "b"), (3, "x", "y"), (5, "new", None)]
+    now, before = (incremental.row_digests(spark.createDataFrame(r, "id long, a string, b string")) for r in (moved, rows))
+    assert sorted(r["id"] for r in incremental.changed_keys(now, before).collect()) == [1, 2, 4, 5]
