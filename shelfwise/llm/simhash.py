@@ -174,10 +174,13 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> D
     well; another text under the same ``doc_id`` stays, as an id alone does not
     make it a copy. Rows without an id stay if one of them is chosen.
     """
-    chosen = near_duplicates(docs, shingle, distance).where("doc_id <=> component_id")
-    chosen = chosen.select(F.col("component_id").alias("chosen_id"))
-    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    chosen = stored(
+        near_duplicates(docs, shingle, distance).where("doc_id <=> component_id").select("doc_id"), "chosen-documents")
+    # Joined by plain equality, the texts are already dealt out by id when repeats are dropped.
+    named = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    unnamed_chosen = chosen.select(F.bool_or(F.col("doc_id").isNull()).alias("any")).scalar()
+    unnamed = docs.where(F.col("doc_id").isNull() & unnamed_chosen).dropDuplicates(["text"])
+    return named.union(unnamed)
 
 
 def simhash_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
