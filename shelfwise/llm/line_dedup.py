@@ -23,6 +23,10 @@ MAX_WORD_SHARE = 0.25
 _SEPARATORS = r"[\x00-/:-`{-\x7F]+"
 
 
+def _version() -> Column:
+    return F.xxhash64("text").alias("version")
+
+
 def _plain_line(line: Column) -> Column:
     """The lower-cased words of a line with one blank between them."""
     return F.trim(F.regexp_replace(F.lower(line), _SEPARATORS, " "))
@@ -38,10 +42,10 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     ``x`` and ``y`` are hashes of its halves, which together identify it; ``u``
     and ``v`` are the other way to halve an odd number of words.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = docs.select("doc_id", _version(), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Hashing stretches of one string is far cheaper than hashing arrays word by word.
     worded = lines.where(F.col("content").rlike(r"[^\x00-/:-@\[-`{-\x7F]")).select(
-        "doc_id", "line", _plain_line(F.col("content")).alias("plain"))
+        "doc_id", "version", "line", _plain_line(F.col("content")).alias("plain"))
     plain, n, half = F.col("plain"), F.col("n"), F.col("half")
     counted = worded.withColumn(
         "n", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
@@ -54,7 +58,7 @@ def _worded_lines(docs: DataFrame) -> DataFrame:
     # A line meets partners of its own length and of one word less or more.
     odd = n % 2 == 1
     return counted.select(
-        F.struct("doc_id", "line").alias("at"),
+        F.struct("doc_id", "version", "line").alias("at"),
         stretch("first", n - half).alias("x"), stretch("last", half).alias("y"),
         F.when(odd, stretch("first", half)).alias("u"), F.when(odd, stretch("last", n - half)).alias("v"))
 
@@ -64,12 +68,14 @@ def _stretch_hash(side: str, words: Column, text: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
-    """Places (``doc_id``, ``line`` from 0) of lines that repeat an earlier one.
+    """Places (``doc_id``, ``version``, ``line`` from 0) of lines that repeat an earlier one.
 
-    Earlier means a smaller ``doc_id``, or an earlier line of the same
-    document. A line repeats another if their words are equal or one edit apart;
+    ``version`` is a hash of the text, which tells texts of one id apart. Earlier
+    means a smaller ``doc_id``, or an earlier line of the same document; texts that
+    share an id are ordered by version. A line repeats another if their words are equal or one edit apart;
     in lines of fewer than ``min_edit_words`` words, the word that differs must
-    be a small part of the line. Lines without words never repeat anything. Rows that repeat a ``doc_id`` share the places found.
+    be a small part of the line. Lines without words never repeat anything. Rows
+    that repeat a whole text under one id share the places found.
     """
     placed = stored(_worded_lines(docs), "lines")
     firsts = stored(placed.groupBy("x", "y").agg(
@@ -79,7 +85,7 @@ def repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> Dat
         firsts.where("n > 1").select("x", "y", "first_at"), ["x", "y"]).where("at > first_at")
     near = _near_lines(docs, firsts, min_edit_words)
     # All copies of a line that is near an earlier one repeat it as well; they are in ``again``.
-    return again.select("at.doc_id", "at.line").union(near.select("at.doc_id", "at.line"))
+    return again.select("at.*").union(near.select("at.*"))
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, min_edit_words: int) -> DataFrame:
@@ -90,14 +96,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_edit_words: int) -> Data
     halves = firsts.select(F.col("first_at").alias("at"), F.explode(both).alias("half")).where(
         (F.col("half") != nothing[0]) & (F.col("half") != nothing[1]))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
-    suspects = halves.join(shared, "half", "left_semi").select("at.doc_id", "at.line")
+    suspects = halves.join(shared, "half", "left_semi").select("at.*")
     chosen = F.filter(
         F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("content"))),
         lambda x: F.get(F.col("marks"), x["line"]) == "1")
     lines = stored(
-        docs.select("doc_id", "text").join(line_marks(suspects), "doc_id")
-        .select("doc_id", F.explode(chosen).alias("c"))
-        .select(F.struct("doc_id", "c.line").alias("at"), _line_words(F.col("c.content")).alias("words"))
+        docs.select("doc_id", _version(), "text").join(line_marks(suspects), ["doc_id", "version"])
+        .select("doc_id", "version", F.explode(chosen).alias("c"))
+        .select(F.struct("doc_id", "version", "c.line").alias("at"), _line_words(F.col("c.content")).alias("words"))
         .dropDuplicates(["at"]), "suspects")
     pairs = _variant_pairs(lines, min_edit_words)
     later, earlier = lines.toDF("at", "late_words"), lines.toDF("first_at", "early_words")
@@ -150,11 +156,11 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def line_marks(places: DataFrame) -> DataFrame:
-    """``marks`` for each ``doc_id``: an array with "1" at the given lines, "0" before and between them."""
-    found = places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("chosen"))
+    """``marks`` for each text: an array with "1" at the given lines, "0" before and between them."""
+    found = places.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("chosen"))
     gaps = F.transform("chosen", lambda line, k: F.concat(
         F.repeat(F.lit("0"), line - F.coalesce(F.get(F.col("chosen"), k - 1), F.lit(-1)) - 1), F.lit("1")))
-    return found.select("doc_id", F.split(F.array_join(gaps, ""), "").alias("marks"))
+    return found.select("doc_id", "version", F.split(F.array_join(gaps, ""), "").alias("marks"))
 
 
 def without_repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS) -> DataFrame:
@@ -164,19 +170,26 @@ def without_repeated_lines(docs: DataFrame, min_edit_words: int = MIN_EDIT_WORDS
     before becomes empty; NULL and empty texts, blank lines and documents
     without an id are left as they are.
     """
-    marks = line_marks(repeated_lines(docs, min_edit_words)).toDF("marked_id", "line_marks_")
+    marks = line_marks(repeated_lines(docs, min_edit_words))
+    rows = docs.select(F.struct(*docs.columns).alias("row_"), "doc_id", _version())
+    joined = rows.join(marks, ["doc_id", "version"], "left").select("row_.*", F.col("marks").alias(_unused(docs, "marks")))
+    marked = F.col(_unused(docs, "marks"))
     kept = F.array_join(F.filter(
-        F.split("text", "\n"), lambda x, i: F.coalesce(F.get(F.col("line_marks_"), i), F.lit("0")) == "0"), "\n")
-    text = F.when(F.col("line_marks_").isNull(), F.col("text")).otherwise(kept)
-    joined = docs.join(marks, F.col("doc_id") == F.col("marked_id"), "left")
-    changed = joined.withColumn("text", text)
+        F.split("text", "\n"), lambda x, i: F.coalesce(F.get(marked, i), F.lit("0")) == "0"), "\n")
+    changed = joined.withColumn("text", F.when(marked.isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.coalesce(
-            F.when(F.col("line_marks_").isNotNull(), F.length("text")), F.col("n_chars")
-        ).cast(docs.schema["n_chars"].dataType))
+            F.when(marked.isNotNull(), F.length("text")), F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores as it takes to differ from all columns."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
     """All documents, each line kept only where it or a near copy occurs first."""
     return without_repeated_lines(documents(spark, location))

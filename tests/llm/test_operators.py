@@ -49,7 +49,7 @@ def test_passages_of_100_bytes_stay_only_where_they_start_first(docs):
 
 
 def test_lines_one_word_apart_repeat_the_earliest(docs):
-    got = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
+    got = {(r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(docs).collect()}
     assert got == {(2, 0), (3, 0), (6, 2), (8, 0)}
     kept = line_dedup.without_repeated_lines(docs)
     assert kept.columns == docs.columns and kept.count() == len(ROWS)
