@@ -243,6 +243,12 @@ class ItemFactJob:
         path, written = self._stage_months(incremental.upsert(target, batch, KEY))
         return path, {m: p for m, p in parts.items() if m not in touched} | written
 
+    def rows_of(self, keys: DataFrame, version: dict, schema: T.StructType) -> DataFrame:
+        """The rows that a version of the fact holds for the given item keys."""
+        _, parts, _ = self._stored_months(version)
+        held = self._months_holding(parts, keys)
+        return self._read_months({m: parts[m] for m in held}, schema).join(keys, KEY, "left_semi").select(*schema.names)
+
     def reload(self, keys: DataFrame, rows: DataFrame, kind: str, **about) -> None:
         """Replace all stored rows of the given item keys by ``rows`` and publish the result.
 
@@ -253,8 +259,7 @@ class ItemFactJob:
         """
         latest = self.store.latest(FACT_TABLE)
         path, parts, _ = self._stored_months(latest)
-        held = self._months_holding(parts, keys)
-        old = self._read_months({m: parts[m] for m in held}, rows.schema).join(keys, KEY, "left_semi")
+        old = self.rows_of(keys, latest, rows.schema)
         signed = rows.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         changed = signed.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
         touched = {r[0] for r in changed.select(_order_month()).distinct().collect()}

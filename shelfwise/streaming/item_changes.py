@@ -1,26 +1,24 @@
 """Change capture: apply the order-item change feed, read as a stream, to the item fact.
 
-Each micro-batch merges its change rows into the stored set of latest reads
-(one row per item, the newest extract winning whatever order the files
-arrive in), then re-applies that set to the starting fact by keyed upsert.
-Because the merge is idempotent and each batch's result is published under
-its batch id, a restarted stream neither skips nor re-applies a change; the
-checkpoint tells Spark which files were already consumed.
+Each micro-batch adds its change rows to those seen before, and loads the items
+it names again: each gets its newest read, whatever order the files arrive in, or
+the rows it started with if that read has no known order. Only order months in
+which a row changes are written. A batch's result is published under its id, so a
+restarted stream neither skips nor re-applies a change; the checkpoint tells
+Spark which files were already consumed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import incremental
-from shelfwise.plans.loads import INCREMENTAL_UPSERT_SQL
-from shelfwise.plans.models import Models
-from shelfwise.sources.storage import TableStore, job_folder
+from shelfwise.plans.loads import FACT_TABLE, INCREMENTAL_UPSERT_SQL, KEY, ItemFactJob
+from shelfwise.sources.storage import job_folder
 from shelfwise.sources.tables import source_schema, stream_path
 
-KEY = "order_item_key"
-
 
 class ChangeFeedUpsert:
     """The streaming upsert job with its state under one folder."""
@@ -29,26 +27,31 @@ class ChangeFeedUpsert:
         self.spark = spark
         self.location = location
         self.state = state
-        self.store = TableStore(spark, state)
-
-    def start_fact(self) -> DataFrame:
-        if not self.store.exists("start_fact"):
-            self.store.write(Models(self.spark, self.location).fct_order_items, "start_fact")
-        return self.store.read("start_fact")
+        self.job = ItemFactJob(spark, location, state)
+        self.store = self.job.store
+
+    def _seen(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's changes; returns the item keys it names and all changes seen so far."""
+        done = self.store.latest("changes")
+        parts = done["note"]["parts"] if done else {}
+        if str(batch_id) not in parts:
+            path = self.store.stage(changes.distinct(), "changes")
+            parts = parts | {str(batch_id): {"path": path}}
+            self.store.publish("changes", path, {"parts": parts})
+        own = self.store.read_path(parts[str(batch_id)]["path"], changes.schema)
+        return own.select(F.col("id").alias(KEY)).distinct(), self.store.read("changes", changes.schema)
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        done = self.store.latest("fct_order_items")
-        if done is not None and done["note"].get("batch_id", -1) >= batch_id:
+        versions = self.store.history(FACT_TABLE)
+        if versions[-1]["note"].get("batch_id", -1) >= batch_id:
             return
-        start = self.start_fact()
-        seen = changes
-        if self.store.exists("latest_changes"):
-            seen = self.store.read("latest_changes").unionByName(changes)
-        self.store.write(incremental.latest_reads(seen), "latest_changes", note={"batch_id": batch_id})
-        latest = self.store.read("latest_changes").drop("extracted_at")
-        rows = Models(self.spark, self.location, items=latest).fct_order_items.distinct()
-        fact = incremental.upsert(start, rows, KEY)
-        self.store.write(fact, "fct_order_items", note={"batch_id": batch_id})
+        keys, seen = self._seen(changes, batch_id)
+        latest = incremental.latest_reads(seen.join(keys.withColumnRenamed(KEY, "id"), "id", "left_semi"))
+        rows = self.job.models(latest.drop("extracted_at")).fct_order_items.distinct()
+        start = self.job.rows_of(keys, versions[0], rows.schema)
+        loaded = incremental.upsert(start, rows, KEY)
+        loaded = self.store.read_path(self.store.stage(loaded, "batches"), rows.schema)
+        self.job.reload(keys, loaded, "stream", batch_id=batch_id)
 
     def start(self, files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
         """Start the stream; by default it consumes what is available now and stops.
@@ -56,7 +59,8 @@ class ChangeFeedUpsert:
         Pass a trigger such as ``processingTime="5 minutes"`` to keep it
         running as new change files arrive.
         """
-        self.start_fact()
+        if not self.store.exists(FACT_TABLE):
+            self.job.build_full()
         reader = self.spark.readStream.schema(source_schema("order_item_changes"))
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -71,9 +75,7 @@ class ChangeFeedUpsert:
     def run(self, files_per_trigger: int | None = None) -> DataFrame:
         """Consume every change available now, then return the stored fact."""
         self.start(files_per_trigger).awaitTermination()
-        if not self.store.exists("fct_order_items"):
-            return self.start_fact()
-        return self.store.read("fct_order_items")
+        return self.job.fact()
 
 
 def stream_item_changes_upsert(spark: SparkSession, location: str) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfwise.sources.storage import job_folder
 from shelfwise.sources.tables import read_source
 from shelfwise.streaming.daily_revenue import DailyRevenueStream
 from shelfwise.streaming.item_changes import ChangeFeedUpsert
+from tests.fixture_tables import ITEMS, item, t, write_shop
 from tests.helpers import assert_same_rows
 
 
@@ -55,6 +56,17 @@ def test_change_feed_restart_neither_skips_nor_reapplies(spark, small):
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_a_small_batch_leaves_the_files_of_other_months(spark):
+    # Made-up feed: item 2 of January 2024 comes back; the item of March is not named.
+    march = item(20, 100, 1, 10, "Complete", "5.00", t(3, 3))
+    change = (t(4, 1), *item(2, 100, 1, 11, "Returned", "80.01", t(1, 6, 0, 10)))
+    job = ChangeFeedUpsert(spark, write_shop(spark, items=[*ITEMS, march], changes=[change]), job_folder(spark, "test_stream_months"))
+    job.run()
+    first, last = (v["note"]["parts"] for v in job.store.history("fct_order_items"))
+    assert last["2024-03"] == first["2024-03"] and last["2024-01"] != first["2024-01"]
+    assert job.job.fact().where("order_item_key = 2").first()["item_status"] == "Returned"
+
+
 def test_daily_totals_survive_a_restart_without_double_counting(spark, small):
     state = job_folder(spark, "test_daily_restart")
     first = DailyRevenueStream(spark, small, state).run()
