@@ -16,7 +16,6 @@ import json
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,12 +79,10 @@ class TableStore:
         A log holds one short row per write. It is read from storage each time,
         so versions that other processes publish are seen at once.
         """
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{name}").collect()
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return []
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{name}").collect()
         return [row.asDict() | {"note": json.loads(row["note"] or "{}")} for row in rows]
 
     def history(self, name: str) -> list[dict]:
