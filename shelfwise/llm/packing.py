@@ -70,7 +70,8 @@ class WordTokens:
 
     def _learn(self, word: str) -> bytes:
         core = word.rstrip(_MARKS)
-        if core != word and core and core[-1].isalnum():
+        # A last letter can leave a mark of its own in lower case, which belongs to the marks after it.
+        if core != word and core and core[-1].lower()[-1].isalnum():
             ids = self._core(core) + self._core(word[len(core) :])
         else:
             ids = self._core(word)
