@@ -144,7 +144,7 @@ def test_notices_get_the_label_of_the_license_they_name(spark):
         "This work is licensed under the GNU Lesser General Public License version 3": "gpl",
         "Licensed under the Apache License, Version 1.1": "",
         "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 License": "",
+        "This work is licensed under a Creative Commons Attribution 4.0 License": "cc-by",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
         "This work is licensed under the GNU General Public License, either version 3 or later": "gpl,gpl-3.0",
     }
