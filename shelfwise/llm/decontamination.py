@@ -4,19 +4,24 @@ The test items' words form a generalised suffix automaton: one path for every
 run of words that occurs in an item. A document's words walk through it while
 the length of the longest match that ends at each word is tracked. A match of
 ``window`` words or more, or of a whole shorter item, marks its words.
+
+Items are stored in blocks, so that neither the driver nor a task holds more than
+one at a time however large the benchmark is. Each block passes over all documents;
+what the earlier ones found joins the documents before the last pass.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import documents, plain_words
+from shelfwise.llm.tables import documents, plain_words, stored
 
 WINDOW = 13
 COVERAGE = 0.05
@@ -144,50 +149,32 @@ class ItemAutomaton:
         spans.append([start, end])
 
 
-def item_blocks(items: DataFrame, window: int, block_words: int) -> list[list[tuple[str, bytes]]]:
-    """Items in blocks of bounded size, as (item id, text).
+def item_blocks(items: DataFrame, window: int, block_words: int) -> Iterator[list[tuple[str, bytes]]]:
+    """Items in blocks of about ``block_words`` words at most, as (item id, text); read one by one.
 
     A longer item is cut into pieces that overlap by all but one word of a
-    window, so every window stays whole in one piece.
+    window, so every window stays whole in one piece. Equal rows are one item.
+    There is at least one block, which may be empty.
     """
-    blocks, size = [[]], 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    for name, text in rows.toLocalIterator():
-        words = plain_words(text)
-        step = max(block_words - window + 1, 1)
-        for at in range(0, max(len(words) - window + 1, 1), step):
-            piece = words[at : at + step + window - 1]
-            if size and size + len(piece) > block_words:
-                blocks.append([])
-                size = 0
-            blocks[-1].append((name or "", b" ".join(piece)))
-            size += len(piece)
-    return blocks
-
-
-class _Matcher:
-    """Matches documents against all blocks; keeps one automaton in memory."""
-
-    def __init__(self, blocks: list, window: int):
-        self.blocks, self.window = blocks, window
-        self.automaton = lru_cache(maxsize=1)(self._build)
-
-    def _build(self, block: int) -> ItemAutomaton:
-        items = [(name, text.split()) for name, text in self.blocks[block].value]
-        return ItemAutomaton(items, self.window)
-
-    def __call__(self, texts: list[list[bytes]]) -> list[tuple[list[list[int]], set[str]]]:
-        out = [([], set()) for _ in texts]
-        for block in range(len(self.blocks)):
-            automaton = self.automaton(block)
-            for words, (spans, found) in zip(texts, out, strict=True):
-                if block and spans:
-                    more: list[list[int]] = []
-                    automaton.matches(words, more, found)
-                    spans[:] = _merged(spans + more)
-                else:
-                    automaton.matches(words, spans, found)
-        return out
+    step = max(block_words - window + 1, 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = plain_words(text)
+                pieces = [words[at : at + step + window - 1] for at in range(0, max(len(words) - window + 1, 1), step)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name or ""] * len(pieces), pa.string()), pa.array([b" ".join(p) for p in pieces], pa.binary()),
+                     pa.array(map(len, pieces), pa.int64())], names=["item_id", "text", "n_words"])
+
+    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text is not null").distinct()
+    pieces = stored(rows.mapInArrow(run, "item_id string, text binary, n_words long"), "benchmark-pieces")
+    total = pieces.agg(F.sum("n_words")).first()[0] or 0
+    # Blocks that are half full on average leave room for uneven ones.
+    count = 1 if total <= block_words else -(-2 * total // block_words)
+    for block in range(count):
+        chosen = pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
+        yield [(r["item_id"], bytes(r["text"])) for r in chosen.select("item_id", "text").collect()]
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:
@@ -200,9 +187,74 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def _shared_blocks(docs: DataFrame, items: DataFrame, window: int, block_words: int) -> list:
+def _automaton(block: Broadcast, window: int) -> ItemAutomaton:
+    return ItemAutomaton([(name, text.split()) for name, text in block.value], window)
+
+
+def _row_keys() -> list[Column]:
+    return [F.xxhash64("doc_id", "text").alias("key_"), F.xxhash64("text", "doc_id").alias("second_key_")]
+
+
+def _block_hits(docs: DataFrame, block: Broadcast, window: int) -> DataFrame:
+    """Keys, spans and items of the documents in which items of a block occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(block, window)
+        for batch in batches:
+            hits, found = [], []
+            for i, text in enumerate(batch.column(2)):
+                spans, items = _found(automaton, plain_words(text.as_py()))
+                if spans:
+                    hits.append(i)
+                    found.append((spans, items))
+            keys = batch.select([0, 1]).take(pa.array(hits, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*keys.columns, *_found_columns(found)], names=["key_", "second_key_", "spans", "items"])
+
+    return docs.select(*_row_keys(), F.col("text").cast("binary")).mapInArrow(
+        run, f"key_ long, second_key_ long, spans {_SPANS}, items array<string>")
+
+
+def _found(
+    automaton: ItemAutomaton, words: list[bytes], earlier: tuple[list | None, list | None] = (None, None)
+) -> tuple[list[list[int]], list[str]]:
+    """Merged spans and sorted items in a text, with those that earlier blocks found."""
+    spans: list[list[int]] = []
+    items: set[str] = set(earlier[1] or ())
+    automaton.matches(words, spans, items)
+    if earlier[0]:
+        spans = _merged(spans + [[x["start"], x["end"]] for x in earlier[0]])
+    return spans, sorted(items)
+
+
+def _found_columns(found: list[tuple[list[list[int]], list[str]]]) -> list[pa.Array]:
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    return [
+        pa.array([[{"start": a, "end": b} for a, b in spans] for spans, _ in found], pa.list_(span)),
+        pa.array([items for _, items in found], pa.list_(pa.string()))]
+
+
+def _before_last_block(
+    docs: DataFrame, items: DataFrame, window: int, block_words: int
+) -> tuple[DataFrame, Broadcast]:
+    """Each ``row`` of ``docs`` with the ``spans`` and ``items`` that all blocks but the last find, and the last block.
+
+    With one block these two columns are NULL and nothing is joined.
+    """
     context = docs.sparkSession.sparkContext
-    return [context.broadcast(b) for b in item_blocks(items, window, block_words)]
+    hits: list[DataFrame] = []
+    last = None
+    for block in item_blocks(items, window, block_words):
+        if last:
+            hits.append(stored(_block_hits(docs, last, window), "benchmark-hits"))
+            last.destroy()
+        last = context.broadcast(block)
+    row = F.struct("*").alias("row")
+    if not hits:
+        return docs.select(
+            row, F.lit(None).cast(_SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items")), last
+    found = reduce(DataFrame.union, hits).groupBy("key_", "second_key_").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.flatten(F.collect_set("items")).alias("items"))
+    return docs.select(row, *_row_keys()).join(found, ["key_", "second_key_"], "left").select("row", "spans", "items"), last
 
 
 def benchmark_matches(
@@ -215,25 +267,20 @@ def benchmark_matches(
     items that occur). NULL and empty texts have no words; NULL or empty items
     match nothing; items that repeat count once for each distinct id.
     """
-    blocks = _shared_blocks(docs, items, window, block_words)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows, block = _before_last_block(docs.select("doc_id", F.col("text").cast("binary")), items, window, block_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = _Matcher(blocks, window)
+        automaton = _automaton(block, window)
         for batch in batches:
-            texts = [plain_words(t.as_py()) for t in batch.column(1)]
-            found = match(texts)
+            ids, sources = batch.column("row").flatten()
+            texts = [plain_words(t.as_py()) for t in sources]
+            earlier = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
+            found = [_found(automaton, words, e) for words, e in zip(texts, earlier, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(map(len, texts), pa.int64()),
-                    pa.array([[{"start": a, "end": b} for a, b in s] for s, _ in found],
-                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array([sorted(x) for _, x in found], pa.list_(pa.string())),
-                ],
+                [ids, pa.array(map(len, texts), pa.int64()), *_found_columns(found)],
                 names=["doc_id", "n_words", "spans", "items"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, n_words long, spans {_SPANS}, items array<string>")
 
 
@@ -250,17 +297,20 @@ def without_benchmark_passages(
     from any other the marked spans are cut. Documents without a match pass
     unchanged, NULL and empty texts too.
     """
-    blocks = _shared_blocks(docs, items, window, block_words)
+    rows, block = _before_last_block(docs, items, window, block_words)
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = _Matcher(blocks, window)
+        automaton = _automaton(block, window)
         at = columns.index("text")
-        for batch in batches:
+        for whole in batches:
+            batch = pa.RecordBatch.from_arrays(whole.column("row").flatten(), names=columns)
+            earlier = zip(whole.column("spans").to_pylist(), whole.column("items").to_pylist(), strict=True)
             texts = [None if t is None else t.encode() for t in batch.column(at).to_pylist()]
             words = [plain_words(t) for t in texts]
             keep, cut = [], {}
-            for i, (spans, _) in enumerate(match(words)):
+            for i, found_before in enumerate(earlier):
+                spans, _ = _found(automaton, words[i], found_before)
                 hit = sum(b - a for a, b in spans)
                 if not hit or hit / len(words[i]) < coverage:
                     keep.append(i)
@@ -275,7 +325,7 @@ def without_benchmark_passages(
                     batch = batch.set_column(n, batch.schema.field(n), pa.array(sizes, batch.schema.field(n).type))
             yield batch.take(pa.array(keep, pa.int64()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return rows.mapInArrow(run, docs.schema)
 
 
 def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
