@@ -5,8 +5,10 @@ all suffixes of a large corpus would need many times its size, so a sample of
 suffixes stands for the rest: every window of ``length`` bytes is represented by
 the least-hashed gram inside it, which equal windows share wherever they lie.
 Suffixes are sorted in buckets by that gram. Windows next to each other with
-the same representative are compared as one stretch; only where stretches with
-the same gram differ are their windows sorted one by one.
+the same representative are compared as one stretch. Where stretches with the
+same gram differ, a window can only be in two of them if they also agree in the
+bytes left or right of the gram; just the windows on such a side are sorted one
+by one.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import documents, stored
@@ -24,6 +26,7 @@ LENGTH = 100
 _GRAM = 37
 _PIECE = 1 << 20
 _PLACE = np.uint64((1 << 22) - 1)
+_SHORT = np.uint64((1 << 16) - 1)
 _FACTOR = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
@@ -51,7 +54,13 @@ class Hashes:
 
 
 def stretches(piece: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First and last window start, gram hash and content hash of each stretch."""
+    """First window start, gram hash, content hash and ``sides`` of each stretch.
+
+    A window holds either ``half`` bytes left of the gram or nearly as many right
+    of it. ``sides`` packs four 16-bit numbers into one, since there are many
+    stretches: how many windows are of the first and of the second kind, and a
+    short hash of the bytes that all windows of each kind hold.
+    """
     hashes = Hashes(piece)
     at = np.arange(len(piece) - _GRAM + 1)
     grams = hashes.of(at, at + _GRAM)
@@ -63,8 +72,12 @@ def stretches(piece: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[: len(least) - (need - width)], least[need - width :])
     chosen = (least & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
-    last = np.append(first[1:], len(chosen)) - 1
-    return first, last, grams[chosen[first]], hashes.of(first, last + length)
+    end, gram, half = np.append(first[1:], len(chosen)), chosen[first], need // 2
+    n_left = np.clip(gram - half + 1 - first, 0, end - first)
+    left = hashes.of(np.maximum(gram - half, 0), gram + _GRAM)
+    right = hashes.of(gram, np.minimum(gram + _GRAM + need - half, len(piece)))
+    sides = np.stack([n_left, end - first - n_left, left & _SHORT, right & _SHORT], 1).astype("<u2").view("<i8")[:, 0]
+    return first, grams[gram], hashes.of(first, end - 1 + length), sides
 
 
 def _pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -89,16 +102,33 @@ def _sampled(rows: DataFrame, length: int) -> DataFrame:
                 which, found = [], [[], [], [], []]
                 for i, text in enumerate(batch.column("text")):
                     for at, piece in _pieces(text.as_py(), length):
-                        first, last, gram, content = stretches(piece, length)
+                        first, gram, content, sides = stretches(piece, length)
                         which.append(np.full(len(first), i))
-                        for out, x in zip(found, (first + at, last + at, gram.view(np.int64), content.view(np.int64))):
+                        for out, x in zip(found, (first + at, gram.view(np.int64), content.view(np.int64), sides)):
                             out.append(x)
                 i = pa.array(_joined(which, np.int64))
-                yield _table("doc_id version first last gram content", [
+                yield _table("doc_id version first gram content sides", [
                     batch.column("doc_id").take(i), batch.column("version").take(i),
                     *(_joined(x, np.int64) for x in found)])
 
-    return rows.mapInArrow(run, "doc_id long, version long, first long, last long, gram long, content long")
+    return rows.mapInArrow(run, "doc_id long, version long, first long, gram long, content long, sides long")
+
+
+def _side(number: int) -> Column:
+    """One of the four numbers in ``sides``."""
+    return F.shiftrightunsigned("sides", 16 * number).bitwiseAND(0xFFFF)
+
+
+def _shared_sides(unclear: DataFrame) -> DataFrame:
+    """The windows of each stretch on sides whose bytes another stretch with the same gram has too."""
+    middle = F.col("first") + _side(0)
+    sides = F.array(
+        F.struct(F.lit("left").alias("side"), _side(2).alias("bytes"), F.col("first"), (middle - 1).alias("last")),
+        F.struct(F.lit("right").alias("side"), _side(3).alias("bytes"), middle.alias("first"), F.col("last")))
+    return (
+        unclear.select("doc_id", "version", "gram", F.explode(sides).alias("s")).select("doc_id", "version", "gram", "s.*")
+        .where("first <= last")
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram", "side", "bytes"))).where("n > 1"))
 
 
 def _single_windows(rows: DataFrame, length: int) -> DataFrame:
@@ -113,11 +143,11 @@ def _single_windows(rows: DataFrame, length: int) -> DataFrame:
                 for at, piece in _pieces(whole.column("text")[i].as_py(), length):
                     own = wanted[(wanted >= at) & (wanted < at + _PIECE)] - at
                     n = np.zeros(len(own), np.int64)
-                    yield _table("doc_id version first last content", [
+                    yield _table("doc_id version first content", [
                         whole.column("doc_id").take(pa.array(n + i)), whole.column("version").take(pa.array(n + i)),
-                        own + at, own + at, Hashes(piece).of(own, own + length).view(np.int64)])
+                        own + at, Hashes(piece).of(own, own + length).view(np.int64)])
 
-    return rows.mapInArrow(run, "doc_id long, version long, first long, last long, content long")
+    return rows.mapInArrow(run, "doc_id long, version long, first long, content long")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -133,20 +163,23 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
     place = F.struct("doc_id", "version", "first")
     same_gram, same_content = Window.partitionBy("gram"), Window.partitionBy("gram", "content")
+    last = F.col("first") + _side(0) + _side(1) - 1
     compared = (
         _sampled(rows.where(F.length("text") >= length), length)
         .withColumn("earliest", F.min(place).over(same_content))
         .withColumn("differ", F.min("content").over(same_gram) != F.max("content").over(same_gram))
         .withColumn("again", place > F.col("earliest")))
-    compared = stored(compared.where("again or differ").select("doc_id", "version", "first", "last", "again"), "stretches")
+    compared = stored(compared.where("again or differ").select(
+        "doc_id", "version", "first", last.alias("last"), "again",
+        *(F.when(~F.col("again"), F.col(c)).alias(c) for c in ("gram", "sides"))), "stretches")
     ranges = F.collect_list(F.struct("first", "last")).alias("ranges")
     keys = ["doc_id", "version"]
-    unclear = compared.where("not again").groupBy(*keys).agg(ranges)
+    unclear = _shared_sides(compared.where("not again")).groupBy(*keys).agg(ranges)
     windows = _single_windows(rows.join(unclear, keys), length)
     repeated = windows.withColumn("earliest", F.min(place).over(Window.partitionBy("content"))).where(
         place > F.col("earliest"))
     found = stored(
-        compared.where("again").select(*keys, "first", "last").union(repeated.select(*keys, "first", "last"))
+        compared.where("again").select(*keys, "first", "last").union(repeated.select(*keys, "first", F.col("first").alias("last")))
         .groupBy(*keys).agg(ranges), "repeats")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
