@@ -2,10 +2,11 @@
 
 Fixed phrases are found where their words stand consecutively. Notices are
 found by an exact set-similarity join of sentences with notice templates: a
-sentence matches if it contains at least 80% of a template's distinct words
-and the words that name the license, since most words of short notices are
-common to all licenses. Template words are ordered by how many documents of the corpus contain them,
-rarest first. A match must then share one of the template's first words
+sentence matches if it contains at least 80% of a template's distinct words.
+Most words of short notices are common to all licenses, so a match gives the
+license's label only if the sentence also names the license; all others are
+reported as similar. Template words are ordered by how many documents of the
+corpus contain them, rarest first. A match must then share one of the template's first words
 (prefix filter), have enough template words at all (length filter), and have
 enough of them left after the shared one (positional filter); what passes is
 counted exactly. Everything runs as DataFrame functions.
@@ -97,7 +98,7 @@ NAMES = {
     "gpl-3.0": {"gnu": "gnu general public license(?: [a-z]+){0,12}(?: 2 or(?: version)?)? 3"
                 "|version 3(?: 0)? of the gnu general public license"},
     "isc": {"hereby": "with or without fee is hereby granted"},
-    "lgpl": {"lesser": "gnu lesser general public license"},
+    "lgpl": {"lesser": "gnu lesser general public license", "library": "gnu library general public license"},
     "mit": {"mit": "mit", "hereby": "permission is hereby granted free of charge"},
     "mpl-2.0": {"mozilla": "mozilla public license"},
 }
@@ -118,7 +119,7 @@ def _names(sentence: Column, label: str) -> Column:
     """Whether a lower-cased sentence names the license; true for labels without a name."""
     found = F.lit(label not in NAMES)
     for word, pattern in NAMES.get(label, {}).items():
-        spaced = pattern.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
+        spaced = pattern.replace("license", "licen[cs]e").replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
         found = found | sentence.contains(word) & sentence.rlike(f"(?<!{_WORD})(?:{spaced})(?!{_WORD})")
     return found
 
@@ -159,31 +160,38 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and
     ``last_word`` (word numbers of the first and last place, NULL without one),
     ``base_labels`` and ``labels`` (with those of notices; sorted, distinct,
-    comma-joined) and ``score``: 1 with a phrase, else the largest containment
-    among matching notices, else 0. NULL and empty texts have no words.
+    comma-joined), ``score``: 1 with a phrase, else the largest containment
+    among matching notices, else 0, and ``similar_labels``: the labels of all
+    matching notices, whether the text names the license or not. NULL and empty
+    texts have no words.
     """
     order = ordered_vocabulary(docs, templates)
     joined_templates = _template_rows(docs.sparkSession, templates, order)
     least = min(r for (r,) in joined_templates.select("needed").distinct().collect())
     text, any_phrase = F.col("text_"), "(?:" + "|".join(map(_phrase, PHRASES)) + ")"
     vocabulary = F.array(*map(F.lit, order))
-    named = F.filter(
-        F.transform(F.split(F.col("low_"), _SENTENCE_END), lambda s: F.struct(s.alias("text"), F.array_compact(F.array(*(
-            F.when(_names(s, label), F.lit(label)) for label in templates))).alias("names"))),
-        lambda s: F.size(s["names"]) > 0)
-    sentences = F.filter(
-        F.transform(named, lambda s: F.struct(
-            F.array_intersect(vocabulary, F.split(s["text"], _GAP)).alias("words"), s["names"].alias("names"))),
-        lambda s: F.size(s["words"]) >= least)
+    # Every match shares one of these words, so sentences without any are left out at once.
+    prefix = sorted(r[0] for r in joined_templates.select("word").distinct().collect())
+    near = F.filter(
+        F.transform(
+            F.filter(F.split(F.col("low_"), _SENTENCE_END), lambda s: reduce(or_, map(s.contains, prefix))),
+            lambda s: F.struct(s.alias("text"), F.array_intersect(vocabulary, F.split(s, _GAP)).alias("words"))),
+        lambda s: (F.size(s["words"]) >= least) & F.arrays_overlap(s["words"], F.array(*map(F.lit, prefix))))
+    sentences = F.transform(near, lambda s: F.struct(s["words"].alias("words"), F.array_compact(F.array(*(
+        F.when(_names(s["text"], label), F.lit(label)) for label in templates))).alias("names")))
     hits = F.col("n_base") > 0
     low = F.col("low_")
     # Plain substring tests spare most texts the patterns.
     maybe_phrase = reduce(or_, (reduce(and_, map(low.contains, p.split())) for p in PHRASES))
-    name_words = {w for label in templates for w in NAMES.get(label, [""])}
-    maybe_notice = reduce(or_, map(low.contains, sorted(name_words)))
+    # A text without enough of a template's words has no such sentence either.
+    enough = F.array(*(
+        F.struct(F.lit(r["needed"]).alias("needed"), F.array(*map(F.lit, r["template"])).alias("words"))
+        for r in joined_templates.select("needed", "template").distinct().collect()))
+    maybe_notice = F.exists(enough, lambda t: F.size(F.array_intersect(t["words"], F.col("known_"))) >= t["needed"])
     scanned = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text_"))
         .withColumn("low_", F.lower(text))
+        .withColumn("known_", F.array_intersect(vocabulary, F.split(low, _GAP)))
         .withColumn("n_base", F.when(maybe_phrase, F.regexp_count(text, F.lit(any_phrase))).otherwise(0).cast("long"))
         .select(
             "row", "doc_id", _word_count(text).alias("n_words"), "n_base",
@@ -197,17 +205,21 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEM
     blocks = scanned.select("row", F.explode(F.array_distinct("sentences")).alias("s")).select("row", "s.*")
     size, template_size = F.size("words"), F.size("template")
     pairs = blocks.select("row", "words", "names", F.posexplode("words").alias("at", "word")).join(
-        joined_templates, "word").where(F.array_contains("names", F.col("label")))
+        joined_templates, "word")
     enough_left = F.least(template_size - F.col("place"), size - F.col("at")) >= F.col("needed")
     shared = F.size(F.array_intersect("words", "template"))
     matches = (
         pairs.where((size >= F.col("needed")) & enough_left).where(shared >= F.col("needed"))
-        .groupBy("row").agg(F.collect_set("label").alias("found"), F.max(shared / template_size).alias("containment")))
-    labels = F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))
+        .groupBy("row").agg(
+            F.collect_set(F.when(F.array_contains("names", F.col("label")), F.col("label"))).alias("found"),
+            F.collect_set("label").alias("similar"), F.max(shared / template_size).alias("containment")))
+    none = F.array().cast("array<string>")
+    labels = F.array_union("base", F.coalesce("found", none))
     return scanned.join(matches, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         _joined(F.col("base")).alias("base_labels"), _joined(labels).alias("labels"),
-        F.when(hits, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"))
+        F.when(hits, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
+        _joined(F.coalesce("similar", none)).alias("similar_labels"))
 
 
 def document_licenses(spark: SparkSession, location: str) -> DataFrame:

@@ -72,3 +72,26 @@ def test_base_places_equal_a_plain_count(spark):
         assert (r["n_words"], r["n_base"]) == (len(words), len(places))
         assert (r["first_word"], r["last_word"]) == ((places[0][0], places[-1][0]) if places else (None, None))
         assert r["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
+def test_every_sentence_near_a_template_is_reported(spark):
+    # Notices made up for the test: each holds enough of a template's words, whether it names the license or not.
+    texts = [
+        "Released under the Apache License", "Licensed under the Apache License, Version 1.1", "Licensed under CC BY 4.0",
+        "Attribution: Creative Commons", "Licensed under the MIT Licence", "The license is apache, version 2, licensed under it",
+        "This work is under the GNU general license, public version 3", "Nothing of the kind", "",
+    ]
+    found = {r["doc_id"]: r for r in licenses.license_notices(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    import re
+
+    for i, text in enumerate(texts):
+        words = set(re.findall("[a-z0-9]+", text.lower()))
+        shares = {
+            (len(words & set(t.split())) / len(set(t.split())), label)
+            for label, notices in licenses.TEMPLATES.items() for t in notices}
+        near = {(share, label) for share, label in shares if share >= licenses.CONTAINMENT}
+        assert found[i]["similar_labels"] == ",".join(sorted({label for _, label in near})), text
+        if not found[i]["n_base"]:
+            assert found[i]["score"] == max(near, default=(0.0, ""))[0]
+    assert found[4]["labels"] == "mit"
