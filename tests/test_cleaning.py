@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from shelfwise.operators import quality
 from shelfwise.plans import cleaning, warehouse
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import load_sources
@@ -49,3 +50,11 @@ def test_a_tested_build_passes_on_the_clean_rows(spark, data_root, name):
     for table in ("shop_users", "shop_orders", "order_items"):
         apart = spark.read.parquet(f"{root}/quarantined/{table}.parquet")
         assert apart.count() + kept[table].count() == sources[table].count()
+
+
+def test_keys_are_marked_in_one_pass_over_the_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "c"), (1, "a")], "k long, v string")
+    found = quality.marked(rows, "k", spark.createDataFrame([(1,), (3,)], "k long"), "known")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(
+        map(str, [(1, "a", True), (1, "a", True), (2, "b", None), (None, "c", None), (None, "c", None)]))
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
