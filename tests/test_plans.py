@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from shelfwise.operators import cleaning
 from shelfwise.plans import checks, core, loads
+from shelfwise.sources.storage import TableStore, job_folder
+from shelfwise.sources.tables import read_source
 
 
 def physical(df) -> str:
@@ -34,3 +39,21 @@ def test_order_fact_reuses_the_order_partitioning(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(order_key") + plan.count("ReusedExchange") >= 2
+
+
+@pytest.fixture()
+def large_orders(spark):
+    """Only tables of at most 5000 bytes are small enough to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_source_rows_are_only_matched_with_bad_keys(spark, small, large_orders):
+    items, orders, products = (read_source(spark, small, t) for t in ("order_items", "shop_orders", "products"))
+    store = TableStore(spark, job_folder(spark, "test_bad_keys"))
+
+    def keep(keys):
+        return store.read_path(store.stage(keys, "bad_keys"), keys.schema)
+
+    assert "SortMergeJoin" not in physical(cleaning.tagged_items(items, orders, products, keep))
