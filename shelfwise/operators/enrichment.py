@@ -30,6 +30,29 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def odd_order_keys(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order keys of items that don't name exactly one order row, with the number they name (``order_rows``).
+
+    Only keys are shuffled, each once per task.
+    """
+    named = items.select("order_key").where(F.col("order_key").isNotNull()).distinct()
+    rows = orders.where(F.col("order_key").isNotNull()).groupBy("order_key").agg(F.count(F.lit(1)).alias("order_rows"))
+    return named.join(rows, "order_key", "left").select(
+        "order_key", F.coalesce("order_rows", F.lit(0)).alias("order_rows")).where("order_rows <> 1")
+
+
+def items_by_order(items: DataFrame, odd_keys: DataFrame) -> DataFrame:
+    """Each item once for every order row of its key, as an inner join with the orders gives it.
+
+    ``odd_keys`` come from :func:`odd_order_keys`. There are few in sound sources, so
+    they are broadcast once their size is known, and the items aren't shuffled.
+    """
+    times = F.when(F.col("order_key").isNotNull(), F.coalesce("order_rows", F.lit(1))).otherwise(0).cast("int")
+    found = items.join(odd_keys, "order_key", "left").select(*items.columns, times.alias("_times"))
+    repeated = F.explode(F.array_repeat(F.lit(True), F.col("_times"))).alias("_copy")
+    return found.select(*items.columns, repeated).drop("_copy")
+
+
 def priced_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Items matched to their order (inner) and product (left), with cost, margin and return flag.
 
@@ -46,6 +69,11 @@ def priced_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     outgrow the broadcast threshold.
     """
     order_status = orders.select("order_key", "order_status")
+    return with_prices(items.join(order_status, "order_key", "inner"), products)
+
+
+def with_prices(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items that are matched to their orders, with product columns, cost, margin and return flag."""
     product_cols = products.select(
         "product_key",
         "product_name",
@@ -55,7 +83,7 @@ def priced_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         "cost",
         "distribution_center_key",
     )
-    joined = items.join(order_status, "order_key", "inner").join(product_cols, "product_key", "left")
+    joined = items.join(product_cols, "product_key", "left")
     return joined.select(
         "order_item_key",
         "order_key",
@@ -66,7 +94,7 @@ def priced_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         "category",
         "department",
         "distribution_center_key",
-        "order_status",
+        *[c for c in ["order_status"] if c in items.columns],
         "item_status",
         "order_date",
         "item_created_at",

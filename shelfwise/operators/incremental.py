@@ -120,31 +120,24 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     two target rows leaves two identical rows); each batch row whose key is
     in no target row is added once.
 
-    The target is read twice: whole rows in one left join to the batch
-    (which replaces matched rows and keeps the others), and the key column
-    alone in a semi join that finds which batch keys it already holds. With
-    a small batch both joins broadcast the batch side, so the stored table
-    streams through without a shuffle; only a large batch makes them
-    sort-merge joins on the key.
+    Whole target rows only meet the keys of the batch. With a small batch these
+    are broadcast, so the stored table streams through without a shuffle; only
+    a large batch makes it a sort-merge join on the key.
     """
-    cols = target.columns
-    others = [c for c in cols if c != key]
-    rows = one_row_per_key(batch.select(*cols), [key], "upsert batch")
-    incoming = rows.where(F.col(key).isNotNull()).select(
-        key, F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in others]
-    )
-    merged = target.join(incoming, key, "left").select(
-        *[
-            F.col(key)
-            if c == key
-            else F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ]
-    )
-    keys = rows.select(key).where(F.col(key).isNotNull())
-    present = target.select(key).join(keys, key, "left_semi").distinct()
-    inserted = rows.join(present, key, "left_anti")
-    return merged.unionByName(inserted.select(*cols))
+    keys = batch.select(key).where(F.col(key).isNotNull())
+    held = target.select(key).join(keys, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+    untouched = target.join(keys, key, "left_anti").select(*target.columns)
+    return untouched.unionByName(upserted_rows(batch.select(*target.columns), held, key))
+
+
+def upserted_rows(batch: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """The rows that a batch leaves in a target: one for each row it replaces, or one for a new key.
+
+    ``held`` gives the number of target rows (``copies``) of the batch keys that the target has.
+    """
+    rows = one_row_per_key(batch, [key], "upsert batch").join(held, key, "left")
+    times = F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int"))
+    return rows.select(*batch.columns, F.explode(times).alias("_copy")).drop("_copy")
 
 
 def load_item_fact(

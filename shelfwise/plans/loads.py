@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.calendar import ntz_literal
-from shelfwise.operators import incremental, marts
+from shelfwise.operators import enrichment, facts, incremental, marts
 from shelfwise.operators.staging import stg_order_items
 from shelfwise.plans.models import (
     Models,
@@ -36,6 +36,13 @@ from shelfwise.sources.tables import load_sources, read_source
 FACT_TABLE = "fct_order_items"
 KEY = "order_item_key"
 
+# Up to this many replaced item keys (about 50 MB) are sent to every task that rewrites
+# stored months; more are matched by a shuffle.
+SENT_KEYS = 1_000_000
+
+# A month is laid out anew after it was rewritten in place this often, as each time may add a small file.
+MAX_PATCHES = 16
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("extracted_at", T.TimestampNTZType()),
@@ -73,14 +80,19 @@ def extract_times(changes: DataFrame) -> list[_dt.datetime]:
     return incremental.read_times(changes)
 
 
-def _stage_by_month(store: TableStore, fact: DataFrame) -> str:
+def _stage_by_month(store: TableStore, fact: DataFrame | None, in_place: DataFrame | None = None) -> str:
     """Write fact rows into one folder per order month.
 
     Rows are rebalanced by month first, so that a task writes few files and a
-    large month is spread over several tasks.
+    large month is spread over several tasks. Rows ``in_place`` come from stored
+    months, so the tasks that read them hold few months and write them as they are.
     """
-    monthly = fact.select("*", _order_month())
-    return store.stage(monthly.hint("rebalance", F.col("order_month")), FACT_TABLE, ["order_month"])
+    monthly = []
+    if fact is not None:
+        monthly.append(fact.select("*", _order_month()).hint("rebalance", F.col("order_month")))
+    if in_place is not None:
+        monthly.append(in_place.select("*", _order_month()))
+    return store.stage(reduce(DataFrame.unionByName, monthly), FACT_TABLE, ["order_month"])
 
 
 def stage_fact_copy(source: TableStore, target: TableStore) -> tuple[str, dict]:
@@ -95,7 +107,7 @@ def stage_fact_copy(source: TableStore, target: TableStore) -> tuple[str, dict]:
     changed = {m: part for m, part in parts.items() if m not in same}
     if changed or not same:
         rows = source.read_version(version | {"note": {"parts": changed}})
-        path = _stage_by_month(target, rows)
+        path = _stage_by_month(target, None, in_place=rows)
         changed = {
             m: part | {"path": f"{path}/order_month={m}", "copied_from": part["path"]} for m, part in changed.items()}
     else:
@@ -129,13 +141,13 @@ class ItemFactJob:
     def fact(self) -> DataFrame:
         return self.store.read(FACT_TABLE)
 
-    def _stage_months(self, fact: DataFrame) -> tuple[str, dict[str, dict]]:
+    def _stage_months(self, fact: DataFrame, in_place: DataFrame | None = None) -> tuple[str, dict[str, dict]]:
         """Write fact rows as one part per order month; returns the folder and the parts.
 
         Each part notes its row count, its range of item keys and its newest
         creation time.
         """
-        path = _stage_by_month(self.store, fact)
+        path = _stage_by_month(self.store, fact, in_place)
         found = (
             self.store.read_path(path, fact.select("*", _order_month()).schema)
             .groupBy("order_month")
@@ -156,9 +168,17 @@ class ItemFactJob:
             path = self.store.stage(fact.limit(0), FACT_TABLE)
         return path, parts
 
+    def _full_fact(self, items: DataFrame | None) -> DataFrame:
+        """The fact rows of a whole source, whose items aren't shuffled to meet their orders."""
+        m = self.models(items)
+        odd = enrichment.odd_order_keys(m.stg_order_items, m.stg_orders)
+        odd = self.store.read_path(self.store.stage(odd, "batches"), odd.schema)
+        matched = enrichment.items_by_order(m.stg_order_items, odd)
+        return facts.fct_order_items(enrichment.with_prices(matched, m.stg_products))
+
     def build_full(self, items: DataFrame | None = None, extracted_at=None, **about) -> dict:
         """Create or fully refresh the stored fact from a source state; ``about`` goes into its note."""
-        path, parts = self._stage_months(self.models(items).fct_order_items)
+        path, parts = self._stage_months(self._full_fact(items))
         note = {"kind": "full", "extracted_at": extracted_at, **about, **_totals(parts)}
         self.store.publish(FACT_TABLE, path, note)
         return note
@@ -219,8 +239,8 @@ class ItemFactJob:
             return self.spark.createDataFrame([], schema)
         return self.store.read_path([part["path"] for part in parts.values()], schema)
 
-    def _months_holding(self, parts: dict[str, dict], keys: DataFrame) -> set[str]:
-        """The months in which rows of the given item keys are stored.
+    def _held_keys(self, parts: dict[str, dict], keys: DataFrame) -> DataFrame:
+        """Which of the given item keys are stored: key, month and number of rows (``copies``).
 
         Only months whose key range holds one of the keys are looked at, and of
         those only the key column. Keys are issued roughly in the order of
@@ -232,21 +252,46 @@ class ItemFactJob:
         months = {r[0] for r in keys.select(F.explode(near["month"])).distinct().collect()}
         schema = T.StructType([T.StructField(KEY, T.LongType()), T.StructField("order_date", T.DateType())])
         stored = self._read_months({m: parts[m] for m in months}, schema)
-        held = stored.join(keys.select(KEY), KEY, "left_semi").select(_order_month()).distinct()
-        return {r[0] for r in held.collect()}
+        held = stored.join(keys.select(KEY), KEY, "left_semi").groupBy(KEY, _order_month()).agg(
+            F.count(F.lit(1)).alias("copies"))
+        return self.store.read_path(self.store.stage(held, "batches"), held.schema)
+
+    def _stage_rewrite(
+        self, parts: dict[str, dict], touched: set[str], held: DataFrame, rows: DataFrame
+    ) -> tuple[str, dict[str, dict]]:
+        """Write the touched months with ``rows`` in place of those of the held keys.
+
+        Returns the folder and all parts of the next version. Stored rows that stay
+        are neither shuffled by key nor by month, unless too many keys are replaced.
+        """
+        old = {m: p for m, p in parts.items() if m in touched}
+        keys, patches = held.select(KEY), {m: p.get("patches", 0) + 1 for m, p in old.items()}
+        if held.count() <= SENT_KEYS:
+            keys = F.broadcast(keys)
+        else:
+            patches = dict.fromkeys(patches, MAX_PATCHES)
+
+        def staying(months: dict[str, dict]) -> DataFrame:
+            return self._read_months(months, rows.schema).join(keys, KEY, "left_anti").select(*rows.columns)
+
+        worn = {m: p for m, p in old.items() if patches[m] >= MAX_PATCHES}
+        fresh = {m: p for m, p in old.items() if m not in worn}
+        path, written = self._stage_months(
+            rows.unionByName(staying(worn)) if worn else rows, staying(fresh) if fresh else None)
+        written = {m: p | {"patches": patches[m]} if m in fresh else p for m, p in written.items()}
+        return path, {m: p for m, p in parts.items() if m not in touched} | written
 
     def _stage_upsert(self, parts: dict[str, dict], batch: DataFrame) -> tuple[str, dict[str, dict]]:
         """Write the months that a batch touches; returns the folder and all parts of the next version."""
-        touched = self._months_holding(parts, batch) | {
-            r[0] for r in batch.select(_order_month()).distinct().collect()}
-        target = self._read_months({m: p for m, p in parts.items() if m in touched}, batch.schema)
-        path, written = self._stage_months(incremental.upsert(target, batch, KEY))
-        return path, {m: p for m, p in parts.items() if m not in touched} | written
+        held = self._held_keys(parts, batch)
+        touched = {r[0] for r in held.select("order_month").union(batch.select(_order_month())).distinct().collect()}
+        copies = held.groupBy(KEY).agg(F.sum("copies").alias("copies"))
+        return self._stage_rewrite(parts, touched, held, incremental.upserted_rows(batch, copies, KEY))
 
     def rows_of(self, keys: DataFrame, version: dict, schema: T.StructType) -> DataFrame:
         """The rows that a version of the fact holds for the given item keys."""
         _, parts, _ = self._stored_months(version)
-        held = self._months_holding(parts, keys)
+        held = {r[0] for r in self._held_keys(parts, keys).select("order_month").distinct().collect()}
         return self._read_months({m: parts[m] for m in held}, schema).join(keys, KEY, "left_semi").select(*schema.names)
 
     def reload(self, keys: DataFrame, rows: DataFrame, kind: str, **about) -> None:
@@ -264,10 +309,8 @@ class ItemFactJob:
         changed = signed.groupBy(*rows.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
         touched = {r[0] for r in changed.select(_order_month()).distinct().collect()}
         if touched:
-            stored = self._read_months({m: p for m, p in parts.items() if m in touched}, rows.schema)
             added = rows.where(_order_month().isin(sorted(touched)))
-            path, written = self._stage_months(stored.join(keys, KEY, "left_anti").unionByName(added))
-            parts = {m: p for m, p in parts.items() if m not in touched} | written
+            path, parts = self._stage_rewrite(parts, touched, keys, added)
         elif not about:
             return
         kept = {"extracted_at": latest["note"].get("extracted_at")}

@@ -49,6 +49,39 @@ def large_orders(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def staged_fact_plans(job, monkeypatch) -> list[str]:
+    """The plans of the fact versions that a job writes from now on, added as it writes them."""
+    plans, stage = [], job.store.stage
+
+    def record(df, name, *partition_by):
+        if name == loads.FACT_TABLE:
+            plans.append(physical(df))
+        return stage(df, name, *partition_by)
+
+    monkeypatch.setattr(job.store, "stage", record)
+    return plans
+
+
+def test_a_full_build_does_not_shuffle_items_to_their_orders(spark, small, large_orders, monkeypatch):
+    job = loads.ItemFactJob(spark, small, job_folder(spark, "test_full_build_plan"))
+    plans = staged_fact_plans(job, monkeypatch)
+    job.build_full()
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert job.fact().count() == core.fct_order_items(spark, small).count()
+
+
+def test_a_run_leaves_stored_rows_in_their_months(spark, small, monkeypatch):
+    job = loads.ItemFactJob(spark, small, job_folder(spark, "test_run_plan"))
+    job.build_full()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = staged_fact_plans(job, monkeypatch)
+        job.run(job.current_items(), None)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and re.search("BroadcastHashJoin .*LeftAnti", plans[0])
+
+
 def test_source_rows_are_only_matched_with_bad_keys(spark, small, large_orders):
     items, orders, products = (read_source(spark, small, t) for t in ("order_items", "shop_orders", "products"))
     store = TableStore(spark, job_folder(spark, "test_bad_keys"))
