@@ -513,12 +513,12 @@ def incremental_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
 def incremental_missed_changes(spark: SparkSession, location: str) -> DataFrame:
     """Keys where one incremental run and a full refresh disagree.
 
-    Both sides are reduced to their distinct rows and tagged; one aggregate
-    over all columns finds rows present on one side only, a second per key
-    names the disagreement.
+    Both sides are tagged; one aggregate over all columns, to which repeated
+    rows add nothing, finds rows present on one side only, and a second per
+    key names the disagreement.
     """
-    inc = fct_order_items_incremental(spark, location).distinct().withColumn("_side", F.lit(1))
-    full = item_fact_full_refresh(spark, location).distinct().withColumn("_side", F.lit(2))
+    inc = fct_order_items_incremental(spark, location).withColumn("_side", F.lit(1))
+    full = item_fact_full_refresh(spark, location).withColumn("_side", F.lit(2))
     cols = [c for c in inc.columns if c != "_side"]
     rows = inc.unionByName(full).groupBy(*cols).agg(F.bit_or("_side").alias("_sides"))
     per_key = rows.groupBy(KEY).agg(

@@ -82,6 +82,11 @@ def test_a_run_leaves_stored_rows_in_their_months(spark, small, monkeypatch):
     assert len(plans) == 1 and re.search("BroadcastHashJoin .*LeftAnti", plans[0])
 
 
+def test_missed_changes_are_found_with_one_shuffle_of_whole_rows(spark, small):
+    plan = physical(loads.incremental_missed_changes(spark, small))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*sale_price", plan)) == 1
+
+
 def test_source_rows_are_only_matched_with_bad_keys(spark, small, large_orders):
     items, orders, products = (read_source(spark, small, t) for t in ("order_items", "shop_orders", "products"))
     store = TableStore(spark, job_folder(spark, "test_bad_keys"))
