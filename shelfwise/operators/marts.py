@@ -6,7 +6,7 @@ units count. Ratios are rounded half away from zero with exact arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import hours_between
@@ -101,11 +101,16 @@ def revenue_by_center(fact: DataFrame, centers: DataFrame) -> DataFrame:
     """Units, orders, revenue and margin per shipping center, unknown centers included.
 
     The fact is aggregated first to one row per center key; only then is the
-    (tiny) result named from the center table.
+    (tiny) result named from the center table. An order counts at the first of
+    its items from a center, found by sorting: a distinct count would hold every
+    pair of center and order in memory, twice.
     """
-    grouped = fact.groupBy("distribution_center_key").agg(
+    of_order = Window.partitionBy("order_key", "distribution_center_key").orderBy("order_key")
+    numbered = fact.select(
+        "distribution_center_key", "order_key", "sale_price", "gross_margin", F.row_number().over(of_order).alias("_nth"))
+    grouped = numbered.groupBy("distribution_center_key").agg(
         F.count(F.lit(1)).alias("units_sold"),
-        F.countDistinct("order_key").alias("order_count"),
+        F.count_if(F.col("order_key").isNotNull() & (F.col("_nth") == 1)).alias("order_count"),
         F.sum("sale_price").alias("total_revenue"),
         F.sum("gross_margin").alias("total_gross_margin"),
     )

@@ -95,3 +95,8 @@ def test_source_rows_are_only_matched_with_bad_keys(spark, small, large_orders):
         return store.read_path(store.stage(keys, "bad_keys"), keys.schema)
 
     assert "SortMergeJoin" not in physical(cleaning.tagged_items(items, orders, products, keep))
+
+
+def test_center_revenue_holds_no_pairs_of_center_and_order_in_memory(spark, small):
+    plan = physical(core.revenue_by_center(spark, small))
+    assert "HashAggregate" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*order_key", plan)
