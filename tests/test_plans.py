@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shelfwise.operators import cleaning
-from shelfwise.plans import checks, core, loads
+from shelfwise.plans import checks, core, loads, releases
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import read_source
 
@@ -100,3 +100,10 @@ def test_source_rows_are_only_matched_with_bad_keys(spark, small, large_orders):
 def test_center_revenue_holds_no_pairs_of_center_and_order_in_memory(spark, small):
     plan = physical(core.revenue_by_center(spark, small))
     assert "HashAggregate" in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*order_key", plan)
+
+
+def test_targets_are_compared_without_shuffling_whole_rows(spark, small):
+    fact = core.fct_order_items(spark, small)
+    plan = physical(releases.table_diff(fact, fact, ["order_item_key"]))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), ENSURE", plan)
+    assert any("order_item_key" in k for k in keys) and not any("sale_price" in k for k in keys)

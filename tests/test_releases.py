@@ -58,3 +58,10 @@ def test_a_row_repeated_more_often_is_a_change(spark):
     old = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (None, "n"), (5, "x"), (5, "y")], columns)
     new = spark.createDataFrame([(1, "a"), (1, "a"), (3, None), (None, "n"), (4, "d"), (5, "y"), (5, "x")], columns)
     assert tuple(releases.table_diff(new, old, ["key"]).first()) == (1, 1, 1, 3)
+
+
+def test_a_value_that_moves_to_another_column_or_row_is_a_change(spark):
+    columns = "key long, a string, b string"
+    old = spark.createDataFrame([(1, "x", None), (2, "x", "y"), (2, "y", "x"), (3, None, None), (4, "x", "y")], columns)
+    new = spark.createDataFrame([(1, None, "x"), (2, "x", "x"), (2, "y", "y"), (3, None, None), (4, "x", "y")], columns)
+    assert tuple(releases.table_diff(new, old, ["key"]).first()) == (0, 0, 2, 2)
