@@ -58,3 +58,12 @@ def test_keys_are_marked_in_one_pass_over_the_rows(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(
         map(str, [(1, "a", True), (1, "a", True), (2, "b", None), (None, "c", None), (None, "c", None)]))
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_source_row_is_written_once(spark, tmp_path):
+    location = write_shop(spark)
+    cleaning.clean_sources(spark, load_sources(spark, location), str(tmp_path))
+    assert {p.name for p in tmp_path.iterdir()} == {"clean", "quarantined", "bad_keys"}
+    for name in ("shop_users", "shop_orders", "order_items"):
+        held = [spark.read.parquet(f"{tmp_path}/{part}/{name}.parquet").count() for part in ("clean", "quarantined")]
+        assert sum(held) == spark.read.parquet(f"{location}/{name}.parquet").count()
