@@ -65,22 +65,27 @@ def overlay_changes(
 
 
 def row_digests(source: DataFrame, key: str = "id") -> DataFrame:
-    """Number and digest of each key's rows, which tell whether any of them has changed.
+    """The key and a 64-bit digest of every row, from which :func:`changed_keys` tells two source states apart.
 
-    The digest adds up two 64-bit hashes of every row, so neither the order of
-    rows nor a repeated one is lost. NULLs count as values of their columns.
+    Rows stay where they are read. NULLs count as values of their columns.
     """
-    columns = [c for c in source.columns if c != key]
-    hashes = [row_hash(columns, salt).cast("decimal(20,0)") for salt in (1, 2)]
-    return source.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), *(F.sum(h).alias(f"digest_{i}") for i, h in enumerate(hashes)))
+    return source.select(key, row_hash([c for c in source.columns if c != key]).alias("digest"))
 
 
 def changed_keys(now: DataFrame, before: DataFrame, key: str = "id") -> DataFrame:
-    """Keys whose rows are new, changed or gone, from the digests of two source states."""
-    state = [F.struct(*(F.col(f"{side}.{c}") for c in now.columns if c != key)) for side in ("now", "before")]
-    both = now.alias("now").join(before.alias("before"), key, "full")
-    return both.where(~state[0].eqNullSafe(state[1])).select(key)
+    """Keys whose rows are new, changed or gone, from the digests of two source states.
+
+    A key's rows are compared as a multiset, in one shuffle of keys and digests.
+    These are added up in two halves, which can't overflow, and cancel out if
+    both states hold the same rows.
+    """
+
+    def side(state: DataFrame, sign: int) -> DataFrame:
+        halves = F.shiftright("digest", 32), F.col("digest").bitwiseAND(F.lit(0xFFFFFFFF))
+        return state.select(key, *((half * F.lit(sign)).alias(name) for half, name in zip(halves, ("high", "low"), strict=True)))
+
+    sums = side(now, 1).unionByName(side(before, -1)).groupBy(key).agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+    return sums.where("high <> 0 OR low <> 0").select(key)
 
 
 def high_water_mark(target: DataFrame, ts_col: str) -> Column:

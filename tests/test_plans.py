@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shelfwise.operators import cleaning
+from shelfwise.operators import cleaning, incremental
 from shelfwise.plans import checks, core, loads, releases
 from shelfwise.sources.storage import TableStore, job_folder
 from shelfwise.sources.tables import read_source
@@ -107,3 +107,8 @@ def test_targets_are_compared_without_shuffling_whole_rows(spark, small):
     plan = physical(releases.table_diff(fact, fact, ["order_item_key"]))
     keys = re.findall(r"Exchange hashpartitioning\((.*?), ENSURE", plan)
     assert any("order_item_key" in k for k in keys) and not any("sale_price" in k for k in keys)
+
+
+def test_changed_items_are_found_with_one_shuffle(spark, small, large_orders):
+    now, before = (incremental.row_digests(read_source(spark, small, "order_items")) for _ in range(2))
+    assert physical(incremental.changed_keys(now, before)).count("Exchange hashpartitioning") == 1
