@@ -200,6 +200,18 @@ def test_class_model_gives_rare_words_a_class(spark, monkeypatch):
     assert got["n_known"] == got["n_tokens"] == 6001 and got["score"] / 6001 > -1.25
 
 
+def test_class_model_counts_neighbours_within_texts(spark):
+    docs = spark.createDataFrame([("a b\tB",), (None,), ("",), ("rare a rare",)], "text string")
+    known = {class_lm.END: 0, b"a": 1, b"b": 2}
+    pairs = class_lm._pair_counts(docs, known)
+    # Row and column 3 are all other words; a NULL and an empty text are an end after an end.
+    assert pairs.tolist() == [[2, 1, 0, 1], [0, 0, 1, 1], [1, 0, 1, 0], [1, 1, 0, 0]]
+    # "rare" stands beside an end and "a", as words of the class of "b" do here.
+    between = np.array([[0.0, 9.0], [9.0, 0.0]])
+    classes = class_lm._other_classes(docs, {class_lm.END: 0, b"a": 0, b"b": 1}, between).collect()
+    assert [(bytes(r["key"]), r["class"]) for r in classes] == [(b"rare", 1)]
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='cookie-notice'>We use</div>"
             "<article><h1>A &amp; B</h1><p>One\n two<br><p>Three<div class=comments><p>Reader</div></article>"
